@@ -453,7 +453,7 @@ def stream_land_bronze(spark: SparkSession, root: str) -> DataFrame:
     wh = fresh_warehouse(spark)
     sink, checkpoint = f"{wh.root}/stream/bronze", f"{wh.root}/stream/_checkpoints/bronze"
     for _ in range(2):  # the second start resumes from the checkpoint and lands nothing twice
-        q = st.start_bronze_stream(m, st.submission_stream(spark, f"{root.rstrip('/')}/submissions.parquet"),
+        q = st.start_bronze_stream(m, st.submission_stream(spark, f"{root.rstrip('/')}/submissions*.parquet"),
                                    sink, checkpoint)
         q.awaitTermination()
     return st.landed_bronze_figures(spark, sink)
@@ -466,6 +466,6 @@ def stream_llm_adoption(spark: SparkSession, root: str) -> DataFrame:
     sink, checkpoint = f"{wh.root}/stream/llm_adoption", f"{wh.root}/stream/_checkpoints/llm_adoption"
     for _ in range(2):
         q = st.start_llm_adoption_stream(
-            m, st.submission_stream(spark, f"{root.rstrip('/')}/submissions.parquet"), sink, checkpoint)
+            m, st.submission_stream(spark, f"{root.rstrip('/')}/submissions*.parquet"), sink, checkpoint)
         q.awaitTermination()
     return st.latest_llm_adoption(spark, sink)

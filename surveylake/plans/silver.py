@@ -233,7 +233,7 @@ def _bronze_rows(warehouse: Warehouse, current: dict[str, str]) -> DataFrame:
     for wave_id, p in paths.items():
         by_root.setdefault(p.rsplit("/", 1)[0], []).append(wave_id)
     parts = [spark.read.parquet(root_path).where(F.col("wave_id").isin(ids))
-             .groupBy("wave_id").agg(F.count(F.lit(1)).alias("rows"))
+             .groupBy(F.col("wave_id").cast("bigint").alias("wave_id")).agg(F.count(F.lit(1)).alias("rows"))
              for root_path, ids in by_root.items()]
     return reduce(DataFrame.unionByName, parts)
 
