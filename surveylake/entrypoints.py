@@ -30,7 +30,8 @@ from surveylake.streaming import jobs as st
 
 
 def _model(spark: SparkSession, root: str) -> SurveyModel:
-    return SurveyModel(load_inputs(spark, root))
+    """The survey model with its metadata computed once and kept for the query's plan."""
+    return SurveyModel(load_inputs(spark, root), cache=True)
 
 
 # --- crosswalk -------------------------------------------------------------------------------

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from surveylake.operators.aliases import FOUND, WAVE_COLUMN
-from surveylake.operators.sizing import broadcast_bounded
+from surveylake.operators.sizing import broadcast_bounded, spread
 
 
 def cell_at(cells: Column, position: Column) -> Column:
@@ -51,7 +51,7 @@ def wave_plans(positions: DataFrame, declared: DataFrame) -> DataFrame:
 
 def long_answers(submissions: DataFrame, plans: DataFrame, wave_bound: int) -> DataFrame:
     """Harmonised answers in long form: one row per (submission row, output column) with an answer."""
-    sub = submissions.select("submission_id", "wave_id", "source_file", "row_no", "cells")
+    sub = spread(submissions.select("submission_id", "wave_id", "source_file", "row_no", "cells"))
     joined = sub.join(broadcast_bounded(plans, wave_bound), "wave_id")
     pairs = F.transform("plan", lambda p: F.struct(
         p["column_name"].alias("column_name"), cell_at(F.col("cells"), p["position"]).alias("answer")))

@@ -1,9 +1,10 @@
 """``SurveyModel``: the crosswalk, key classes, aliases and harmonised schema of all surveys.
 
 The model is a set of lazily built DataFrames that share plans: asking for the
-safe keys and then for the silver schema reuses the same crosswalk plan.  Jobs
-that run many actions over it call ``persist()`` (metadata only; it is small
-next to the submissions).
+safe keys and then for the silver schema reuses the same crosswalk plan.  With
+``cache=True`` (jobs and queries that run many actions) the frames are kept in
+memory once built; all of them derive from the header tables and are small next
+to the submissions.
 """
 
 from __future__ import annotations
@@ -22,10 +23,22 @@ from surveylake.sources.tables import SurveyInputs
 class SurveyModel:
     """Metadata-derived DataFrames for the given survey tables."""
 
-    def __init__(self, inputs: SurveyInputs):
+    def __init__(self, inputs: SurveyInputs, cache: bool = False):
+        """With ``cache`` the metadata frames are kept once built; the ones plans
+        refer to many times (crosswalk, positions, wave plans) are computed as
+        soon as they are first asked for, so a plan reads them from the cache
+        instead of re-deriving keys in every branch."""
         self.inputs = inputs
+        self.cache = cache
         self._persisted: list[DataFrame] = []
 
+    def _keep(self, df: DataFrame, compute: bool = False) -> DataFrame:
+        if self.cache:
+            self._persisted.append(df.persist(StorageLevel.MEMORY_AND_DISK))
+            if compute:
+                df.count()
+        return df
+
     @property
     def wave_bound(self) -> int:
         """Proven upper bound on rows of any per-wave table (the number of declared waves)."""
@@ -33,23 +46,23 @@ class SurveyModel:
 
     @cached_property
     def declared(self) -> DataFrame:
-        return cw.declared_waves(self.inputs.waves)
+        return self._keep(cw.declared_waves(self.inputs.waves))
 
     @cached_property
     def crosswalk(self) -> DataFrame:
-        return cw.build_crosswalk(self.inputs)
+        return self._keep(cw.build_crosswalk(self.inputs), compute=True)
 
     @cached_property
     def key_stats(self) -> DataFrame:
-        return cw.key_stats(self.crosswalk, self.declared)
+        return self._keep(cw.key_stats(self.crosswalk, self.declared))
 
     @cached_property
     def safe(self) -> DataFrame:
-        return cw.safe_questions(self.crosswalk, self.declared)
+        return self._keep(cw.safe_questions(self.crosswalk, self.declared))
 
     @cached_property
     def resolved(self) -> DataFrame:
-        return al.resolve_aliases(self.inputs.aliases, self.inputs.columns, self.declared)
+        return self._keep(al.resolve_aliases(self.inputs.aliases, self.inputs.columns, self.declared))
 
     @cached_property
     def alias_problems(self) -> DataFrame:
@@ -57,15 +70,16 @@ class SurveyModel:
 
     @cached_property
     def schema(self) -> DataFrame:
-        return al.silver_schema(self.safe, self.inputs.aliases, self.declared)
+        return self._keep(al.silver_schema(self.safe, self.inputs.aliases, self.declared))
 
     @cached_property
     def positions(self) -> DataFrame:
-        return hz.column_positions(self.crosswalk, self.safe, self.resolved, self.schema, self.declared)
+        return self._keep(hz.column_positions(self.crosswalk, self.safe, self.resolved, self.schema,
+                                              self.declared), compute=True)
 
     @cached_property
     def plans(self) -> DataFrame:
-        return hz.wave_plans(self.positions, self.declared)
+        return self._keep(hz.wave_plans(self.positions, self.declared), compute=True)
 
     def answers(self) -> DataFrame:
         """Harmonised answers in long form over every submission row."""
@@ -79,13 +93,8 @@ class SurveyModel:
             positions = positions.join(surveys.select("survey_id"), "survey_id", "left_semi")
         return hz.respondent_view(self.inputs.submissions, positions, wanted, self.wave_bound, keep)
 
-    def persist(self) -> "SurveyModel":
-        """Keep the metadata DataFrames across the many actions of a job."""
-        for df in (self.declared, self.crosswalk, self.safe, self.schema, self.positions, self.plans):
-            self._persisted.append(df.persist(StorageLevel.MEMORY_AND_DISK))
-        return self
-
     def unpersist(self) -> None:
+        """Drop every cached metadata frame (end of a job)."""
         for df in self._persisted:
             df.unpersist()
         self._persisted.clear()

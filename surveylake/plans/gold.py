@@ -79,7 +79,7 @@ def build_gold(inputs: SurveyInputs, warehouse: Warehouse, stop_at: str | None =
     survey's rows are carried over from the current marts.  ``stop_at`` (``marts``
     or ``summary``) stops the run after that step, before its commit.
     """
-    model = SurveyModel(inputs).persist()
+    model = SurveyModel(inputs, cache=True)
     try:
         run_id = warehouse.new_run()
         view = silver_view(warehouse, replace_surveys)

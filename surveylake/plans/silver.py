@@ -181,7 +181,7 @@ def build_silver(inputs: SurveyInputs, warehouse: Warehouse, stop_at: str | None
     ``stop_at`` names a step (``bronze``, ``catalog``, ``silver``, ``summary``)
     after which the run raises ``RunStopped`` without committing.
     """
-    model = SurveyModel(inputs).persist()
+    model = SurveyModel(inputs, cache=True)
     try:
         problems = model.alias_problems.limit(20).collect()
         if problems:

@@ -545,13 +545,6 @@ SELECT wave_id, CAST(count(*) AS BIGINT) AS rows, CAST(count(DISTINCT submission
 FROM submissions GROUP BY wave_id
 """
 
-READ_WAVE_EXPORTS_SQL = _with("""
-SELECT s.wave_id, CAST(count(*) AS BIGINT) AS rows, d.width,
-       CAST(sum(len(list_filter(range(d.width), lambda i: nullif(s.cells[i + 1], '') IS NULL))) AS BIGINT) AS null_cells,
-       CAST(0 AS BIGINT) AS mismatches
-FROM submissions s JOIN widths d ON d.wave_id = s.wave_id
-GROUP BY s.wave_id, d.width""")
-
 REFERENCE_SQL = {
     "parse_headers": PARSE_HEADERS_SQL,
     "normalize_header_labels": NORMALIZE_HEADER_LABELS_SQL,
