@@ -261,8 +261,9 @@ def land_bronze(spark: SparkSession, root: str) -> DataFrame:
     m = _model(spark, root)
     wh = fresh_warehouse(spark)
     run = wh.new_run()
-    wh.commit(run, sv.land_bronze(m, wh, run))
-    counts = sv._bronze_rows(wh, wh.current_paths(sv.BRONZE + "/"))
+    paths, _ = sv.land_bronze(m, wh, run)
+    wh.commit(run, paths)
+    counts = sv.bronze_rows(wh, wh.current_paths(sv.BRONZE + "/"))
     widths = ck.header_widths(m.inputs.columns)
     out = (m.declared.select("survey_id", "wave_id", "wave_label")
            .join(counts, "wave_id", "left").join(widths, "wave_id", "left"))

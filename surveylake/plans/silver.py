@@ -46,6 +46,8 @@ SUMMARY_SCHEMA = ("stage string, survey_id bigint, wave_id bigint, rows bigint,
                   "complete_keys bigint, safe_keys bigint")
 # Concurrent Spark jobs used to write per-survey tables.
 WRITE_THREADS = 8
+# Bronze rows per output file: a wave's rows are spread over ceil(rows / this) tasks.
+BRONZE_ROWS_PER_FILE = 200_000
 
 
 class AliasProblems(ValueError):
@@ -89,20 +91,41 @@ def read_bronze_wave(warehouse: Warehouse, wave_id: int, width: int) -> DataFram
                      *[f"c{i}" for i in range(width)])
 
 
+def salted_by_wave(frame: DataFrame, wave_rows: DataFrame, wave_bound: int,
+                   rows_per_file: int = BRONZE_ROWS_PER_FILE) -> DataFrame:
+    """Cluster rows by wave for a partitioned write, splitting each wave into size-bound buckets.
+
+    Without this, every input task writes one file per wave it meets (tasks x
+    waves files).  Here a wave with ``r`` rows gets ``ceil(r / rows_per_file)``
+    buckets chosen by a hash of the row's identity, so a hot wave is spread over
+    many tasks and every wave ends up with a bounded number of well-sized files.
+    """
+    buckets = wave_rows.select("wave_id", F.greatest(F.lit(1), F.ceil(F.col("rows") / F.lit(rows_per_file)))
+                               .cast("int").alias("buckets"))
+    n_tasks = max(1, int(wave_rows.agg(F.sum(F.ceil(F.col("rows") / F.lit(rows_per_file)))).first()[0] or 1))
+    keyed = frame.join(broadcast_bounded(buckets, wave_bound), "wave_id").withColumn(
+        "_bucket", F.pmod(F.xxhash64("submission_id", "source_file", "row_no"), F.col("buckets")))
+    return keyed.repartition(n_tasks, "wave_id", "_bucket").drop("_bucket", "buckets")
+
+
 def land_bronze(model: SurveyModel, warehouse: Warehouse, run_id: str,
-                waves: list[int] | None = None) -> dict[str, str]:
-    """Write the bronze tables of all (or the given) waves in one job; return ``{table: path}``."""
+                waves: list[int] | None = None) -> tuple[dict[str, str], DataFrame]:
+    """Write the bronze tables of all (or the given) waves in one job.
+
+    Returns ``{table: path}`` for the landed waves and the rows landed per wave.
+    """
     inputs = model.inputs
     widths = ck.header_widths(inputs.columns)
     subs = inputs.submissions
     if waves is not None:
         subs = subs.where(F.col("wave_id").isin(waves))
         widths = widths.where(F.col("wave_id").isin(waves))
+    wave_rows = ck.rows_per_wave(subs).persist(StorageLevel.MEMORY_AND_DISK)
+    landed = [r["wave_id"] for r in wave_rows.select("wave_id").collect()]
     max_width = widths.agg(F.max("width")).first()[0] or 0
-    frame = bronze_frame(subs, widths, max_width, model.wave_bound)
+    frame = salted_by_wave(bronze_frame(subs, widths, max_width, model.wave_bound), wave_rows, model.wave_bound)
     path = warehouse.write(frame, BRONZE, run_id, partition_by=["wave_id"])
-    landed = warehouse.spark.read.parquet(path).select("wave_id").distinct().collect()
-    return {bronze_table(r["wave_id"]): f"{path}/wave_id={r['wave_id']}" for r in landed}
+    return {bronze_table(w): f"{path}/wave_id={w}" for w in landed}, wave_rows
 
 
 def _survey_layouts(model: SurveyModel, surveys: list[int] | None) -> dict[int, dict]:
@@ -189,7 +212,8 @@ def build_silver(inputs: SurveyInputs, warehouse: Warehouse, stop_at: str | None
         run_id = warehouse.new_run()
         written: dict[str, str] = {}
 
-        written.update(land_bronze(model, warehouse, run_id, waves))
+        landed_paths, landed_rows = land_bronze(model, warehouse, run_id, waves)
+        written.update(landed_paths)
         _maybe_stop(stop_at, "bronze")
 
         written[CATALOG] = warehouse.write(ck.column_catalog(model.crosswalk), CATALOG, run_id)
@@ -209,12 +233,17 @@ def build_silver(inputs: SurveyInputs, warehouse: Warehouse, stop_at: str | None
             written.update(dict(pool.map(write_survey, sorted(layouts.items()))))
         _maybe_stop(stop_at, "silver")
 
-        bronze_rows = _bronze_rows(warehouse, current)
-        summary = silver_summary(model, bronze_rows).persist(StorageLevel.MEMORY_AND_DISK)
+        if waves is None:
+            rows_by_wave = landed_rows
+        else:
+            kept = bronze_rows(warehouse, {t: p for t, p in current.items() if t not in landed_paths})
+            rows_by_wave = kept.unionByName(landed_rows)
+        summary = silver_summary(model, rows_by_wave).persist(StorageLevel.MEMORY_AND_DISK)
         written[SILVER_SUMMARY] = warehouse.write(summary.coalesce(1), SILVER_SUMMARY, run_id)
         written[SILVER_SUMMARY_TEXT] = warehouse.write(
             summary_text(summary).coalesce(1), SILVER_SUMMARY_TEXT, run_id, fmt="text")
         summary.unpersist()
+        landed_rows.unpersist()
         _maybe_stop(stop_at, "summary")
 
         warehouse.commit(run_id, written)
@@ -223,7 +252,7 @@ def build_silver(inputs: SurveyInputs, warehouse: Warehouse, stop_at: str | None
         model.unpersist()
 
 
-def _bronze_rows(warehouse: Warehouse, current: dict[str, str]) -> DataFrame:
+def bronze_rows(warehouse: Warehouse, current: dict[str, str]) -> DataFrame:
     """Rows per wave of the bronze tables in ``current`` (row-group counts; no data columns read)."""
     spark = warehouse.spark
     paths = {int(t.split("=", 1)[1]): p for t, p in current.items() if t.startswith(BRONZE + "/")}

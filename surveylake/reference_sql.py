@@ -389,6 +389,12 @@ SELECT 'silver', b.survey_id, CAST(NULL AS BIGINT), CAST(sum(b.rows) AS BIGINT),
        CAST((SELECT count(*) FROM ks WHERE ks.survey_id = b.survey_id AND ks.safe) AS BIGINT)
 FROM bronze b GROUP BY b.survey_id""")
 
+REFRESH_ONE_WAVE_SQL = _with("""
+SELECT survey_id, wave_id, wave_label, submission_id, source_file, row_no, column_name, answer
+FROM answers
+WHERE answer IS NOT NULL
+  AND survey_id = (SELECT survey_id FROM survey_waves WHERE wave_id = (SELECT min(wave_id) FROM submissions))""")
+
 _MART_ROWS = """
 , mart_rows AS (
   SELECT survey_id, 'gender_by_seniority' AS mart, count(*) AS rows FROM m_gender GROUP BY survey_id
@@ -579,6 +585,7 @@ REFERENCE_SQL = {
     "column_catalog": COLUMN_CATALOG_SQL,
     "silver_row_check": SILVER_ROW_CHECK_SQL,
     "build_silver": BUILD_SILVER_SQL,
+    "refresh_one_wave": REFRESH_ONE_WAVE_SQL,
     "silver_run_summary": SILVER_RUN_SUMMARY_SQL,
     "resume_silver_after_stop": SILVER_RUN_SUMMARY_SQL,
     "build_gold": GOLD_RUN_SUMMARY_SQL,
