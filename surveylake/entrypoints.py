@@ -191,6 +191,21 @@ def ragged_rows(spark: SparkSession, root: str) -> DataFrame:
     return ck.ragged_rows(_model(spark, root))
 
 
+def late_rows_by_wave(spark: SparkSession, root: str) -> DataFrame:
+    """Per wave: rows received after fieldwork closed and the longest delay in days."""
+    return ck.late_rows_by_wave(_model(spark, root))
+
+
+def duplicate_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """Per wave: rows, distinct submission ids and extra copies delivered."""
+    return ck.duplicate_deliveries(_model(spark, root))
+
+
+def wave_answer_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per survey, wave and harmonised column: share of rows that answered it."""
+    return ck.wave_answer_profile(_model(spark, root))
+
+
 def waves_present(spark: SparkSession, root: str) -> DataFrame:
     """Declared waves present in and missing from each wave-keyed mart."""
     m = _model(spark, root)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from surveylake.functions.bands import band_lookup, band_midpoint
-from surveylake.functions.numbers import is_number
+from surveylake.functions.numbers import is_number, share_pct
 from surveylake.operators.marts import SALARY_BAND, TECHNOLOGIES, USES_LLM
 from surveylake.operators.model import SurveyModel
 from surveylake.operators.sizing import broadcast_bounded
@@ -131,3 +131,63 @@ def column_catalog(crosswalk_like: DataFrame) -> DataFrame:
         "column_id", "survey_id", "wave_id", "wave_label", "position",
         F.concat(F.lit("c"), F.col("position").cast("string")).alias("bronze_column"),
         F.col("raw_header").alias("original_header"))
+
+
+def late_rows_by_wave(model: SurveyModel) -> DataFrame:
+    """Per declared wave: rows, rows received after the wave closed, and the latest arrival's delay.
+
+    A wave still open (``closes_at`` NULL) has no late rows.  Rows are first
+    aggregated per wave (a map-side combine), then joined to the small wave table.
+    """
+    waves = broadcast_bounded(model.declared.select("survey_id", "wave_id", "wave_label", "closes_at"),
+                              model.wave_bound)
+    joined = model.inputs.submissions.select("wave_id", "received_at").join(waves, "wave_id")
+    late = F.col("closes_at").isNotNull() & (F.col("received_at") > F.col("closes_at"))
+    delay_days = (F.unix_micros("received_at") - F.unix_micros("closes_at")) / F.lit(86_400_000_000.0)
+    per_wave = joined.groupBy("wave_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(late).alias("late_rows"),
+        F.max(F.when(late, delay_days)).alias("max_days_late"))
+    out = model.declared.select("survey_id", "wave_id", "wave_label").join(per_wave, "wave_id", "left")
+    return out.select("survey_id", "wave_id", "wave_label",
+                      F.coalesce("rows", F.lit(0)).cast("long").alias("rows"),
+                      F.coalesce("late_rows", F.lit(0)).cast("long").alias("late_rows"),
+                      share_pct(F.coalesce("late_rows", F.lit(0)), F.col("rows")).alias("pct_late"),
+                      F.round("max_days_late", 2).alias("max_days_late"))
+
+
+def duplicate_deliveries(model: SurveyModel) -> DataFrame:
+    """Per declared wave: rows delivered, distinct submission ids, and extra copies (rows minus ids)."""
+    per_id = model.inputs.submissions.groupBy("wave_id", "submission_id").agg(F.count(F.lit(1)).alias("c"))
+    per_wave = per_id.groupBy("wave_id").agg(
+        F.sum("c").alias("rows"), F.count(F.lit(1)).alias("distinct_ids"),
+        F.count_if(F.col("c") > 1).alias("repeated_ids"))
+    out = model.declared.select("survey_id", "wave_id").join(per_wave, "wave_id", "left")
+    cols = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("rows", "distinct_ids", "repeated_ids")]
+    return out.select("survey_id", "wave_id", *cols).withColumn(
+        "extra_copies", F.col("rows") - F.col("distinct_ids"))
+
+
+def wave_answer_profile(model: SurveyModel) -> DataFrame:
+    """Per survey, wave and harmonised column: rows, answered rows and the answered percentage.
+
+    A question a wave skipped, or whose column moved, shows up as a wave with a
+    far lower answered share than its other waves.  One aggregate per wave counts
+    answered cells at every position (no row is multiplied); the harmonised
+    positions then pick the counts.
+    """
+    width = header_widths(model.inputs.columns).agg(F.max("width")).first()[0] or 0
+    cells = F.col("cells")
+    per_wave = model.inputs.submissions.groupBy("wave_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.array(*[F.count_if(F.nullif(F.try_element_at(cells, F.lit(i + 1)), F.lit("")).isNotNull())
+                  for i in range(width)]).alias("by_position"))
+    answered = per_wave.select("wave_id", "rows", F.posexplode("by_position").alias("position", "answered"))
+    grid = model.positions.select("survey_id", "wave_id", "wave_label", "column_name", "position")
+    rows = per_wave.select("wave_id", "rows")
+    out = (grid.join(rows, "wave_id", "left")
+           .join(answered.drop("rows"), ["wave_id", "position"], "left"))
+    rows_c = F.coalesce("rows", F.lit(0)).cast("long")
+    answered_c = F.coalesce("answered", F.lit(0)).cast("long")
+    return out.select("survey_id", "wave_id", "wave_label", "column_name", rows_c.alias("rows"),
+                      answered_c.alias("answered"), share_pct(answered_c, rows_c).alias("pct_answered"))

@@ -395,6 +395,38 @@ FROM answers
 WHERE answer IS NOT NULL
   AND survey_id = (SELECT survey_id FROM survey_waves WHERE wave_id = (SELECT min(wave_id) FROM submissions))""")
 
+LATE_ROWS_BY_WAVE_SQL = _with("""
+, per_wave AS (
+  SELECT s.wave_id, count(*) AS rows,
+         count(*) FILTER (WHERE w.closes_at IS NOT NULL AND s.received_at > w.closes_at) AS late_rows,
+         max(CASE WHEN w.closes_at IS NOT NULL AND s.received_at > w.closes_at
+                  THEN (epoch_us(s.received_at) - epoch_us(w.closes_at)) / 86400000000.0 END) AS max_days
+  FROM submissions s JOIN survey_waves w ON w.wave_id = s.wave_id GROUP BY s.wave_id)
+SELECT w.survey_id, w.wave_id, w.wave_label, CAST(coalesce(p.rows, 0) AS BIGINT) AS rows,
+       CAST(coalesce(p.late_rows, 0) AS BIGINT) AS late_rows,
+       round(100 * coalesce(p.late_rows, 0) / nullif(p.rows, 0), 1) AS pct_late,
+       round(p.max_days, 2) AS max_days_late
+FROM waves_d w LEFT JOIN per_wave p ON p.wave_id = w.wave_id""")
+
+DUPLICATE_DELIVERIES_SQL = _with("""
+, per_id AS (SELECT wave_id, submission_id, count(*) AS c FROM submissions GROUP BY wave_id, submission_id),
+per_wave AS (SELECT wave_id, sum(c) AS rows, count(*) AS distinct_ids, count(*) FILTER (WHERE c > 1) AS repeated_ids
+             FROM per_id GROUP BY wave_id)
+SELECT w.survey_id, w.wave_id, CAST(coalesce(p.rows, 0) AS BIGINT) AS rows,
+       CAST(coalesce(p.distinct_ids, 0) AS BIGINT) AS distinct_ids,
+       CAST(coalesce(p.repeated_ids, 0) AS BIGINT) AS repeated_ids,
+       CAST(coalesce(p.rows, 0) - coalesce(p.distinct_ids, 0) AS BIGINT) AS extra_copies
+FROM waves_d w LEFT JOIN per_wave p ON p.wave_id = w.wave_id""")
+
+WAVE_ANSWER_PROFILE_SQL = _with("""
+, answered AS (SELECT wave_id, column_name, count(*) AS answered FROM answers WHERE answer IS NOT NULL
+               GROUP BY wave_id, column_name)
+SELECT p.survey_id, p.wave_id, p.wave_label, p.column_name, CAST(coalesce(r.n_rows, 0) AS BIGINT) AS rows,
+       CAST(coalesce(a.answered, 0) AS BIGINT) AS answered,
+       round(100 * coalesce(a.answered, 0) / nullif(r.n_rows, 0), 1) AS pct_answered
+FROM positions p LEFT JOIN sub_rows r ON r.wave_id = p.wave_id
+LEFT JOIN answered a ON a.wave_id = p.wave_id AND a.column_name = p.column_name""")
+
 _MART_ROWS = """
 , mart_rows AS (
   SELECT survey_id, 'gender_by_seniority' AS mart, count(*) AS rows FROM m_gender GROUP BY survey_id
@@ -586,6 +618,9 @@ REFERENCE_SQL = {
     "silver_row_check": SILVER_ROW_CHECK_SQL,
     "build_silver": BUILD_SILVER_SQL,
     "refresh_one_wave": REFRESH_ONE_WAVE_SQL,
+    "late_rows_by_wave": LATE_ROWS_BY_WAVE_SQL,
+    "duplicate_deliveries": DUPLICATE_DELIVERIES_SQL,
+    "wave_answer_profile": WAVE_ANSWER_PROFILE_SQL,
     "silver_run_summary": SILVER_RUN_SUMMARY_SQL,
     "resume_silver_after_stop": SILVER_RUN_SUMMARY_SQL,
     "build_gold": GOLD_RUN_SUMMARY_SQL,
