@@ -128,3 +128,24 @@ def dense_rank_desc(order_col: str, partition: list[str]) -> Column:
     """Dense rank by a measure descending, NULL values sharing the rank after all others."""
     w = Window.partitionBy(*partition).orderBy(F.col(order_col).desc_nulls_last())
     return F.dense_rank().over(w).cast("int")
+
+
+def marginal_total(df: DataFrame, keys: list[str], n_col: str = "n", name: str = "total") -> DataFrame:
+    """Roll a frequency table up to fewer keys."""
+    return df.groupBy(*keys).agg(F.sum(n_col).cast("long").alias(name))
+
+
+def numbered(df: DataFrame, partition: list[str], order: list[Column], name: str = "ord") -> DataFrame:
+    """Number each partition's rows from 1 in the given order, so the order survives later shuffles."""
+    w = Window.partitionBy(*partition).orderBy(*order)
+    return df.withColumn(name, F.row_number().over(w).cast("int"))
+
+
+def ordinal_order(col: str, order: list[str]) -> list[Column]:
+    """Sort keys for a declared category order: listed labels first in that order, others after by text."""
+    return [F.coalesce(ordinal_rank(F.col(col), order), F.lit(len(order) + 1)).asc(), F.col(col).asc_nulls_last()]
+
+
+def top_k(df: DataFrame, partition: list[str], order: list[Column], k: int, name: str = "ord") -> DataFrame:
+    """The first ``k`` rows of each partition in the given order (ties broken by the order's later keys)."""
+    return numbered(df, partition, order, name).where(F.col(name) <= k)

@@ -14,6 +14,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from surveylake.operators import measures as ms
+
 REPORT_LLM_TREND = """
 SELECT `survey_id`,
        CAST(row_number() OVER (PARTITION BY `survey_id` ORDER BY `wave_label`, `wave_id`) AS INT) AS `ord`,
@@ -128,3 +130,69 @@ def run_validation_reports(spark: SparkSession, database: str) -> DataFrame:
         else:
             parts.append(spark.createDataFrame([(name, 0)], "report string, rows bigint"))
     return reduce(DataFrame.unionByName, parts)
+
+
+# The same reports through the DataFrame API, over mart DataFrames.
+JUNIOR_TO_STAFF = ["Junior", "Mid-level", "Senior", "Staff+"]
+
+
+def llm_trend_frame(llm_adoption: DataFrame) -> DataFrame:
+    out = ms.numbered(llm_adoption, ["survey_id"], [F.col("wave_label").asc(), F.col("wave_id").asc()])
+    return out.select("survey_id", "ord", "wave_label", "selected", "answered", "pct")
+
+
+def gender_share_frame(gender_by_seniority: DataFrame) -> DataFrame:
+    rows = ms.share_within(gender_by_seniority.where(F.col("seniority").isNotNull()), ["survey_id", "seniority"])
+    order = ms.ordinal_order("seniority", JUNIOR_TO_STAFF) + [F.col("gender").asc_nulls_last()]
+    return ms.numbered(rows, ["survey_id"], order).select("survey_id", "ord", "seniority", "gender", "n", "pct")
+
+
+def top_paid_jobs_frame(salary_by_job: DataFrame, k: int = 5) -> DataFrame:
+    rows = salary_by_job.where(F.col("job_title").isNotNull())
+    out = ms.top_k(rows, ["survey_id"], [F.col("median").desc_nulls_last(), F.col("job_title").asc()], k)
+    return out.select("survey_id", "ord", "job_title", F.col("median").alias("median_salary"),
+                      F.col("n").alias("respondents"))
+
+
+def salary_trend_frame(salary_by_seniority: DataFrame) -> DataFrame:
+    levels = JUNIOR_TO_STAFF[:3]
+    rows = salary_by_seniority.where(F.col("seniority").isin(levels))
+    order = [ms.ordinal_rank(F.col("seniority"), levels).asc(), F.col("wave_label").asc(), F.col("wave_id").asc()]
+    return ms.numbered(rows, ["survey_id"], order).select(
+        "survey_id", "ord", "wave_label", "seniority", F.col("median").alias("median_salary"),
+        F.col("n").alias("respondents"))
+
+
+def education_pay_frame(salary_by_education: DataFrame) -> DataFrame:
+    order = [F.col("median").desc_nulls_last(), F.col("education").asc_nulls_last()]
+    return ms.numbered(salary_by_education, ["survey_id"], order).select("survey_id", "ord", "education", "median", "n")
+
+
+def region_totals_frame(region_by_seniority: DataFrame) -> DataFrame:
+    totals = ms.marginal_total(region_by_seniority.where(F.col("region").isNotNull()), ["survey_id", "region"])
+    order = [F.col("total").desc(), F.col("region").asc()]
+    return ms.numbered(totals, ["survey_id"], order).select("survey_id", "ord", "region", "total")
+
+
+def work_model_frame(work_model_by_wave: DataFrame) -> DataFrame:
+    order = [F.col("wave_label").asc(), F.col("wave_id").asc(), F.col("work_model").asc()]
+    return ms.numbered(work_model_by_wave, ["survey_id"], order).select("survey_id", "ord", "wave_label", "work_model", "n")
+
+
+def technology_rank_frame(technology_adoption: DataFrame) -> DataFrame:
+    order = [F.col("pct").desc_nulls_last(), F.col("technology").asc()]
+    return ms.numbered(technology_adoption, ["survey_id"], order).select(
+        "survey_id", "ord", "technology", "selected", "answered", "pct")
+
+
+# Report name -> DataFrame-API version over its mart.
+REPORT_FRAMES = {
+    "report_llm_trend": llm_trend_frame,
+    "report_gender_share": gender_share_frame,
+    "report_top_paid_jobs": top_paid_jobs_frame,
+    "report_salary_trend": salary_trend_frame,
+    "report_education_pay": education_pay_frame,
+    "report_region_totals": region_totals_frame,
+    "report_work_model": work_model_frame,
+    "report_technology_rank": technology_rank_frame,
+}

@@ -216,7 +216,7 @@ def build_silver(inputs: SurveyInputs, warehouse: Warehouse, stop_at: str | None
         written.update(landed_paths)
         _maybe_stop(stop_at, "bronze")
 
-        written[CATALOG] = warehouse.write(ck.column_catalog(model.crosswalk), CATALOG, run_id)
+        written[CATALOG], _ = warehouse.write_counted(ck.column_catalog(model.crosswalk), CATALOG, run_id)
         _maybe_stop(stop_at, "catalog")
 
         current = {**warehouse.current_paths(BRONZE + "/"), **written}

@@ -177,3 +177,24 @@ def test_stream_llm_adoption_equals_batch(spark, sf0001):
         st.start_llm_adoption_stream(model, st.submission_stream(spark, f"{sf0001}/submissions*.parquet"),
                                      sink, ckpt).awaitTermination()
     assert _rows(st.latest_llm_adoption(spark, sink)) == _rows(mt.llm_adoption(model))
+
+
+def test_reports_agree_through_sql_and_the_dataframe_api(spark, built):
+    _, wh = built
+    db = f"marts_{uuid.uuid4().hex[:8]}"
+    cat.publish_marts(spark, wh, db)
+    for name, (mart, _) in rp.REPORTS.items():
+        via_sql = rp.run_report(spark, db, name)
+        via_api = rp.REPORT_FRAMES[name](gd.read_mart(wh, mart))
+        assert via_sql.columns == via_api.columns
+        assert _rows(via_sql) == _rows(via_api), name
+
+
+def test_counted_write_reports_rows_and_stays_invisible_until_commit(spark):
+    wh = _warehouse(spark)
+    run = wh.new_run()
+    path, rows = wh.write_counted(spark.range(37).withColumnRenamed("id", "x"), "numbers", run)
+    assert rows == 37
+    assert wh.current_paths() == {}
+    wh.commit(run, {"numbers": path})
+    assert wh.read("numbers").count() == 37
