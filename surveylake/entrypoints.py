@@ -24,14 +24,25 @@ from surveylake.plans import reports as rp
 from surveylake.plans import review as rv
 from surveylake.plans import silver as sv
 from surveylake.session import shared_work_dir
-from surveylake.sources.tables import load_inputs
+from surveylake.sources.tables import load_inputs, metadata_fingerprint
 from surveylake.sources.warehouse import Warehouse
 from surveylake.streaming import jobs as st
 
 
+# Built metadata per (application, header-table files): queries over the same tables in one
+# session share the crosswalk, schema and wave plans instead of deriving them again.
+_METADATA: dict[tuple, SurveyModel] = {}
+
+
 def _model(spark: SparkSession, root: str) -> SurveyModel:
-    """The survey model with its metadata computed once and kept for the query's plan."""
-    return SurveyModel(load_inputs(spark, root), cache=True)
+    """The survey model over fresh submissions, with cached metadata shared across queries."""
+    inputs = load_inputs(spark, root)
+    key = (spark.sparkContext.applicationId, metadata_fingerprint(inputs))
+    model = SurveyModel(inputs, cache=True)
+    if key in _METADATA:
+        return model.share_metadata(_METADATA[key])
+    _METADATA[key] = model
+    return model
 
 
 # --- crosswalk -------------------------------------------------------------------------------

@@ -93,8 +93,11 @@ def respondent_view(submissions: DataFrame, wave_positions: DataFrame, wanted: d
 
 def category_drift(answers: DataFrame, declared: DataFrame) -> DataFrame:
     """Per (survey, column, answer): rows over all waves and the declared waves lacking it."""
-    counts = answers.groupBy("survey_id", "column_name", "answer").agg(
-        F.count(F.lit(1)).alias("n"), F.collect_set("wave_id").alias("ids"))
+    # Count per wave first (hash aggregate with map-side combine), then gather the
+    # few waves of each answer; a survey has a handful of waves, so the lists are small.
+    per_wave = answers.groupBy("survey_id", "column_name", "answer", "wave_id").agg(F.count(F.lit(1)).alias("c"))
+    counts = per_wave.groupBy("survey_id", "column_name", "answer").agg(
+        F.sum("c").alias("n"), F.collect_list("wave_id").alias("ids"))
     waves = declared.groupBy("survey_id").agg(
         F.collect_list(F.struct("wave_id", "wave_label")).alias("all_waves"))
     joined = counts.join(waves, "survey_id")

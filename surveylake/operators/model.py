@@ -93,6 +93,17 @@ class SurveyModel:
             positions = positions.join(surveys.select("survey_id"), "survey_id", "left_semi")
         return hz.respondent_view(self.inputs.submissions, positions, wanted, self.wave_bound, keep)
 
+    METADATA = ("declared", "crosswalk", "key_stats", "safe", "resolved", "schema", "positions", "plans")
+
+    def share_metadata(self, other: "SurveyModel") -> "SurveyModel":
+        """Reuse another model's built metadata frames (same header tables; submissions may differ)."""
+        for name in self.METADATA:
+            if name in other.__dict__:
+                self.__dict__[name] = other.__dict__[name]
+        if "waves" in other.inputs._counts:
+            self.inputs._counts["waves"] = other.inputs._counts["waves"]
+        return self
+
     def unpersist(self) -> None:
         """Drop every cached metadata frame (end of a job)."""
         for df in self._persisted:

@@ -59,3 +59,9 @@ def load_inputs(spark: SparkSession, root: str) -> SurveyInputs:
         aliases=read("column_aliases"),
         bands=read("salary_bands"),
     )
+
+
+def metadata_fingerprint(inputs: SurveyInputs) -> tuple:
+    """The files behind the header, alias and band tables: equal fingerprints mean equal metadata."""
+    return tuple(tuple(sorted(getattr(inputs, name).inputFiles()))
+                 for name in ("surveys", "waves", "columns", "aliases", "bands"))
