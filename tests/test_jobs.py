@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import tempfile
+import os
 import uuid
 
 import pyarrow.parquet as pq
@@ -15,13 +15,15 @@ from surveylake.plans import gold as gd
 from surveylake.plans import refresh as rf
 from surveylake.plans import reports as rp
 from surveylake.plans import silver as sv
+from surveylake.session import shared_work_dir
 from surveylake.sources.tables import load_inputs
 from surveylake.sources.warehouse import Warehouse
 from surveylake.streaming import jobs as st
 
 
 def _warehouse(spark) -> Warehouse:
-    return Warehouse(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    """A fresh warehouse below the session's shared work folder."""
+    return Warehouse(spark, f"{shared_work_dir(spark)}/wh-{uuid.uuid4().hex}")
 
 
 def _rows(df):
@@ -146,7 +148,8 @@ def test_refresh_rebuilds_only_the_waves_survey(spark, sf0001):
 def test_stream_landing_resumes_without_duplicates(spark, sf0001):
     inputs = load_inputs(spark, sf0001)
     model = SurveyModel(inputs)
-    incoming = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    incoming = f"{shared_work_dir(spark)}/incoming-{uuid.uuid4().hex}"
+    os.makedirs(incoming)
     table = pq.read_table(f"{sf0001}/submissions.parquet")
     waves = table.column("wave_id").to_pylist()
     parts = [[i for i, w in enumerate(waves) if w % 3 == k] for k in range(3)]
