@@ -35,13 +35,18 @@ _METADATA: dict[tuple, SurveyModel] = {}
 
 
 def _model(spark: SparkSession, root: str) -> SurveyModel:
-    """The survey model over fresh submissions, with cached metadata shared across queries."""
+    """The survey model over fresh submissions, with cached metadata shared across queries.
+
+    One model is kept per set of header-table files; each call swaps in a fresh
+    read of the submissions, so every metadata frame is built and cached once.
+    """
     inputs = load_inputs(spark, root)
     key = (spark.sparkContext.applicationId, metadata_fingerprint(inputs))
-    model = SurveyModel(inputs, cache=True)
-    if key in _METADATA:
-        return model.share_metadata(_METADATA[key])
-    _METADATA[key] = model
+    model = _METADATA.get(key)
+    if model is None:
+        model = _METADATA[key] = SurveyModel(inputs, cache=True)
+    else:
+        model.inputs = model.inputs.replace(submissions=inputs.submissions)
     return model
 
 

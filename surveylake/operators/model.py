@@ -25,18 +25,26 @@ class SurveyModel:
 
     def __init__(self, inputs: SurveyInputs, cache: bool = False):
         """With ``cache`` the metadata frames are kept once built; the ones plans
-        refer to many times (crosswalk, positions, wave plans) are computed as
-        soon as they are first asked for, so a plan reads them from the cache
-        instead of re-deriving keys in every branch."""
+        refer to many times (crosswalk, positions, wave plans) are checkpointed
+        as soon as they are first asked for, so a plan reads them back instead of
+        re-deriving keys in every branch."""
         self.inputs = inputs
         self.cache = cache
         self._persisted: list[DataFrame] = []
 
     def _keep(self, df: DataFrame, compute: bool = False) -> DataFrame:
-        if self.cache:
-            self._persisted.append(df.persist(StorageLevel.MEMORY_AND_DISK))
-            if compute:
-                df.count()
+        """Keep a metadata frame: checkpoint the heavily reused ones, cache the rest.
+
+        An eager ``checkpoint()`` (to the shared ``spark.checkpoint.dir``) cuts the
+        lineage, so every later plan reads a small stored table instead of
+        carrying the whole key derivation, and a lost executor does not force it
+        to be recomputed.
+        """
+        if not self.cache:
+            return df
+        if compute:
+            return df.checkpoint(eager=True)
+        self._persisted.append(df.persist(StorageLevel.MEMORY_AND_DISK))
         return df
 
     @property
@@ -93,17 +101,6 @@ class SurveyModel:
             positions = positions.join(surveys.select("survey_id"), "survey_id", "left_semi")
         return hz.respondent_view(self.inputs.submissions, positions, wanted, self.wave_bound, keep)
 
-    METADATA = ("declared", "crosswalk", "key_stats", "safe", "resolved", "schema", "positions", "plans")
-
-    def share_metadata(self, other: "SurveyModel") -> "SurveyModel":
-        """Reuse another model's built metadata frames (same header tables; submissions may differ)."""
-        for name in self.METADATA:
-            if name in other.__dict__:
-                self.__dict__[name] = other.__dict__[name]
-        if "waves" in other.inputs._counts:
-            self.inputs._counts["waves"] = other.inputs._counts["waves"]
-        return self
-
     def unpersist(self) -> None:
         """Drop every cached metadata frame (end of a job)."""
         for df in self._persisted:

@@ -42,7 +42,7 @@ class SurveyInputs:
         current = {k: getattr(self, k) for k in
                    ("surveys", "waves", "columns", "submissions", "aliases", "bands")}
         current.update(tables)
-        return SurveyInputs(**current)
+        return SurveyInputs(**current, _counts={k: v for k, v in self._counts.items() if k not in tables})
 
 
 def load_inputs(spark: SparkSession, root: str) -> SurveyInputs:
