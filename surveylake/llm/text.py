@@ -39,6 +39,6 @@ def most_frequent(items: DataFrame, keep: int = 16_384, tracked: int = 65_536) -
              .groupBy(F.pmod(F.spark_partition_id(), F.lit(64)).alias("part"))
              .agg(F.expr(f"approx_top_k_accumulate(`{name}`, {tracked})").alias("sketch")))
     # Grouped by a constant, because sketches of no rows at all can't be merged.
-    top = parts.groupBy(F.lit(0)).agg(
+    top = parts.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {keep})").alias("top")).first()
     return [row["item"] for row in top["top"]] if top else []
