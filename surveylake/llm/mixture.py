@@ -78,24 +78,32 @@ def _draw(documents: DataFrame, seed: int) -> Column:
 def _thresholds(narrow: DataFrame, plan: DataFrame) -> DataFrame:
     """``plan`` with ``_under``: rows drawn below it add up to about ``_rest``.
 
-    A histogram of the draws finds the cell where the sum passes the rest, and a second one splits that
-    cell. Only sums by source and cell are shuffled, however large a source is.
+    A histogram of the draws finds the cell where a source's sum passes the rest, and a second one splits
+    that cell. Rows are summed before they meet the plan, and meet it by source and cell, so that no task
+    gets all rows of a large source.
     """
-    found = plan.withColumns({"_under": F.lit(0).cast("long"), "_left": F.col("_rest").cast("double")})
-    for width in (CELLS, 1):
-        keyed = found.select(F.col("_source").alias("_key"), F.col("_under").alias("_from"), "_left")
-        inside = narrow.join(keyed, narrow["_source"].eqNullSafe(keyed["_key"])).where(
-            F.col("_draw").between(F.col("_from"), F.col("_from") + width * CELLS - 1))
-        cells = inside.groupBy("_key", "_from", "_left", F.floor((F.col("_draw") - F.col("_from")) / width).alias("cell")
-                               ).agg(F.sum("size").alias("words"))
-        upto = F.sum("words").over(Window.partitionBy("_key").orderBy("cell"))
-        # The last step takes the cell that crosses the rest if that comes nearer to it.
-        fits = upto <= F.col("_left") if width > 1 else upto - F.col("words") / 2 <= F.col("_left")
-        passed = (cells.withColumn("_fits", fits).groupBy("_key")
-                  .agg(F.min(F.when(~F.col("_fits"), F.col("cell"))).alias("_cell"),
-                       F.sum(F.when(F.col("_fits"), F.col("words"))).alias("_words")))
-        found = (found.join(passed, found["_source"].eqNullSafe(passed["_key"]), "left")
-                 .withColumns({"_under": F.col("_under") + F.coalesce("_cell", F.lit(CELLS)) * width,
-                               "_left": F.col("_left") - F.coalesce("_words", F.lit(0))})
-                 .drop("_key", "_cell", "_words"))
-    return found.drop("_left", "_rest")
+    rows = narrow.withColumns({"_cell": F.floor(F.col("_draw") / CELLS), "_part": F.col("_draw") % CELLS})
+    sums = rows.groupBy("_source", "_cell").agg(F.sum("size").alias("words"))
+    rest = plan.select(F.col("_source").alias("_key"), F.col("_rest").alias("_left"))
+    coarse = _crossing(sums.join(rest, F.col("_source").eqNullSafe(F.col("_key"))).drop("_key"), "_cell", 1.0)
+    inside = rows.join(coarse.select(F.col("_source").alias("_key"), F.col("_cell").alias("_at"), "_left"),
+                       F.col("_source").eqNullSafe(F.col("_key")) & (F.col("_cell") == F.col("_at")))
+    parts = inside.groupBy("_source", "_at", "_left", "_part").agg(F.sum("size").alias("words"))
+    # The last step takes the part that crosses the rest if that comes nearer to it.
+    fine = _crossing(parts, "_part", 0.5, "_at")
+    under = fine.select(F.col("_source").alias("_key"), (F.col("_at") * CELLS + F.col("_part")).alias("_under"))
+    return (plan.join(under, F.col("_source").eqNullSafe(F.col("_key")), "left")
+            .withColumn("_under", F.coalesce("_under", F.lit(0))).drop("_key", "_rest"))
+
+
+def _crossing(sums: DataFrame, cell: str, share: float, *keep: str) -> DataFrame:
+    """Each source's first cell of which less than ``share`` fits into what is left, and what is left there.
+
+    If all cells fit, it is the one after the last.
+    """
+    upto = F.sum("words").over(Window.partitionBy("_source").orderBy(cell))
+    fits = upto - (1 - share) * F.col("words") <= F.col("_left")
+    return (sums.withColumn("_fits", fits).groupBy("_source", "_left", *keep)
+            .agg(F.coalesce(F.min(F.when(~F.col("_fits"), F.col(cell))), F.max(cell) + 1).alias(cell),
+                 F.coalesce(F.sum(F.when(F.col("_fits"), F.col("words"))), F.lit(0)).alias("_taken"))
+            .withColumn("_left", F.col("_left") - F.col("_taken")).drop("_taken"))
