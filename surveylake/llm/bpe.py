@@ -1,8 +1,9 @@
 """Byte-level BPE encoding and decoding of whole texts.
 
-Frequent words come from a minimal acyclic automaton with token ids as output (``lexicon``), which every
-worker maps into memory. Words outside it are merged exactly by the vocabulary's own merge rules. Ids are
-kept as binary: unsigned 32-bit integers, little-endian.
+No token reaches from a visible character into the white space after it, so a text is encoded chunk by
+chunk: white space with the visible characters after it. Frequent chunks come from a minimal acyclic
+automaton with token ids as output (``lexicon``), which every worker maps into memory. All others are merged
+exactly by the vocabulary's own rules. Ids are kept as binary: unsigned 32-bit integers, little-endian.
 """
 
 from __future__ import annotations
@@ -24,10 +25,12 @@ from surveylake.llm.text import most_frequent, spaced_words
 
 #: How byte-level vocabularies of this family split a text into words.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-#: Characters outside these blocks may be letters in one Unicode version only; texts with any of them
+_BLANK = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+CHUNK = re.compile(f"[{_BLANK}]*[^{_BLANK}]+|[{_BLANK}]+")
+#: Characters outside these blocks may be letters in one Unicode version only; chunks with any of them
 #: are split by the library itself.
 UNSURE = regex.compile("[^\u0000-՗‐-⁠　-〃一-龥\U0001F300-\U0001F64F]")
-CACHED = 1 << 19  # words a worker remembers before it starts afresh
+CACHED = 3 << 17  # chunks a worker remembers before it starts afresh
 LONGEST_CACHED = 64
 
 
@@ -38,72 +41,62 @@ def _byte_letters() -> list[str]:
     return [chr(byte if byte in printable else next(spare)) for byte in range(256)]
 
 
-class Codec(dict):
-    """Packed ids by word; unknown words are looked up or merged when first asked for."""
+class Encoder(dict):
+    """Packed ids by chunk; unknown chunks are looked up or merged when first asked for."""
 
     def __init__(self, vocabulary: str, lexicon: bytes | None = None):
         super().__init__()
-        tokenizer = Tokenizer.from_str(vocabulary)
-        self.model = tokenizer.model
+        self.model = Tokenizer.from_str(vocabulary).model
         self.lexicon = Lexicon(lexicon) if lexicon else None
-        letters = _byte_letters()
-        self.to_letters = dict(enumerate(letters))
-        to_byte = {letter: byte for byte, letter in enumerate(letters)}
-        added = {token["id"]: token["content"] for token in json.loads(vocabulary)["added_tokens"]}
-        size = max([*tokenizer.get_vocab().values(), -1]) + 1
-        self.pieces = [b""] * size
-        for token, number in tokenizer.get_vocab().items():
-            self.pieces[number] = (token.encode() if number in added
-                                   else bytes(to_byte[letter] for letter in token))
-        self.special = {text: array("I", [number]).tobytes() for number, text in added.items()}
-        self.at_special = (re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True)))
-                                      + ")") if added else None)
+        self.to_letters = dict(enumerate(_byte_letters()))
+        self.special = {token["content"]: array("I", [token["id"]]).tobytes() for token in json.loads(vocabulary)["added_tokens"]}
+        self.at_special = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")")
         self.words = regex.compile(SPLIT).findall
         self.library_split = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=True).pre_tokenize_str
 
-    def __missing__(self, word: str) -> bytes:
-        data = word.encode()
-        ids = self.lexicon.find(data) if self.lexicon else None
+    def __missing__(self, chunk: str) -> bytes:
+        ids = self.lexicon.find(chunk.encode()) if self.lexicon else None
         if ids is None:
-            letters = data.decode("latin-1").translate(self.to_letters)
-            ids = array("I", [token.id for token in self.model.tokenize(letters)]).tobytes()
-        if len(word) <= LONGEST_CACHED:
+            words = ([chunk[start:end] for _, (start, end) in self.library_split(chunk)] if UNSURE.search(chunk)
+                     else self.words(chunk))
+            ids = b"".join(map(self._merge, words))
+        if len(chunk) <= LONGEST_CACHED:
             if len(self) >= CACHED:
                 self.clear()
-            self[word] = ids
+            self[chunk] = ids
         return ids
 
+    def _merge(self, word: str) -> bytes:
+        letters = word.encode().decode("latin-1").translate(self.to_letters)
+        return array("I", [token.id for token in self.model.tokenize(letters)]).tobytes()
+
     def encode(self, text: str | None) -> bytes:
         if not text:
             return b""
-        parts = [text]
-        if self.at_special and any(special in text for special in self.special):
-            parts = self.at_special.split(text)
-        return b"".join(self.special[part] if number % 2 else self._encode_plain(part)
+        parts = self.at_special.split(text) if any(special in text for special in self.special) else [text]
+        return b"".join(self.special[part] if number % 2 else b"".join(map(self.__getitem__, CHUNK.findall(part)))
                         for number, part in enumerate(parts))
 
-    def _encode_plain(self, text: str) -> bytes:
-        if UNSURE.search(text):
-            words = [text[start:end] for _, (start, end) in self.library_split(text)] if text else []
-        else:
-            words = self.words(text)
-        return b"".join(map(self.__getitem__, words))
 
-    def decode(self, ids: bytes | None) -> str:
-        return b"".join(map(self.pieces.__getitem__, array("I", ids or b""))).decode(errors="replace")
+def token_bytes(vocabulary: str) -> list[bytes]:
+    """The bytes that each token id stands for."""
+    parts = json.loads(vocabulary)
+    to_byte = {letter: byte for byte, letter in enumerate(_byte_letters())}
+    pieces = {number: bytes(map(to_byte.__getitem__, token)) for token, number in parts["model"]["vocab"].items()}
+    pieces.update({token["id"]: token["content"].encode() for token in parts["added_tokens"]})
+    return [pieces.get(number, b"") for number in range(max(pieces) + 1)]
 
 
-_held: dict[int, Codec] = {}
+_held: dict[int, tuple[object, Encoder]] = {}
 
 
-def _worker_codec(shared) -> Codec:
-    """This worker's codec, kept between the tasks of one job."""
+def _worker_encoder(shared) -> Encoder:
+    """This worker's encoder, kept between the tasks of one job."""
     source = shared.value
-    if id(source) not in _held or _held[id(source)].source is not source:
+    if id(source) not in _held:
         _held.clear()
-        _held[id(source)] = Codec(*source)
-        _held[id(source)].source = source
-    return _held[id(source)]
+        _held[id(source)] = source, Encoder(*source)
+    return _held[id(source)][1]
 
 
 def encode_texts(documents: DataFrame, vocabulary_file: str, text: str = "text", output: str = "ids") -> DataFrame:
@@ -115,14 +108,14 @@ def encode_texts(documents: DataFrame, vocabulary_file: str, text: str = "text",
     """
     vocabulary = Path(vocabulary_file).read_text(encoding="utf-8")
     _check(vocabulary)
-    codec = Codec(vocabulary)
+    encoder = Encoder(vocabulary)
     frequent = most_frequent(spaced_words(documents, text, LONGEST_CACHED))
-    lexicon = compile_lexicon({word.encode(): codec[word] for word in frequent if codec.words(word) == [word]})
+    lexicon = compile_lexicon({chunk.encode(): encoder[chunk] for chunk in frequent if CHUNK.fullmatch(chunk)})
     shared = documents.sparkSession.sparkContext.broadcast((vocabulary, lexicon))
 
     @F.pandas_udf("binary")
     def encode(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        own = _worker_codec(shared)
+        own = _worker_encoder(shared)
         for batch in texts:
             yield batch.map(own.encode)
 
@@ -133,13 +126,13 @@ def decode_ids(encoded: DataFrame, vocabulary_file: str, ids: str = "ids", outpu
     """``encoded`` with the text of each row's ids, special tokens included; null ids give an empty text."""
     vocabulary = Path(vocabulary_file).read_text(encoding="utf-8")
     _check(vocabulary)
-    shared = encoded.sparkSession.sparkContext.broadcast((vocabulary, None))
+    shared = encoded.sparkSession.sparkContext.broadcast(token_bytes(vocabulary))
 
     @F.pandas_udf("string")
     def decode(packed: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        own = _worker_codec(shared)
+        piece = shared.value.__getitem__
         for batch in packed:
-            yield batch.map(own.decode)
+            yield batch.map(lambda ids: b"".join(map(piece, array("I", ids or b""))).decode(errors="replace"))
 
     return encoded.withColumn(output, decode(F.col(ids)))
 
