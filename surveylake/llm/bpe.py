@@ -29,8 +29,8 @@ _BLANK = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 CHUNK = re.compile(f"[{_BLANK}]*[^{_BLANK}]+|[{_BLANK}]+")
 #: Characters outside these blocks may be letters in one Unicode version only; chunks with any of them
 #: are split by the library itself.
-UNSURE = regex.compile("[^\u0000-՗‐-⁠　-〃一-龥\U0001F300-\U0001F64F]")
-CACHED = 3 << 17  # chunks a worker remembers before it starts afresh
+UNSURE = re.compile("[^\u0000-՗‐-⁠　-〃一-龥\U0001F300-\U0001F64F]")
+CACHED = 3 << 16  # chunks a worker remembers before it forgets those not asked for since the last time
 LONGEST_CACHED = 64
 
 
@@ -46,6 +46,7 @@ class Encoder(dict):
 
     def __init__(self, vocabulary: str, lexicon: bytes | None = None):
         super().__init__()
+        self.before: dict[str, bytes] = {}
         self.model = Tokenizer.from_str(vocabulary).model
         self.lexicon = Lexicon(lexicon) if lexicon else None
         self.to_letters = dict(enumerate(_byte_letters()))
@@ -55,17 +56,26 @@ class Encoder(dict):
         self.library_split = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=True).pre_tokenize_str
 
     def __missing__(self, chunk: str) -> bytes:
-        ids = self.lexicon.find(chunk.encode()) if self.lexicon else None
+        ids = self.before.get(chunk)
         if ids is None:
-            words = ([chunk[start:end] for _, (start, end) in self.library_split(chunk)] if UNSURE.search(chunk)
-                     else self.words(chunk))
-            ids = b"".join(map(self._merge, words))
+            ids = (self.lexicon.find(chunk.encode()) if self.lexicon else None) or self._merge_chunk(chunk)
         if len(chunk) <= LONGEST_CACHED:
             if len(self) >= CACHED:
+                self.before = self.copy()
                 self.clear()
             self[chunk] = ids
         return ids
 
+    def _merge_chunk(self, chunk: str) -> bytes:
+        """A chunk of one word is merged; others are put together from their words."""
+        if UNSURE.search(chunk):
+            words = [chunk[start:end] for _, (start, end) in self.library_split(chunk)]
+        elif chunk.removeprefix(" ").isalpha():
+            words = [chunk]
+        else:
+            words = self.words(chunk)
+        return self._merge(chunk) if len(words) == 1 else b"".join(map(self.__getitem__, words))
+
     def _merge(self, word: str) -> bytes:
         letters = word.encode().decode("latin-1").translate(self.to_letters)
         return array("I", [token.id for token in self.model.tokenize(letters)]).tobytes()
