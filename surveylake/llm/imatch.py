@@ -84,8 +84,8 @@ def _hash(known: Column) -> Column:
 
 
 def _hexadecimal(number: Column) -> Column:
-    """The last 8 hexadecimal digits."""
-    return F.lower(F.right(F.lpad(F.hex(number), 16, "0"), F.lit(8)))
+    """The last 4 hexadecimal digits; all of a fingerprint's hashes together tell texts apart."""
+    return F.lower(F.right(F.lpad(F.hex(number), 16, "0"), F.lit(4)))
 
 
 def likeness(one: Column, other: Column) -> Column:
