@@ -37,13 +37,14 @@ _METADATA: dict[tuple, SurveyModel] = {}
 def _model(spark: SparkSession, root: str) -> SurveyModel:
     """The survey model over fresh submissions, with cached metadata shared across queries.
 
-    One model is kept per set of header-table files; each call swaps in a fresh
-    read of the submissions, so every metadata frame is built and cached once.
+    One model is kept, for the header-table files last read. A file that was added, removed or
+    replaced since makes a new one. Each call swaps in a fresh read of the submissions.
     """
     inputs = load_inputs(spark, root)
     key = (spark.sparkContext.applicationId, metadata_fingerprint(inputs))
     model = _METADATA.get(key)
     if model is None:
+        _METADATA.clear()
         model = _METADATA[key] = SurveyModel(inputs, cache=True)
     else:
         model.inputs = model.inputs.replace(submissions=inputs.submissions)

@@ -5,22 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The band table is a fixed lookup (13 labels); refuse anything far larger, since
-# it is inlined into the plan as a literal map.
-MAX_BAND_ROWS = 1000
-
 
 def band_lookup(bands: DataFrame) -> Column:
-    """A literal ``map<band_label, midpoint>`` built from the (size-checked) band table."""
-    rows = bands.select("band_label", "midpoint").limit(MAX_BAND_ROWS + 1).collect()
-    if len(rows) > MAX_BAND_ROWS:
-        raise ValueError(f"band table has more than {MAX_BAND_ROWS} rows")
-    if not rows:
-        return F.create_map().cast("map<string,int>")
-    pairs = []
-    for r in rows:
-        pairs += [F.lit(r["band_label"]), F.lit(int(r["midpoint"]))]
-    return F.create_map(*pairs)
+    """The band table as one ``map<band_label, midpoint>`` value, built on Spark by a scalar subquery."""
+    pairs = bands.where(F.col("band_label").isNotNull()).groupBy("band_label").agg(F.min("midpoint").alias("midpoint"))
+    return pairs.agg(F.map_from_entries(F.collect_list(F.struct("band_label", "midpoint")))).scalar()
 
 
 def band_midpoint(answer: Column, lookup: Column) -> Column:

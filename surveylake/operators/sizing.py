@@ -19,23 +19,3 @@ MAX_BROADCAST_ROWS = 200_000
 def broadcast_bounded(df: DataFrame, row_bound: int, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Hint a broadcast when ``row_bound`` (a proven upper bound on ``df``'s rows) is small enough."""
     return F.broadcast(df) if row_bound <= max_rows else df
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Count at most ``max_rows + 1`` rows of ``df`` and broadcast it only if it fits."""
-    n = df.limit(max_rows + 1).count()
-    return broadcast_bounded(df, n, max_rows)
-
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin a scan that yields fewer partitions than the cluster has cores.
-
-    A table stored as one or two large row groups is read by one or two tasks;
-    row-multiplying work after it (answers in long form) would then use one or
-    two cores.  On inputs split into at least ``min_partitions`` pieces (the
-    normal case for large tables) nothing changes and no shuffle is added.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df

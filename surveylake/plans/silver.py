@@ -219,7 +219,11 @@ def build_silver(inputs: SurveyInputs, warehouse: Warehouse, stop_at: str | None
         written[CATALOG], _ = warehouse.write_counted(ck.column_catalog(model.crosswalk), CATALOG, run_id)
         _maybe_stop(stop_at, "catalog")
 
-        current = {**warehouse.current_paths(BRONZE + "/"), **written}
+        # A full run builds on its own tables alone; a refresh keeps those of the waves it doesn't land.
+        refreshed = {bronze_table(wave) for wave in waves or []}
+        kept_paths = {} if waves is None else {
+            table: path for table, path in warehouse.current_paths(BRONZE + "/").items() if table not in refreshed}
+        current = {**kept_paths, **written}
         landed = {t for t in current if t.startswith(BRONZE + "/")}
         layouts = _survey_layouts(model, surveys)
         view = _OverlayWarehouse(warehouse, current)

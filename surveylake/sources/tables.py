@@ -61,7 +61,10 @@ def load_inputs(spark: SparkSession, root: str) -> SurveyInputs:
     )
 
 
-def metadata_fingerprint(inputs: SurveyInputs) -> tuple:
-    """The files behind the header, alias and band tables: equal fingerprints mean equal metadata."""
-    return tuple(tuple(sorted(getattr(inputs, name).inputFiles()))
-                 for name in ("surveys", "waves", "columns", "aliases", "bands"))
+def metadata_fingerprint(inputs: SurveyInputs) -> frozenset:
+    """Path, size and time of the files behind the header, alias and band tables: if equal, so is the metadata."""
+    files = None
+    for name in ("surveys", "waves", "columns", "aliases", "bands"):
+        own = getattr(inputs, name).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+        files = own if files is None else files.union(own)
+    return frozenset(tuple(row) for row in files.distinct().collect()) | set(inputs.columns.inputFiles())
