@@ -14,6 +14,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from surveylake.llm.text import sent_if_small
+
 SYMBOLS = b"#*$%&|<>"
 WINDOW = 5
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -101,6 +103,7 @@ def judge_documents(documents: DataFrame, most_failed: float = 0.5, host: str =
                 .agg(F.count("*").alias("documents"), F.count_if(any_rule_fails(F.col("counts"))).alias("failed"))
                 .checkpoint())
     bad = host_rates(failures).where(F.col("rate") > most_failed).select("_host", F.lit(True).alias("_bad"))
+    bad = sent_if_small(bad, "_host")
     return (counted.withColumn("base_failed", document_fails(F.col("counts")))
             .join(bad, F.col(host).eqNullSafe(F.col("_host")), "left")
             .withColumn("kept", ~F.col("base_failed") & F.col("_bad").isNull()).drop("_host", "_bad"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from surveylake.llm.text import WORD
+from surveylake.llm.text import WORD, sent_if_small
 
 #: Cells of one histogram step; two steps find a threshold to one in 16 million.
 CELLS = 4096
@@ -61,7 +61,7 @@ def mix_sources(documents: DataFrame, weights: DataFrame, size: Column, max_epoc
     plan = plan.select("_source", F.col("size").alias("source_size"), "target",
                        F.floor(F.col("target") / F.greatest("size", F.lit(1))).alias("_whole"),
                        (F.col("target") % F.greatest("size", F.lit(1))).alias("_rest"))
-    plan = _thresholds(narrow, plan).checkpoint()
+    plan = sent_if_small(_thresholds(narrow, plan).checkpoint(), "_source")
     sized = sized.drop("source_size", "target", "repeats")
     return (sized.join(plan, sized[source].eqNullSafe(plan["_source"]), "left")
             .withColumn("repeats", F.coalesce(F.col("_whole") + (F.col("_draw") < F.col("_under")).cast("long"),

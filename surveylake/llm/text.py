@@ -22,6 +22,15 @@ def ascii_lower(column: Column) -> Column:
     return F.translate(column, _UPPER, _UPPER.lower())
 
 
+def sent_if_small(table: DataFrame, key: str, most_bytes: int = 16 << 20) -> DataFrame:
+    """``table``, to be broadcast in a join if its keys and 32 bytes a row measure at most ``most_bytes``.
+
+    Larger tables take part in an ordinary join, so the result is the same for any size.
+    """
+    size = table.agg(F.sum(F.coalesce(F.octet_length(key), F.lit(0)) + 32)).first()[0] or 0
+    return F.broadcast(table) if size <= most_bytes else table
+
+
 def spaced_words(documents: DataFrame, text: str, longest: int) -> DataFrame:
     """One row for each run of non-space characters of up to ``longest``, with one space in front."""
     return (documents.select(F.explode(F.split(F.col(text), " ")).alias("word"))
