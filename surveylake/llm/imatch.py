@@ -8,16 +8,16 @@ the hashes of subsets that hold a changed term. All of it runs as Spark SQL expr
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Subsets keep one term in 4, 16, 64 and 256, so that short and long texts find some of fitting size.
-KEEP_ONE_IN = (4, 16, 64, 256)
-DRAWS = 8  # subsets of each size
-#: Stands in every text, so that texts without informative terms keep a row.
-ALWAYS = 0
+#: Classes that each level of subsets is divided into and keeps: 4 subsets with one term in 4, 16 with one in
+#: 16, then 16 each with one in 64, 256 and 1,024, so that short and long texts find some of fitting size.
+KEPT_CLASSES = (4, 4, 1, 1, 1)
+TERMS_A_BUCKET = 4
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -31,61 +31,59 @@ def terms(text: Column) -> Column:
     return F.array_distinct(F.transform(words, lambda word: F.xxhash64(word)))
 
 
-def build_lexicon(documents: DataFrame, text: str = "text", least: float = 0.001, most: float = 0.1) -> DataFrame:
-    """The terms (``_term``) held by a share of documents between ``least`` and ``most``; all documents count.
+def build_lexicon(documents: DataFrame, text: str = "text", least: float = 0.001, most: float = 0.1) -> list[int]:
+    """Hashes of the terms held by a share of documents between ``least`` and ``most``; all documents count.
 
     At most (average number of distinct terms of a text) / ``least`` terms can reach the lower bound,
-    however large the corpus is, so the table is small enough to broadcast.
+    however large the corpus is, so the driver can hold them.
     """
     total = documents.count()
-    held = (documents.select(F.explode(terms(F.col(text))).alias("_term")).groupBy("_term").count()
-            .where(F.col("count").between(least * total, most * total)).select("_term"))
-    return held.union(documents.sparkSession.range(1).select(F.lit(ALWAYS).cast("long"))).distinct().checkpoint()
+    held = documents.select(F.explode(terms(F.col(text))).alias("term")).groupBy("term").count()
+    return [row["term"] for row in held.where(F.col("count").between(least * total, most * total)).select("term").collect()]
 
 
-def fingerprints(documents: DataFrame, lexicon: DataFrame, text: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """The ``keep`` columns and the ``fingerprint`` of every row.
+def fingerprints(documents: DataFrame, lexicon: list[int], text: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The ``keep`` columns and the ``fingerprint`` of every row, without a shuffle.
 
     A fingerprint is a row of hashes in hexadecimal, joined by hyphens; a subset without terms of the text
     gives an empty one. Equal texts have equal fingerprints. A text without informative terms is known by
     all its terms; null texts and texts without words have only empty hashes. Repeated rows stay repeated.
     """
-    rows = documents.select(F.struct(*keep).alias("_kept"), terms(F.col(text)).alias("_terms"),
-                            F.monotonically_increasing_id().alias("_row"))
-    whole = F.when(F.size("_terms") > 0, F.xxhash64(F.sort_array("_terms")))
-    # Hashed before the terms become rows, else every term's row would hash them all again.
-    found = (rows.withColumn("_whole", whole).select("_row", "_kept", "_whole", F.explode(F.array_append("_terms", F.lit(ALWAYS).cast("long"))).alias("_term"))
-             .join(F.broadcast(lexicon), "_term"))
-    # Half of a term's hash tells the terms of a lexicon apart and halves what is shuffled.
-    short = F.when(F.col("_term") != ALWAYS, F.shiftright("_term", 32).cast("int"))
-    gathered = found.groupBy("_row").agg(F.any_value("_kept").alias("_kept"), F.any_value("_whole").alias("_whole"),
-                                         F.collect_list(short).alias("_known"))
-    drawn = F.transform(F.sort_array("_known"), lambda term: F.struct(term.alias("term"), F.xxhash64(term).alias("draws")))
-    hashes = F.when(F.size("_known") > 0, _let(drawn, _hash_subsets)).otherwise(
-        F.concat(F.coalesce(_hexadecimal(F.col("_whole")), F.lit("")), F.lit("-" * DRAWS * len(KEEP_ONE_IN))))
-    return gathered.select("_kept.*", hashes.alias("fingerprint"))
+    # Dealt into buckets by remainder, so that a term is found without a search.
+    buckets: list[list[int]] = [[] for _ in range(len(lexicon) // TERMS_A_BUCKET + 1)]
+    for term in lexicon:
+        buckets[term % len(buckets)].append(term)
+    table = F.from_json(F.lit(json.dumps(buckets, separators=(",", ":"))), "array<array<bigint>>")
+
+    def informative(own: Column) -> Column:
+        return F.filter(own, lambda term: F.array_contains(
+            F.get(table, F.pmod(term, F.lit(len(buckets))).cast("int")), term))
+
+    return documents.select(*keep, _let(terms(F.col(text)), lambda own: _let(
+        informative(own), lambda known: _hash_subsets(F.when(F.size(known) > 0, known).otherwise(own)))).alias("fingerprint"))
 
 
 def _hash_subsets(known: Column) -> Column:
     """The hash of all known terms, then those of the random subsets."""
-    return F.concat_ws("-", _hash(known), *[_hash_nested(known, 8 * draw, KEEP_ONE_IN) for draw in range(DRAWS)])
+    return _let(F.sort_array(known), lambda every: F.concat_ws(
+        "-", F.when(F.size(every) > 0, F.hex(F.xxhash64(every))).otherwise(""), _hash_classes(every, 0)))
 
 
-def _hash_nested(known: Column, shift: int, sizes: tuple[int, ...]) -> Column:
-    """Hashes of ever smaller subsets, each drawn from the one before by eight random bits of its terms."""
-    if not sizes:
-        return F.lit(None).cast("string")
-    kept = F.filter(known, lambda term: F.shiftright(term["draws"], shift).bitwiseAND(F.lit(sizes[0] - 1)) == 0)
-    return _let(kept, lambda subset: F.concat_ws("-", _hash(subset), _hash_nested(subset, shift, sizes[1:])))
+def _hash_classes(known: Column, level: int) -> Column:
+    """Hashes of ever smaller subsets: two random bits of a term's hash choose its class on each level."""
 
+    def one(chosen: int) -> Column:
+        kept = F.filter(known, lambda term: F.shiftright(term, 2 * level).bitwiseAND(F.lit(3)) == chosen)
+        if level + 1 == len(KEPT_CLASSES):
+            return _let(kept, _short_hash)
+        return _let(kept, lambda subset: F.concat_ws("-", _short_hash(subset), _hash_classes(subset, level + 1)))
 
-def _hash(known: Column) -> Column:
-    return F.when(F.size(known) == 0, F.lit("")).otherwise(_hexadecimal(F.xxhash64(known)))
+    return F.concat_ws("-", *map(one, range(KEPT_CLASSES[level])))
 
 
-def _hexadecimal(number: Column) -> Column:
-    """The last 4 hexadecimal digits; all of a fingerprint's hashes together tell texts apart."""
-    return F.lower(F.right(F.lpad(F.hex(number), 16, "0"), F.lit(4)))
+def _short_hash(known: Column) -> Column:
+    """Four hexadecimal digits, the first of them from 8 up; all of a fingerprint's hashes together tell texts apart."""
+    return F.when(F.size(known) == 0, "").otherwise(F.hex(F.xxhash64(known).bitwiseAND(F.lit(0x7FFF)).bitwiseOR(F.lit(0x8000))))
 
 
 def likeness(one: Column, other: Column) -> Column:
