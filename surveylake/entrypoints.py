@@ -225,10 +225,7 @@ def wave_answer_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def waves_present(spark: SparkSession, root: str) -> DataFrame:
     """Declared waves present in and missing from each wave-keyed mart."""
-    m = _model(spark, root)
-    return ck.waves_present(m, {"salary_by_seniority": mt.salary_by_seniority(m),
-                                "llm_adoption": mt.llm_adoption(m),
-                                "work_model_by_wave": mt.work_model_by_wave(m)})
+    return ck.waves_present(_model(spark, root))
 
 
 def gender_mart_total_check(spark: SparkSession, root: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from surveylake.functions.bands import band_lookup, band_midpoint
 from surveylake.functions.numbers import is_number, share_pct
-from surveylake.operators.marts import SALARY_BAND, TECHNOLOGIES, USES_LLM
+from surveylake.operators.marts import SALARY_BAND, TECHNOLOGIES, USES_LLM, WORK_MODEL, available_marts
 from surveylake.operators.model import SurveyModel
 from surveylake.operators.sizing import broadcast_bounded
 
@@ -90,17 +90,24 @@ def nonnumeric_flag_values(model: SurveyModel) -> DataFrame:
         "survey_id", "key", "answer", "n")
 
 
-def waves_present(model: SurveyModel, marts: dict[str, DataFrame]) -> DataFrame:
-    """Per ready (survey, wave-keyed mart): declared waves with rows in the mart and those without."""
-    from surveylake.operators.marts import available_marts
+#: The marts with a row for each wave.
+WAVE_MARTS = ("salary_by_seniority", "llm_adoption", "work_model_by_wave")
 
-    per_mart = None
-    for name, df in marts.items():
-        ids = df.groupBy("survey_id").agg(F.collect_set("wave_id").alias("ids")).withColumn(
-            "mart", F.lit(name))
-        per_mart = ids if per_mart is None else per_mart.unionByName(ids)
+
+def waves_present(model: SurveyModel) -> DataFrame:
+    """Per ready (survey, wave-keyed mart): declared waves with rows in the mart and those without.
+
+    Any submission row puts its wave into the first two marts, and one with a work model answer into the
+    third, so one scan that counts those answers per wave settles all of them.
+    """
+    answered = (model.view({"work_model": WORK_MODEL}).groupBy("survey_id", "wave_id")
+                .agg(F.count("work_model").alias("work_models")))
+    marts = F.array(*[F.lit(name) for name in WAVE_MARTS])
+    held = F.when(F.col("work_models") > 0, marts).otherwise(F.array_remove(marts, "work_model_by_wave"))
+    per_mart = (answered.select("survey_id", "wave_id", F.explode(held).alias("mart"))
+                .groupBy("survey_id", "mart").agg(F.collect_set("wave_id").alias("ids")))
     ready = available_marts(model.schema).where(
-        F.col("mart").isin(list(marts)) & (F.col("status") == "ready")).select("survey_id", "mart")
+        F.col("mart").isin(list(WAVE_MARTS)) & (F.col("status") == "ready")).select("survey_id", "mart")
     waves = model.declared.groupBy("survey_id").agg(
         F.collect_list(F.struct("wave_id", "wave_label")).alias("all_waves"))
     joined = ready.join(per_mart, ["survey_id", "mart"], "left").join(waves, "survey_id")

@@ -14,8 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from surveylake.operators.aliases import FOUND, WAVE_COLUMN
-from surveylake.operators.sizing import broadcast_bounded
+from surveylake.operators.aliases import FOUND
+from surveylake.operators.sizing import broadcast_bounded, broadcast_measured
 
 
 def cell_at(cells: Column, position: Column) -> Column:
@@ -49,10 +49,10 @@ def wave_plans(positions: DataFrame, declared: DataFrame) -> DataFrame:
                         "array<struct<ordinal:int,column_name:string,position:int>>")).alias("plan")))
 
 
-def long_answers(submissions: DataFrame, plans: DataFrame, wave_bound: int) -> DataFrame:
+def long_answers(submissions: DataFrame, plans: DataFrame) -> DataFrame:
     """Harmonised answers in long form: one row per (submission row, output column) with an answer."""
     sub = submissions.select("submission_id", "wave_id", "source_file", "row_no", "cells")
-    joined = sub.join(broadcast_bounded(plans, wave_bound), "wave_id")
+    joined = sub.join(broadcast_measured(plans), "wave_id")
     pairs = F.transform("plan", lambda p: F.struct(
         p["column_name"].alias("column_name"), cell_at(F.col("cells"), p["position"]).alias("answer")))
     exploded = joined.select("survey_id", "wave_id", "wave_label", "submission_id", "source_file",
@@ -112,20 +112,3 @@ def category_drift(answers: DataFrame, declared: DataFrame) -> DataFrame:
 def wide_columns(schema_rows: list) -> list[str]:
     """Output column names of one survey's harmonised table, in schema order (from collected metadata)."""
     return [r["column_name"] for r in sorted(schema_rows, key=lambda r: r["ordinal"])]
-
-
-def wide_table(submissions: DataFrame, plans: DataFrame, column_names: list[str],
-               wave_bound: int) -> DataFrame:
-    """One survey's harmonised table: its output columns in order, ``survey_wave`` last, then lineage.
-
-    ``plans`` must hold only the survey's waves; every ``plan`` lists the
-    survey's output columns in the same ordinal order, so element ``i`` of the
-    plan is output column ``i`` in every wave.
-    """
-    answers = [c for c in column_names if c != WAVE_COLUMN]
-    sub = submissions.select("submission_id", "wave_id", "source_file", "row_no", "cells")
-    joined = sub.join(broadcast_bounded(plans, wave_bound), "wave_id")
-    cols = [cell_at(F.col("cells"), F.col("plan")[i]["position"]).alias(name)
-            for i, name in enumerate(answers)]
-    return joined.select(*cols, F.col("wave_label").alias(WAVE_COLUMN),
-                         "survey_id", "wave_id", "submission_id", "source_file", "row_no")

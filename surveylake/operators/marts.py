@@ -58,22 +58,6 @@ MART_SPECS = (
 )
 MART_NAMES = tuple(s.name for s in MART_SPECS)
 
-# Output schemas of the marts, in column order.
-MART_SCHEMAS = {
-    "gender_by_seniority": "survey_id bigint, seniority string, gender string, n bigint",
-    "salary_by_seniority": ("survey_id bigint, wave_id bigint, wave_label string, seniority string, "
-                            "median int, mean double, n bigint"),
-    "llm_adoption": ("survey_id bigint, wave_id bigint, wave_label string, selected double, "
-                     "answered bigint, pct double"),
-    "technology_adoption": ("survey_id bigint, technology string, selected double, answered bigint, "
-                            "pct double"),
-    "region_by_seniority": "survey_id bigint, region string, seniority string, n bigint",
-    "salary_by_job": "survey_id bigint, job_title string, median int, n bigint",
-    "salary_by_education": "survey_id bigint, education string, median int, n bigint",
-    "work_model_by_wave": ("survey_id bigint, wave_id bigint, wave_label string, work_model string, "
-                           "n bigint"),
-}
-
 # Smallest group reported by salary_by_job.
 MIN_JOB_GROUP = 30
 
@@ -188,8 +172,3 @@ MART_BUILDERS = {
     "salary_by_education": salary_by_education,
     "work_model_by_wave": work_model_by_wave,
 }
-
-
-def empty_mart(spark, name: str) -> DataFrame:
-    """An empty DataFrame with the mart's full schema."""
-    return spark.createDataFrame([], MART_SCHEMAS[name])

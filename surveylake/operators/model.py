@@ -91,7 +91,7 @@ class SurveyModel:
 
     def answers(self) -> DataFrame:
         """Harmonised answers in long form over every submission row."""
-        return hz.long_answers(self.inputs.submissions, self.plans, self.wave_bound)
+        return hz.long_answers(self.inputs.submissions, self.plans)
 
     def view(self, wanted: dict[str, str], surveys: DataFrame | None = None,
              keep: tuple[str, ...] = ()) -> DataFrame:

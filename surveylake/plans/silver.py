@@ -250,7 +250,9 @@ def build_silver(inputs: SurveyInputs, warehouse: Warehouse, stop_at: str | None
         landed_rows.unpersist()
         _maybe_stop(stop_at, "summary")
 
-        warehouse.commit(run_id, written)
+        # A refreshed wave without rows has no bronze table any more.
+        emptied = dict.fromkeys(refreshed - landed_paths.keys())
+        warehouse.commit(run_id, {**written, **emptied})
         return SilverResult(run_id, written)
     finally:
         model.unpersist()

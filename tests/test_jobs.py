@@ -145,6 +145,20 @@ def test_refresh_rebuilds_only_the_waves_survey(spark, sf0001):
     assert gender.groupBy("survey_id").count().count() == gender.select("survey_id").distinct().count()
 
 
+def test_refresh_with_changed_and_empty_deliveries_equals_a_clean_run(spark, sf0001):
+    inputs = load_inputs(spark, sf0001)
+    wh = _warehouse(spark)
+    sv.build_silver(inputs, wh)
+    emptied = inputs.replace(submissions=inputs.submissions.where("wave_id <> 100101"))
+    sv.build_silver(emptied, wh, waves=[100101], surveys=[1001])
+    assert sv.bronze_table(100101) not in wh.current_paths()
+    # A later refresh of another wave of the survey must not bring the old rows back.
+    changed = emptied.replace(submissions=emptied.submissions.where("wave_id <> 100102 OR row_no % 2 = 0"))
+    sv.build_silver(changed, wh, waves=[100102], surveys=[1001])
+    stored = sv.silver_long_answers(wh, surveys=[1001])
+    assert _rows(stored) == _rows(SurveyModel(changed).answers().where("survey_id = 1001"))
+
+
 def test_stream_landing_resumes_without_duplicates(spark, sf0001):
     inputs = load_inputs(spark, sf0001)
     model = SurveyModel(inputs)
