@@ -3,7 +3,8 @@
 ``root`` holds ``surveys.parquet``, ``survey_waves.parquet``, ``wave_columns.parquet``,
 ``submissions.parquet``, ``column_aliases.parquet`` and ``salary_bands.parquet``.
 These are the functions a scheduler or notebook calls; each builds its plan from
-the operators in ``surveylake.operators`` and returns it unexecuted.
+the operators in ``surveylake.operators``. Jobs that store tables run at once and return what they
+stored; all others return their plan unexecuted.
 """
 
 from __future__ import annotations
@@ -51,6 +52,23 @@ def _model(spark: SparkSession, root: str) -> SurveyModel:
     return model
 
 
+def fresh_warehouse(spark: SparkSession) -> Warehouse:
+    """A new, empty warehouse below the session's shared work folder (``spark.checkpoint.dir``)."""
+    return Warehouse(spark, f"{shared_work_dir(spark)}/surveylake-{Warehouse.new_run()}")
+
+
+def _stored(spark: SparkSession, table: str, frame: DataFrame) -> DataFrame:
+    """Store ``frame`` as ``table`` in a new warehouse and return it as stored."""
+    wh = fresh_warehouse(spark)
+    run = wh.new_run()
+    wh.commit(run, {table: wh.write(frame, table, run)})
+    return wh.read(table)
+
+
+def _stored_mart(spark: SparkSession, root: str, mart: str) -> DataFrame:
+    return _stored(spark, gd.gold_table(mart), mt.MART_BUILDERS[mart](_model(spark, root)))
+
+
 # --- crosswalk -------------------------------------------------------------------------------
 
 def parse_headers(spark: SparkSession, root: str) -> DataFrame:
@@ -64,8 +82,8 @@ def normalize_header_labels(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_crosswalk(spark: SparkSession, root: str) -> DataFrame:
-    """Every raw column with survey, wave, position, code and matching key."""
-    return _model(spark, root).crosswalk
+    """Store every raw column with survey, wave, position, code and matching key."""
+    return _stored(spark, "crosswalk", _model(spark, root).crosswalk)
 
 
 def unparsed_headers(spark: SparkSession, root: str) -> DataFrame:
@@ -142,35 +160,35 @@ def available_marts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def gender_by_seniority(spark: SparkSession, root: str) -> DataFrame:
-    return mt.gender_by_seniority(_model(spark, root))
+    return _stored_mart(spark, root, "gender_by_seniority")
 
 
 def salary_by_seniority(spark: SparkSession, root: str) -> DataFrame:
-    return mt.salary_by_seniority(_model(spark, root))
+    return _stored_mart(spark, root, "salary_by_seniority")
 
 
 def llm_adoption(spark: SparkSession, root: str) -> DataFrame:
-    return mt.llm_adoption(_model(spark, root))
+    return _stored_mart(spark, root, "llm_adoption")
 
 
 def technology_adoption(spark: SparkSession, root: str) -> DataFrame:
-    return mt.technology_adoption(_model(spark, root))
+    return _stored_mart(spark, root, "technology_adoption")
 
 
 def region_by_seniority(spark: SparkSession, root: str) -> DataFrame:
-    return mt.region_by_seniority(_model(spark, root))
+    return _stored_mart(spark, root, "region_by_seniority")
 
 
 def salary_by_job(spark: SparkSession, root: str) -> DataFrame:
-    return mt.salary_by_job(_model(spark, root))
+    return _stored_mart(spark, root, "salary_by_job")
 
 
 def salary_by_education(spark: SparkSession, root: str) -> DataFrame:
-    return mt.salary_by_education(_model(spark, root))
+    return _stored_mart(spark, root, "salary_by_education")
 
 
 def work_model_by_wave(spark: SparkSession, root: str) -> DataFrame:
-    return mt.work_model_by_wave(_model(spark, root))
+    return _stored_mart(spark, root, "work_model_by_wave")
 
 
 def approx_salary_by_seniority(spark: SparkSession, root: str) -> DataFrame:
@@ -280,11 +298,6 @@ def category_drift(spark: SparkSession, root: str) -> DataFrame:
 
 # --- stored layers: bronze, silver, gold, catalog -----------------------------------------
 
-def fresh_warehouse(spark: SparkSession) -> Warehouse:
-    """A new, empty warehouse below the session's shared work folder (``spark.checkpoint.dir``)."""
-    return Warehouse(spark, f"{shared_work_dir(spark)}/surveylake-{Warehouse.new_run()}")
-
-
 def land_bronze(spark: SparkSession, root: str) -> DataFrame:
     """Land every wave's rows as bronze; return rows and header columns per declared wave."""
     m = _model(spark, root)
@@ -303,11 +316,7 @@ def land_bronze(spark: SparkSession, root: str) -> DataFrame:
 
 def column_catalog(spark: SparkSession, root: str) -> DataFrame:
     """Store the bronze-column lineage table and return it as stored."""
-    m = _model(spark, root)
-    wh = fresh_warehouse(spark)
-    run = wh.new_run()
-    wh.commit(run, {sv.CATALOG: wh.write(ck.column_catalog(m.crosswalk), sv.CATALOG, run)})
-    return wh.read(sv.CATALOG)
+    return _stored(spark, sv.CATALOG, ck.column_catalog(_model(spark, root).crosswalk))
 
 
 def _silver_run(spark: SparkSession, root: str) -> Warehouse:
