@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from surveylake.operators import analyses as an
 from surveylake.operators import checks as ck
+from surveylake.operators import comparisons as cp
 from surveylake.operators import crosswalk as cw
 from surveylake.operators import harmonize as hz
 from surveylake.operators import marts as mt
@@ -296,6 +297,36 @@ def category_drift(spark: SparkSession, root: str) -> DataFrame:
     return hz.category_drift(m.answers(), m.declared)
 
 
+def answer_value_mapping(spark: SparkSession, root: str) -> DataFrame:
+    """Answers that differ only in case or white space, as candidates for a recode table."""
+    return cp.answer_value_mapping(_model(spark, root).answers())
+
+
+def answer_shift(spark: SparkSession, root: str) -> DataFrame:
+    """Per harmonised column and wave: how far the answers moved since the wave before."""
+    return cp.answer_shift(_model(spark, root))
+
+
+def salary_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """Per harmonised column: the share of the variation in salary that its answers explain."""
+    return cp.salary_drivers(_model(spark, root))
+
+
+def gender_pay_ratio(spark: SparkSession, root: str) -> DataFrame:
+    """Women's pay over men's per wave, overall and for the same seniority and role."""
+    return cp.gender_pay_ratio(_model(spark, root))
+
+
+def new_wave_impact(spark: SparkSession, root: str) -> DataFrame:
+    """The questions, answers and marts that merging each survey's newest wave would cost."""
+    return cp.new_wave_impact(_model(spark, root))
+
+
+def alias_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Columns that may ask a question which their wave seems to lack, with the evidence."""
+    return cp.alias_candidates(_model(spark, root))
+
+
 # --- stored layers: bronze, silver, gold, catalog -----------------------------------------
 
 def land_bronze(spark: SparkSession, root: str) -> DataFrame:

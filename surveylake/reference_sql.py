@@ -583,6 +583,131 @@ SELECT wave_id, CAST(count(*) AS BIGINT) AS rows, CAST(count(DISTINCT submission
 FROM submissions GROUP BY wave_id
 """
 
+ANSWER_VALUE_MAPPING_SQL = _with(r"""
+, per_wave AS (
+  SELECT survey_id, column_name, answer, wave_id, wave_label, count(*) AS c
+  FROM answers WHERE answer IS NOT NULL GROUP BY ALL),
+counts AS (
+  SELECT survey_id, column_name, answer, CAST(sum(c) AS BIGINT) AS n, list_sort(list(wave_label)) AS waves,
+         trim(regexp_replace(lower(answer),
+              '[\s\x{0B}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+', ' ', 'g')) AS folded
+  FROM per_wave GROUP BY survey_id, column_name, answer)
+SELECT survey_id, column_name, answer,
+       first_value(answer) OVER (PARTITION BY survey_id, column_name, folded ORDER BY n DESC, answer) AS suggested, n, waves
+FROM counts QUALIFY count(*) OVER (PARTITION BY survey_id, column_name, folded) > 1""")
+
+ANSWER_SHIFT_SQL = _with("""
+, c AS (
+  SELECT column_name, wave_id, answer, count(*) AS n FROM answers WHERE answer IS NOT NULL GROUP BY ALL),
+t AS (SELECT column_name, wave_id, sum(n) AS n FROM c GROUP BY ALL),
+steps AS (
+  SELECT p.survey_id, p.column_name, p.wave_id, b.wave_id AS prev_wave_id,
+         CAST(coalesce(t.n, 0) AS BIGINT) AS n, CAST(coalesce(u.n, 0) AS BIGINT) AS prev_n
+  FROM positions p JOIN waves_d w ON w.wave_id = p.wave_id
+  JOIN waves_d b ON b.survey_id = w.survey_id AND b.wave_order = w.wave_order - 1
+  LEFT JOIN t ON t.column_name = p.column_name AND t.wave_id = p.wave_id
+  LEFT JOIN t u ON u.column_name = p.column_name AND u.wave_id = b.wave_id),
+seen AS (
+  SELECT DISTINCT s.column_name, s.wave_id, s.prev_wave_id, s.n, s.prev_n, c.answer
+  FROM steps s JOIN c ON c.column_name = s.column_name AND c.wave_id IN (s.wave_id, s.prev_wave_id)
+  WHERE s.n > 0 AND s.prev_n > 0),
+observed AS (
+  SELECT s.*, coalesce(x.n, 0) AS o, coalesce(y.n, 0) AS prev_o,
+         (o + prev_o) * s.n / (s.n + s.prev_n) AS e, (o + prev_o) * s.prev_n / (s.n + s.prev_n) AS prev_e
+  FROM seen s
+  LEFT JOIN c x ON x.column_name = s.column_name AND x.wave_id = s.wave_id AND x.answer = s.answer
+  LEFT JOIN c y ON y.column_name = s.column_name AND y.wave_id = s.prev_wave_id AND y.answer = s.answer),
+moved AS (
+  SELECT column_name, wave_id, sum(abs(o / n - prev_o / prev_n)) / 2 AS shift,
+         sum((o - e) ** 2 / e + (prev_o - prev_e) ** 2 / prev_e) AS chi_square, count(*) - 1 AS df
+  FROM observed GROUP BY column_name, wave_id)
+SELECT s.survey_id, s.column_name, s.wave_id, s.prev_wave_id, s.n, s.prev_n, m.shift,
+       CASE WHEN m.df > 0 THEN m.chi_square END AS chi_square, m.df
+FROM steps s LEFT JOIN moved m ON m.column_name = s.column_name AND m.wave_id = s.wave_id""")
+
+SALARY_DRIVERS_SQL = _with("""
+, outputs AS (
+  SELECT survey_id, column_name FROM schema_c WHERE source <> 'wave' AND column_name <> 'monthly salary band'
+    AND survey_id IN (SELECT survey_id FROM safe_q WHERE key = 'monthly salary band')),
+paid AS (
+  SELECT p.survey_id, p.column_name, nullif(s.cells[p.position + 1], '') AS answer, b.midpoint AS e
+  FROM submissions s JOIN positions p ON p.wave_id = s.wave_id JOIN wpos w ON w.wave_id = s.wave_id
+  JOIN bands b ON b.band_label = nullif(s.cells[w.p_salary_band + 1], '')),
+means AS (
+  SELECT survey_id, column_name, answer, e, avg(e) OVER (PARTITION BY survey_id, column_name) AS mean,
+         avg(e) OVER (PARTITION BY survey_id, column_name, answer) AS own_mean
+  FROM paid WHERE answer IS NOT NULL),
+sums AS (
+  SELECT survey_id, column_name, count(*) AS n, count(DISTINCT answer) AS k,
+         sum((e - mean) ** 2) AS t, sum((e - own_mean) ** 2) AS w
+  FROM means GROUP BY survey_id, column_name)
+SELECT o.survey_id, o.column_name, coalesce(s.n, 0) AS n, coalesce(s.k, 0) AS k,
+       CASE WHEN s.n > s.k AND s.t > 0 THEN 1 - (s.w / (s.n - s.k)) / (s.t / (s.n - 1)) END AS explained
+FROM outputs o LEFT JOIN sums s ON s.survey_id = o.survey_id AND s.column_name = o.column_name""")
+
+GENDER_PAY_RATIO_SQL = _with("""
+, paid AS (
+  SELECT *, avg(CASE WHEN gender = 'Man' THEN estimate END) OVER (PARTITION BY wave_id, seniority, job_title) AS men_mean
+  FROM est
+  WHERE estimate IS NOT NULL AND gender IN ('Woman', 'Man') AND seniority IS NOT NULL AND job_title IS NOT NULL
+    AND survey_id IN (SELECT survey_id FROM safe_q
+                      WHERE key IN ('gender', 'seniority', 'current role', 'monthly salary band')
+                      GROUP BY survey_id HAVING count(*) = 4))
+SELECT survey_id, wave_id, wave_label, count(*) FILTER (WHERE gender = 'Woman') AS women,
+       count(*) FILTER (WHERE gender = 'Man') AS men,
+       avg(estimate) FILTER (WHERE gender = 'Woman') / avg(estimate) FILTER (WHERE gender = 'Man') AS ratio,
+       count(*) FILTER (WHERE gender = 'Woman' AND men_mean IS NOT NULL) AS matched_women,
+       sum(estimate) FILTER (WHERE gender = 'Woman' AND men_mean IS NOT NULL)
+         / sum(men_mean) FILTER (WHERE gender = 'Woman') AS matched_ratio
+FROM paid GROUP BY survey_id, wave_id, wave_label""")
+
+NEW_WAVE_IMPACT_SQL = _with(f"""
+, safe_before AS (
+  SELECT k.survey_id, k.key FROM kw k JOIN waves_d w ON w.wave_id = k.wave_id
+  WHERE w.wave_order < w.n_declared AND k.key <> ''
+  GROUP BY k.survey_id, k.key, w.n_declared HAVING count(*) = w.n_declared - 1 AND max(k.n_in_wave) = 1),
+given AS (
+  SELECT x.survey_id, x.key, count(nullif(s.cells[x.position + 1], '')) AS answers
+  FROM xw x JOIN waves_d w ON w.wave_id = x.wave_id AND w.wave_order < w.n_declared
+  JOIN submissions s ON s.wave_id = x.wave_id GROUP BY x.survey_id, x.key)
+SELECT b.survey_id, w.wave_id, b.key, coalesce(k.n_in_wave, 0) AS new_columns,
+       CASE coalesce(k.n_in_wave, 0) WHEN 0 THEN 'absent' WHEN 1 THEN 'kept' ELSE 'repeated' END AS status,
+       coalesce(g.answers, 0) AS answers,
+       coalesce((SELECT list_sort(list(mart)) FROM {_MARTS} WHERE list_contains(req, b.key)), []::VARCHAR[]) AS marts
+FROM safe_before b JOIN waves_d w ON w.survey_id = b.survey_id AND w.wave_order = w.n_declared
+LEFT JOIN kw k ON k.wave_id = w.wave_id AND k.key = b.key
+LEFT JOIN given g ON g.survey_id = b.survey_id AND g.key = b.key""")
+
+ALIAS_CANDIDATES_SQL = _with("""
+, gaps AS (
+  SELECT k.survey_id, k.key, w.wave_id FROM ks k JOIN waves_d w ON w.survey_id = k.survey_id
+  WHERE k.n_declared >= 2 AND k.n_waves = k.n_declared - 1
+    AND NOT EXISTS (SELECT 1 FROM kw WHERE kw.wave_id = w.wave_id AND kw.key = k.key)),
+given AS (
+  SELECT x.survey_id, x.key, x.column_id, nullif(s.cells[x.position + 1], '') AS answer, count(*) AS n
+  FROM xw x JOIN ks k ON k.survey_id = x.survey_id AND k.key = x.key AND NOT k.complete
+  JOIN submissions s ON s.wave_id = x.wave_id GROUP BY ALL),
+asked AS (
+  SELECT survey_id, key, answer, sum(n) / sum(sum(n)) OVER (PARTITION BY survey_id, key) AS share
+  FROM given WHERE answer IS NOT NULL GROUP BY survey_id, key, answer),
+offered AS (
+  SELECT column_id, answer, n / sum(n) OVER (PARTITION BY column_id) AS share FROM given WHERE answer IS NOT NULL),
+pairs AS (
+  SELECT g.survey_id, g.key, g.wave_id, x.column_id, x.raw_header, x.key AS other
+  FROM gaps g JOIN xw x ON x.wave_id = g.wave_id
+  JOIN ks k ON k.survey_id = x.survey_id AND k.key = x.key AND NOT k.complete),
+matches AS (
+  SELECT p.survey_id, p.key, p.column_id, sum(least(a.share, o.share)) AS answer_match
+  FROM pairs p JOIN asked a ON a.survey_id = p.survey_id AND a.key = p.key
+  JOIN offered o ON o.column_id = p.column_id AND o.answer = a.answer GROUP BY p.survey_id, p.key, p.column_id)
+SELECT p.survey_id, p.key, p.wave_id AS missing_wave_id, p.column_id, p.raw_header,
+       coalesce(m.answer_match, 0.0) AS answer_match,
+       CASE WHEN p.key = '' OR p.other = '' THEN 0.0
+            ELSE len(list_intersect(string_split(p.key, ' '), string_split(p.other, ' ')))
+                 / len(list_distinct(string_split(p.key || ' ' || p.other, ' '))) END AS word_match
+FROM pairs p LEFT JOIN matches m ON m.survey_id = p.survey_id AND m.key = p.key AND m.column_id = p.column_id""")
+
+
 REFERENCE_SQL = {
     "parse_headers": PARSE_HEADERS_SQL,
     "normalize_header_labels": NORMALIZE_HEADER_LABELS_SQL,
@@ -647,4 +772,10 @@ REFERENCE_SQL = {
     "report_technology_rank": REPORT_TECHNOLOGY_RANK_SQL,
     "stream_land_bronze": STREAM_LAND_BRONZE_SQL,
     "stream_llm_adoption": LLM_ADOPTION_SQL,
+    "answer_value_mapping": ANSWER_VALUE_MAPPING_SQL,
+    "answer_shift": ANSWER_SHIFT_SQL,
+    "salary_drivers": SALARY_DRIVERS_SQL,
+    "gender_pay_ratio": GENDER_PAY_RATIO_SQL,
+    "new_wave_impact": NEW_WAVE_IMPACT_SQL,
+    "alias_candidates": ALIAS_CANDIDATES_SQL,
 }
