@@ -322,6 +322,23 @@ def silver_long_answers(warehouse: Warehouse, surveys: list[int] | None = None)
                       "source_file", "row_no", "column_name", "answer")
 
 
+def silver_records(warehouse: Warehouse) -> DataFrame:
+    """The stored harmonised tables as one row per exported row, its answers listed in column order."""
+    parts = []
+    for _, path in sorted(warehouse.current_paths(SILVER + "/").items()):
+        df = warehouse.spark.read.parquet(path)
+        values = [c for c in df.columns if c not in (*SILVER_LINEAGE, WAVE_COLUMN)]
+        answers = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").alias("answer")) for c in values])
+        parts.append(df.select(
+            "survey_id", "wave_id", F.col(WAVE_COLUMN).alias("wave_label"),
+            F.filter(answers.cast(ANSWER_LIST), lambda a: a["answer"].isNotNull()).alias("answers")))
+    if not parts:
+        return warehouse.spark.createDataFrame(
+            [], f"survey_id bigint, wave_id bigint, wave_label string, answers {ANSWER_LIST}")
+    return reduce(DataFrame.unionByName, parts)
+
+
+ANSWER_LIST = "array<struct<column_name:string,answer:string>>"
 SILVER_LINEAGE = ("survey_id", "wave_id", "submission_id", "source_file", "row_no")
 
 
