@@ -13,6 +13,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from html import unescape
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -22,25 +23,45 @@ from pyspark.sql import functions as F
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|iframe|svg)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>|([^<]+|<)", re.S | re.I)
-_ATTRIBUTE = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
-_NAME = re.compile("[a-z]+")
+_ATTRIBUTE = re.compile(r"(?<![^\s\"'])(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+_NAME = re.compile("[a-z]{2,}")
 
 #: Elements without content, elements that flow within a line, and elements that can hold an article.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i img ins kbd mark q s samp small span strong sub "
                    "sup time tt u var wbr".split())
 HOLDERS = frozenset("article main section div td".split())
-#: Elements that never hold article text, and words in a class, id or role that say the same.
-ASIDE = frozenset("nav footer aside form select button dialog menu head".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+ARTICLES = frozenset(["article", "main"])
+#: Elements that don't hold article text, and words of which a class, id or role is made that says the same.
+ASIDE = frozenset("nav footer aside form select button dialog menu header".split())
 ASIDE_NAMES = frozenset("ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie "
                         "cookies consent notice notices notification alert popup modal overlay comment comments reply "
                         "replies disqus respond sidebar aside complementary nav navbar navigation menu breadcrumb "
                         "breadcrumbs pagination footer contentinfo header masthead share sharing social related "
                         "recommended newsletter subscribe subscription signup login search form".split())
+#: Words that such a name may hold besides: "site-footer" and "related-posts" are asides, "has-sidebar" and "related-work" not.
+FILLERS = frozenset("area article articles bar block blog body bottom box button buttons col column container content desktop "
+                    "entry global group icons inner items left links list main message mobile outer page panel post posts "
+                    "primary right secondary section site slot stories story text thread title top unit widget widgets "
+                    "wrap wrapper".split())
+#: Parts of a page whose header holds their title.
+TITLED = frozenset("article blog content entry page post section story".split())
+#: Marks that pages also put on the element around everything, and names of what readers write.
+WRAPPERS = frozenset("banner form header menu modal nav navbar overlay popup search sidebar".split())
+READERS = frozenset("comment comments reply replies disqus respond".split())
 #: Weights for corpora in which no page marks its article.
 DEFAULT_WEIGHTS = {"word": 1.0, "linked word": -1.0, "tag": -2.0}
 
 
+class Element(NamedTuple):
+    """An element that can hold others; ``mark`` is why it may be an aside: names, or its tag."""
+
+    name: str
+    outer: int
+    mark: frozenset[str]
+
+
 class Page:
     """The words and tags of a page, with what is known about the place of each."""
 
@@ -48,16 +69,16 @@ class Page:
         self.kinds: list[str] = []  # "word", "linked word" or a tag's name
         self.counts: list[int] = []
         self.texts: list[str | None] = []  # None for tags
-        self.places: list[int] = []  # the innermost holder of each item
-        self.aside: list[bool] = []
-        self.holders: list[tuple[str, int]] = [("", -1)]  # name and outer holder
-        stack: list[tuple[str, int, bool, bool]] = []  # name, holder, aside, inside a link
-        holder, aside, linked = 0, False, False
+        places: list[int] = []  # the innermost element of each item
+        self.elements = [Element("", -1, frozenset())]
+        self.in_article = [False]
+        stack: list[tuple[str, int, bool]] = []  # name, outer element, inside a link
+        inner, linked = 0, False
         for match in _TOKEN.finditer(html):
             raw, closing, name, attributes, text = match.groups()
             if text is not None:
-                words = len(text.split())
-                self._add("linked word" if linked else "word", words, text, holder, aside)
+                self._add("linked word" if linked else "word", len(text.split()), text)
+                places.append(inner)
                 continue
             if name is None:
                 continue
@@ -65,47 +86,97 @@ class Page:
             if closing:
                 for depth in range(len(stack) - 1, -1, -1):
                     if stack[depth][0] == name:
-                        holder, aside, linked = stack[depth][1:]
+                        inner, linked = stack[depth][1:]
                         del stack[depth:]
                         break
-                self._add(name, 1, None, holder, aside)
-                continue
-            if name in VOID or attributes.endswith("/"):
-                self._add(name, 1, None, holder, aside)
-                continue
-            stack.append((name, holder, aside, linked))
-            aside = aside or self._is_aside(name, attributes, holder)
-            linked = linked or name == "a"
-            if name in HOLDERS:
-                self.holders.append((name, holder))
-                holder = len(self.holders) - 1
-            self._add(name, 1, None, holder, aside)
-
-    def _add(self, kind: str, count: int, text: str | None, holder: int, aside: bool) -> None:
+            elif name not in VOID and not attributes.endswith("/"):
+                stack.append((name, inner, linked))
+                linked = linked or name == "a"
+                mark = self._mark(name, attributes, self.in_article[inner])
+                if mark or name in HOLDERS:
+                    self.elements.append(Element(name, inner, mark))
+                    self.in_article.append(self.in_article[inner] or name in ARTICLES)
+                    inner = len(self.elements) - 1
+            self._add(name, 1, None)
+            places.append(inner)
+        asides = self._asides(places)
+        self.aside = [asides[place] for place in places]
+        self.holders = [0] * len(self.elements)  # the innermost holder of each element
+        for place, element in enumerate(self.elements):
+            self.holders[place] = place if element.name in HOLDERS else self.holders[element.outer] if place else 0
+        self.places = [self.holders[place] for place in places]
+
+    def _add(self, kind: str, count: int, text: str | None) -> None:
         self.kinds.append(kind)
         self.counts.append(count)
         self.texts.append(text)
-        self.places.append(holder)
-        self.aside.append(aside)
-
-    def _is_aside(self, name: str, attributes: str, holder: int) -> bool:
-        if name in ASIDE or name == "header" and not self._within(holder, ("article", "main")):
-            return True
-        if name in ("html", "body", "article", "main") or not attributes:
-            return False
-        return any(word in ASIDE_NAMES for values in _ATTRIBUTE.findall(attributes)
-                   for word in _NAME.findall("".join(values).lower()))
-
-    def _within(self, holder: int, names: tuple[str, ...]) -> bool:
-        while holder > 0:
-            if self.holders[holder][0] in names:
-                return True
-            holder = self.holders[holder][1]
-        return False
+
+    @staticmethod
+    def _mark(name: str, attributes: str, in_article: bool) -> frozenset[str]:
+        """The words that call an element an aside; empty if nothing does.
+
+        Only whole names count. A heading's id repeats its text, so it says nothing; a header inside an article
+        holds the article's title.
+        """
+        if name in ASIDE and not (name == "header" and in_article):
+            return frozenset([name])
+        if not attributes or name in ARTICLES or name in ("html", "body"):
+            return frozenset()
+        for attribute, *values in _ATTRIBUTE.findall(attributes):
+            if attribute.lower() == "id" and name in HEADINGS:
+                continue
+            for value in "".join(values).lower().split():
+                words = frozenset(_NAME.findall(value))
+                said = words & ASIDE_NAMES
+                if said and words <= ASIDE_NAMES | FILLERS and not ("header" in said and (in_article or words & TITLED)):
+                    return said
+        return frozenset()
+
+    def _asides(self, places: list[int]) -> list[bool]:
+        """Whether each element lies in an aside.
+
+        Marks don't hold for the page's own article: the main element, or else the articles under the fewest
+        marks, unless readers wrote them or more text stands free of marks. In pages without one, and inside
+        it, a mark that wrappers bear too doesn't hold for an element with nearly all the text.
+        """
+        elements, size = self.elements, len(self.elements)
+        words, free = [0] * size, [0] * size  # words outside links: all, and those under no further mark
+        for place, kind, count in zip(places, self.kinds, self.counts, strict=True):
+            if kind == "word":
+                words[place] += count
+        free[:] = words
+        for place in range(size - 1, 0, -1):
+            outer = elements[place].outer
+            words[outer] += words[place]
+            if not elements[place].mark:
+                free[outer] += free[place]
+        if not any(element.mark for element in elements):
+            return [False] * size
+
+        depths, readers, articles = [0] * size, [False] * size, {}
+        for place, (name, outer, mark) in enumerate(elements[1:], 1):
+            depths[place] = depths[outer] + bool(mark)
+            readers[place] = readers[outer] or bool(mark & READERS)
+            if name in ARTICLES and not self.in_article[outer] and words[place] and (name == "main" or not readers[place]):
+                articles[place] = -1 if name == "main" else depths[place]
+        least = min(articles.values(), default=0)
+        own = {place for place, depth in articles.items() if depth == least}
+        if least > 0 and sum(words[place] for place in own) <= free[0]:
+            own = set()
+
+        asides, unmarked = [False] * size, free[0]
+        for place, (name, outer, mark) in enumerate(elements[1:], 1):
+            asides[place] = asides[outer] and place not in own
+            if mark and not asides[place]:
+                wraps = (mark <= WRAPPERS and name not in ("nav", "menu") and (not own or self.in_article[place])
+                         and 2 * words[place] > words[0] and words[place] > 3 * unmarked)
+                asides[place] = not wraps
+                unmarked += free[place] if wraps else 0
+        return asides
 
     def label_counts(self) -> Counter:
         """How often each kind of item stands inside and outside the marked article; empty without one."""
-        marked = [self._within(place, ("article", "main")) for place in range(len(self.holders))]
+        marked = self.in_article
         counts: Counter = Counter()
         if any(marked):
             for kind, count, place, aside in zip(self.kinds, self.counts, self.places, self.aside, strict=True):
@@ -134,15 +205,15 @@ class Page:
         for place in {self.places[item] for item in range(start, end) if self.texts[item] and self.counts[item]}:
             chain = [place]
             while chain[-1] > 0:
-                chain.append(self.holders[chain[-1]][1])
+                chain.append(self.holders[self.elements[chain[-1]].outer])
             chains.append(chain[::-1])
         common = 0
         for level in zip(*chains):
             if len(set(level)) > 1:
                 break
             common = level[0]
-        while common and self.holders[common][0] not in ("article", "main") and self._within(common, ("article", "main")):
-            common = self.holders[common][1]
+        while self.in_article[common] and self.elements[common].name not in ARTICLES:
+            common = self.elements[common].outer
         if common:
             inside = self._below(common)
             chosen = [item for item, place in enumerate(self.places) if inside[place]]
@@ -158,9 +229,9 @@ class Page:
         return " ".join("".join(parts).split())
 
     def _below(self, common: int) -> list[bool]:
-        inside = [False] * len(self.holders)
-        for place, (_, outer) in enumerate(self.holders):
-            inside[place] = place == common or outer >= 0 and inside[outer]
+        inside = [False] * len(self.elements)
+        for place, element in enumerate(self.elements):
+            inside[place] = place == common or element.outer >= 0 and inside[element.outer]
         return inside
 
 

@@ -65,6 +65,32 @@ def test_main_text_leaves_out_everything_else(spark):
     assert html_text.learn_weights(pages.limit(0)) == html_text.DEFAULT_WEIGHTS
 
 
+STORY = "<h1>Title</h1>" + "<p>Some words of the story that all belong to it.</p>" * 5
+STORY_TEXT = " ".join(["Title"] + ["Some words of the story that all belong to it."] * 5)
+COMMENTS = '<div class="comments">' + "<article><p>A reader says more than the story does, again and again.</p></article>" * 20 + "</div>"
+
+
+@pytest.mark.parametrize("page", [
+    "<body><div class='content has-sidebar'>{}</div><footer>Imprint</footer></body>",
+    "<body><form action='/'><nav>Menu</nav><div>{}</div><div class='sidebar'>More</div></form></body>",
+    "<body><form action='/'><nav>Menu</nav><main>{}</main><footer>Imprint</footer></form></body>",
+    "<html><head><meta charset='utf-8'><body><div>{}</div></body></html>",
+    "<div class='sidebar'><article>{}</article><aside><article>A teaser</article></aside></div>",
+    "<div class='modal'><div class='search'>Find</div><div>{}</div></div>",
+    "<article>{}</article>" + COMMENTS,
+    "<div>{}</div>" + COMMENTS,
+    "<div>{}</div><div class='cookie-notice'>" + "We use cookies for many things. " * 50 + "</div>",
+    "<div>{}</div><aside><article>A teaser</article></aside><div class='related-posts'>More</div>"])
+def test_wrappers_are_not_taken_for_asides(page):
+    assert html_text.Page(page.format(STORY)).main_text(html_text.DEFAULT_WEIGHTS) == STORY_TEXT
+
+
+def test_names_that_only_hold_a_word_for_asides():
+    page = """<article><div class="article-header"><h1>Title</h1></div><div class="header"><p>By me</p></div><h2 id="related-work">Related work</h2>
+    <p data-id="ad">Some words</p><h2 id="comments">Comments</h2><p>on it.</p><div class="post-comments">No!</div></article>"""
+    assert html_text.Page(page).main_text(html_text.DEFAULT_WEIGHTS) == "Title By me Related work Some words Comments on it."
+
+
 @pytest.mark.parametrize("text", ["", "<|end|>", r"<\|turn|>", r"<\\\|", "<<||", "</s>[INST] ok [/INST]", "\\", r"a<\b|"])
 def test_escapes_are_reversible(text):
     assert chat.unescape(chat.escape(text)) == text and "<|" not in chat.escape(text)
