@@ -2,7 +2,7 @@
 
 A page is read as a sequence of words and tags. Words score positive and tags negative, with weights learnt
 from the pages that mark their article themselves. One linear scan finds the contiguous region with the
-highest sum. The region is then widened to the container it lies in, and parts that are never article
+highest sum. The region is then widened to the container it lies in, at most the body, and parts that are never article
 text (menus, adverts, forms, reader comments and the like) are left out.
 """
 
@@ -52,6 +52,8 @@ WRAPPERS = frozenset("banner form header menu modal nav navbar overlay popup sea
 READERS = frozenset("comment comments reply replies disqus respond".split())
 #: Weights for corpora in which no page marks its article.
 DEFAULT_WEIGHTS = {"word": 1.0, "linked word": -1.0, "tag": -2.0}
+#: Added to the share of a kind inside and outside articles: kinds rarer than this on both sides say little.
+LEAST_SHARE = 0.01
 
 
 class Element(NamedTuple):
@@ -214,13 +216,11 @@ class Page:
             common = level[0]
         while self.in_article[common] and self.elements[common].name not in ARTICLES:
             common = self.elements[common].outer
-        if common:
-            inside = self._below(common)
-            chosen = [item for item, place in enumerate(self.places) if inside[place]]
-        else:
-            chosen = range(start, end)
+        inside = self._below(common) if common else self._of_body(start, end)
         parts = []
-        for item in chosen:
+        for item, place in enumerate(self.places):
+            if not inside[place]:
+                continue
             if self.texts[item] is None:
                 if self.kinds[item] not in INLINE:
                     parts.append(" ")
@@ -234,10 +234,30 @@ class Page:
             inside[place] = place == common or element.outer >= 0 and inside[element.outer]
         return inside
 
+    def _of_body(self, start: int, end: int) -> list[bool]:
+        """The places that belong to an article which no holder holds.
+
+        These are all marked articles if the region has no other text, and else the whole body except for
+        holders outside the region that have mostly links.
+        """
+        if all(self.in_article[self.places[item]] for item in range(start, end)
+               if self.texts[item] and self.counts[item] and not self.aside[item]):
+            return self.in_article
+        tops = [0] * len(self.elements)
+        for place, element in enumerate(self.elements[1:], 1):
+            tops[place] = tops[element.outer] or (place if element.name in HOLDERS else 0)
+        links: Counter = Counter()
+        for kind, count, place, aside in zip(self.kinds, self.counts, self.places, self.aside, strict=True):
+            if not aside and kind in ("word", "linked word"):
+                links[tops[place]] += count if kind == "linked word" else -count
+        kept = {0, *(tops[place] for place in self.places[start:end])}
+        return [top in kept or links[top] <= 0 for top in tops]
+
 
 def learn_weights(pages: DataFrame, html: str = "html") -> dict[str, float]:
     """Weights from all pages that mark their article: log-odds of a kind inside against outside it.
 
+    The odds compare shares, each raised by the same small share, so that they don't grow with the corpus.
     Words keep a positive weight and tags a negative one, whatever the counts say. Only sums by kind leave
     the tasks; tags other than the hundred or so of HTML are summed as one.
     """
@@ -263,7 +283,7 @@ def learn_weights(pages: DataFrame, html: str = "html") -> dict[str, float]:
     if not inside or not outside:
         return weights
     for row in counted:
-        odds = math.log2((row["inside"] + 1) / (inside + 2)) - math.log2((row["times"] - row["inside"] + 1) / (outside + 2))
+        odds = math.log2((row["inside"] / inside + LEAST_SHARE) / ((row["times"] - row["inside"]) / outside + LEAST_SHARE))
         weights[row["kind"]] = max(odds, 0.1) if row["kind"] == "word" else min(odds, -0.1)
     return weights
 

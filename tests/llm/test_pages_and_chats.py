@@ -91,6 +91,17 @@ def test_names_that_only_hold_a_word_for_asides():
     assert html_text.Page(page).main_text(html_text.DEFAULT_WEIGHTS) == "Title By me Related work Some words Comments on it."
 
 
+def test_articles_without_a_holder_are_whole_at_any_corpus_size(spark):
+    items = "".join(f"<li>item {k}</li>" for k in range(10))
+    bare = f"<body><div><a>Home</a> <a>News</a></div><h1>Title</h1><p>{'word ' * 500}</p><ul>{items}</ul><p>{'last ' * 100}</p><ul>{items}</ul></body>"
+    labelled = spark.createDataFrame([(PAGE.format(holder="article"),)], "html string")
+    few = html_text.learn_weights(labelled)
+    many = html_text.learn_weights(labelled.crossJoin(spark.range(3000)))
+    assert many == pytest.approx(few)
+    listed = [word for k in range(10) for word in ("item", str(k))]
+    assert html_text.Page(bare).main_text(many).split() == ["Title"] + ["word"] * 500 + listed + ["last"] * 100 + listed
+
+
 @pytest.mark.parametrize("text", ["", "<|end|>", r"<\|turn|>", r"<\\\|", "<<||", "</s>[INST] ok [/INST]", "\\", r"a<\b|"])
 def test_escapes_are_reversible(text):
     assert chat.unescape(chat.escape(text)) == text and "<|" not in chat.escape(text)
