@@ -30,6 +30,14 @@ _NAME = re.compile("[a-z]{2,}")
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i img ins kbd mark q s samp small span strong sub "
                    "sup time tt u var wbr".split())
+#: HTML's own elements, old ones included; all others count as "tag".
+TAGS = frozenset("a abbr acronym address applet area article aside audio b base basefont bdi bdo bgsound big blink blockquote "
+                 "body br button canvas caption center cite code col colgroup data datalist dd del details dfn dialog dir div "
+                 "dl dt em embed fieldset figcaption figure font footer form frame frameset h1 h2 h3 h4 h5 h6 head header "
+                 "hgroup hr html i iframe img input ins kbd label legend li link main map mark marquee menu meta meter nav "
+                 "nobr noframes object ol optgroup option output p param picture pre progress q rp rt ruby s samp search "
+                 "section select slot small source span strike strong sub summary sup table tbody td tfoot th thead time tr "
+                 "track tt u ul var video wbr".split())
 HOLDERS = frozenset("article main section div td".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 ARTICLES = frozenset(["article", "main"])
@@ -68,7 +76,7 @@ class Page:
     """The words and tags of a page, with what is known about the place of each."""
 
     def __init__(self, html: str):
-        self.kinds: list[str] = []  # "word", "linked word" or a tag's name
+        self.kinds: list[str] = []  # "word", "linked word", a tag's name or "tag"
         self.counts: list[int] = []
         self.texts: list[str | None] = []  # None for tags
         places: list[int] = []  # the innermost element of each item
@@ -99,7 +107,7 @@ class Page:
                     self.elements.append(Element(name, inner, mark))
                     self.in_article.append(self.in_article[inner] or name in ARTICLES)
                     inner = len(self.elements) - 1
-            self._add(name, 1, None)
+            self._add(name if name in TAGS else "tag", 1, None)
             places.append(inner)
         asides = self._asides(places)
         self.aside = [asides[place] for place in places]
@@ -267,16 +275,12 @@ def learn_weights(pages: DataFrame, html: str = "html") -> dict[str, float]:
         for batch in batches:
             for page in batch["html"].dropna():
                 totals.update(Page(page).label_counts())
-        sums: Counter = Counter()
-        for (kind, inside), times in totals.items():
-            sums[kind if " " in kind or kind.isalnum() and len(kind) <= 10 else "tag", inside] += times
-        yield pd.DataFrame([(kind, inside, times) for (kind, inside), times in sums.items()],
+        yield pd.DataFrame([(kind, inside, times) for (kind, inside), times in totals.items()],
                            columns=["kind", "inside", "times"])
 
     counted = (pages.select(F.col(html).alias("html")).mapInPandas(count, "kind string, inside boolean, times long")
                .groupBy("kind").agg(F.sum(F.when(F.col("inside"), F.col("times")).otherwise(0)).alias("inside"),
-                                    F.sum("times").alias("times"))
-               .orderBy(F.desc("times"), "kind").limit(200).collect())
+                                    F.sum("times").alias("times")).collect())
     inside = sum(row["inside"] for row in counted)
     outside = sum(row["times"] for row in counted) - inside
     weights = dict(DEFAULT_WEIGHTS)

@@ -102,6 +102,14 @@ def test_articles_without_a_holder_are_whole_at_any_corpus_size(spark):
     assert html_text.Page(bare).main_text(many).split() == ["Title"] + ["word"] * 500 + listed + ["last"] * 100 + listed
 
 
+def test_made_up_tags_are_summed_as_one(spark):
+    odd = "".join(f"<x{k}></x{k}>" * 9 for k in range(300)) + "<word></word>"
+    pages = [(f"<body>{odd}<article><h1>Title</h1><p>Some <tag>words</tag></p></article><ul><li>More</ul>",)]
+    weights = html_text.learn_weights(spark.createDataFrame(pages, "html string"))
+    assert set(weights) == {"word", "linked word", "tag", "body", "article", "h1", "p", "ul", "li"}
+    assert html_text.Page(pages[0][0]).label_counts()["word", False] == 1
+
+
 @pytest.mark.parametrize("text", ["", "<|end|>", r"<\|turn|>", r"<\\\|", "<<||", "</s>[INST] ok [/INST]", "\\", r"a<\b|"])
 def test_escapes_are_reversible(text):
     assert chat.unescape(chat.escape(text)) == text and "<|" not in chat.escape(text)
