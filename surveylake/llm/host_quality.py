@@ -1,12 +1,14 @@
 """Quality rules for documents, and verdicts on the hosts that publish them.
 
-A document is rejected if it is too short or repeats itself too much. Weaker signs only count together: a
+A document is rejected if it is too short or repeats itself too much. Weaker signs only count together, and
+only those that mean a poor text in any language, code and markup included: a
 host's share of documents that fail any rule is shrunk towards the corpus's by a beta prior fitted to all
 hosts, and a host whose shrunk share is above the limit loses all its documents.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,6 +21,12 @@ from surveylake.llm.text import sent_if_small
 SYMBOLS = b"#*$%&|<>"
 WINDOW = 5
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+SIGNS = ("n_unspaced", "n_strewn")
+#: Letters of scripts without spaces between words: Thai, Lao, Tibetan, Burmese, Khmer, kana and Han.
+_UNSPACED = re.compile("[\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff"
+                       "\uf900-\ufaff\U00020000-\U0003ffff]+")
+#: A symbol three times or more at the end of a word, which neither code nor markup has often.
+_STREWN = re.compile(rb"(?<=[^\s#*$%&|<>])([#*$%&|<>])\1\1+(?!\S)")
 
 
 def repeated_words(words: list[bytes]) -> int:
@@ -51,26 +59,40 @@ def measure(text: bytes | None) -> tuple[int, int, int, int, int]:
             len(lines) - len(set(lines)), repeated_words(words))
 
 
+def signs(text: bytes | None) -> tuple[int, int]:
+    """Letters of scripts without spaces, and words with symbols strewn after them, in one UTF-8 text."""
+    text = text or b""
+    return sum(map(len, _UNSPACED.findall(text.decode()))), sum(1 for _ in _STREWN.finditer(text))
+
+
 def text_counts(text: Column) -> Column:
-    """``COUNTS`` of a text column as a struct."""
+    """``COUNTS`` and ``SIGNS`` of a text column as a struct."""
 
-    @F.pandas_udf(", ".join(f"{name} long" for name in COUNTS))
+    @F.pandas_udf(", ".join(f"{name} long" for name in COUNTS + SIGNS))
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame([measure(text) for text in batch], columns=COUNTS, dtype="int64")
+            yield pd.DataFrame([measure(text) + signs(text) for text in batch], columns=COUNTS + SIGNS, dtype="int64")
 
     return count(text.cast("binary"))
 
 
 def document_fails(counts: Column) -> Column:
-    """Under 10 words, or over 20% of the words in repeated windows."""
-    return (counts["n_words"] < 10) | (100 * counts["n_repeat_words"] > 20 * counts["n_words"])
+    """Under 10 words, or over 20% of the words in repeated windows.
+
+    In scripts without spaces, two letters count as a word.
+    """
+    return ((2 * counts["n_words"] + counts["n_unspaced"] < 20)
+            | (100 * counts["n_repeat_words"] > 20 * counts["n_words"]))
 
 
 def any_rule_fails(counts: Column) -> Column:
-    """The document's own rules, or odd word lengths, or a symbol for every tenth word."""
+    """The document's own rules, or odd word lengths, or symbols strewn after every tenth word.
+
+    Word lengths say nothing about texts with a good part in scripts without spaces.
+    """
     mean = counts["word_chars"] / F.greatest(counts["n_words"], F.lit(1))
-    return document_fails(counts) | ~mean.between(2, 15) | (10 * counts["n_symbols"] > counts["n_words"])
+    spaced = 4 * counts["n_unspaced"] <= counts["word_chars"]
+    return document_fails(counts) | (spaced & ~mean.between(2, 15)) | (10 * counts["n_strewn"] > counts["n_words"])
 
 
 def host_rates(failures: DataFrame) -> DataFrame:

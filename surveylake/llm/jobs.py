@@ -85,4 +85,4 @@ def extract_text(spark: SparkSession, root: str) -> DataFrame:
 def judge_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality counts of every document, and whether it and its host pass."""
     judged = host_quality.judge_documents(read_table(spark, root, "documents").select("doc_id", "source", "text"))
-    return judged.select("doc_id", "counts.*", "base_failed", "kept")
+    return judged.select("doc_id", *[f"counts.{name}" for name in host_quality.COUNTS], "base_failed", "kept")

@@ -180,6 +180,35 @@ def test_bad_hosts_lose_their_documents_and_others_keep_them(spark):
     assert kept[("good", True)] and not kept[("good", False)] and not kept[("bad", True)] and kept[(None, True)]
 
 
+def test_hosts_do_not_fall_by_their_language_or_markup(spark):
+    """Made-up texts: Chinese in lines and in one piece, Thai, code, markup and tables; one host has strewn symbols."""
+    rng = random.Random(9)
+
+    def texts(make, count=60):
+        return [make() for _ in range(count)]
+
+    def chinese():
+        return "".join(chr(rng.randrange(0x4e00, 0x9f00)) for _ in range(30)) + "。"
+
+    def words():
+        return ["".join(rng.choices("abcdefg", k=rng.randint(3, 8))) for _ in range(40)]
+
+    hosts = {
+        "lines": texts(lambda: "\n".join(chinese() for _ in range(20))),
+        "piece": texts(lambda: chinese() * 3),
+        "thai": texts(lambda: "\n".join("".join(chr(rng.randrange(0xe01, 0xe2e)) for _ in range(40)) for _ in range(12))),
+        "code": texts(lambda: "\n".join(f"if ({word} && *{word}) {{ return &{word}; }}" for word in words())),
+        "markup": texts(lambda: " ".join(f"<b>{word}</b>" for word in words())),
+        "table": texts(lambda: " | ".join(words())),
+        "strewn": texts(lambda: " ".join(word + rng.choice("#*$%&") * 3 for word in words())),
+    }
+    english = " ".join(f"word{k}" for k in range(30))
+    rows = [(host, text) for host, own in hosts.items() for text in [*own, english]] + [(f"h{k}", english) for k in range(40)]
+    judged = host_quality.judge_documents(spark.createDataFrame(rows, "source string, text string"))
+    dropped = Counter(row["source"] for row in judged.where("not kept").collect())
+    assert dropped == {"strewn": 61}
+
+
 def test_quality_of_odd_rows(documents):
     judged = host_quality.judge_documents(documents)
     assert judged.count() == documents.count() and judged.where("kept is null").count() == 0
