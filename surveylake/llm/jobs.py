@@ -10,13 +10,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from surveylake.llm import bpe, host_quality, html_text, lattice_lm, mixture, simhash, token_counts, url_filter
+from surveylake.llm import bpe, host_quality, html_text, lattice_lm, mixture, shards, simhash, token_counts, url_filter
 from surveylake.llm.text import read_table
 
 #: Host and path prefixes with what happens to their URLs.
 URL_RULES = (("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"),
              ("com/fr/", "allow"), ("com/de/", "block"))
 CONTEXT_TOKENS = 4096
+SHARDS = 8
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -86,3 +87,10 @@ def judge_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality counts of every document, and whether it and its host pass."""
     judged = host_quality.judge_documents(read_table(spark, root, "documents").select("doc_id", "source", "text"))
     return judged.select("doc_id", *[f"counts.{name}" for name in host_quality.COUNTS], "base_failed", "kept")
+
+
+def shard_corpus(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's shard, of eight with sizes near equal, and its place there; copies share a shard."""
+    placed = shards.shard_documents(read_table(spark, root, "documents"), SHARDS)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
