@@ -2,7 +2,8 @@
 
 Letters are hashed to a few symbols, which makes a word's one-edit neighbourhood small enough to list in
 full. Two words one edit apart have reduced words at most one edit apart, so joining the neighbourhoods with the
-reduced vocabulary finds all such pairs; each is then checked on the words themselves.
+reduced vocabulary finds all such pairs; each is then checked on the words themselves. A bitmap of the reduced
+vocabulary keeps most neighbours that are nobody's reduced word out of the join.
 """
 
 from __future__ import annotations
@@ -14,14 +15,15 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from surveylake.llm.text import ascii_lower, sent_if_small
+from surveylake.llm.text import ascii_lower
 
 LETTERS = r"[A-Za-zÀ-ÿ]+"
-SYMBOLS = 6
+SYMBOLS = 8
 #: A reduced word is kept as a polynomial in BASE modulo 2^64; BASE is odd, so it has an inverse.
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
-SLICE = 1 << 18  # most neighbours in one row, so that very long words need no more memory
+#: The bitmap has a bit for the leading MAP_BITS of a key: 16 MB for any vocabulary. It is built in parts.
+MAP_BITS, PART_BITS = 27, 6
 LETTERS_AT_ONCE = 1 << 15  # of words whose neighbourhoods are listed together
 
 
@@ -92,25 +94,38 @@ def _add_keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield own.assign(key=reduced_keys(reduce_letters(own["word"].tolist())).view(np.int64))
 
 
-def _add_neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for own in _by_length(batch):
-            for keys in _sliced(neighbour_keys(reduce_letters(own["word"].tolist()))):
-                yield own.assign(keys=[row[row != 0] for row in keys.view(np.int64)])
+def _bitmap(keys: DataFrame) -> np.ndarray:
+    """A packed bit for each value of a key's leading bits: whether any ``key`` has them."""
+
+    def mark(part: pd.DataFrame) -> pd.DataFrame:
+        places = part["key"].to_numpy().view(np.uint64) >> np.uint64(64 - MAP_BITS)
+        size = 1 << (MAP_BITS - PART_BITS)
+        found = np.zeros(size, bool)
+        found[places % np.uint64(size)] = True
+        return pd.DataFrame({"part": [int(places[0]) // size], "bits": [np.packbits(found).tobytes()]})
+
+    marked = keys.select("key").groupBy(F.shiftrightunsigned("key", 64 - PART_BITS)).applyInPandas(mark, "part int, bits binary")
+    bits = np.zeros((1 << PART_BITS, 1 << (MAP_BITS - PART_BITS - 3)), np.uint8)
+    for row in marked.collect():
+        bits[row["part"]] = np.frombuffer(row["bits"], np.uint8)
+    return bits.reshape(-1)
+
+
+def _around(words: DataFrame, known: DataFrame) -> DataFrame:
+    """``word`` and ``n`` with the ``key`` of each neighbour that may be in ``known``."""
+    shared = words.sparkSession.sparkContext.broadcast(_bitmap(known))
 
+    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        bitmap = shared.value
+        for batch in batches:
+            for own in _by_length(batch):
+                for keys in neighbour_keys(reduce_letters(own["word"].tolist())):
+                    places = keys >> np.uint64(64 - MAP_BITS)
+                    listed = bitmap[places >> np.uint64(3)] >> (np.uint64(7) - places % np.uint64(8)).astype(np.uint8) & 1
+                    rows, columns = np.nonzero((listed != 0) & (keys != 0))
+                    yield own.take(rows).assign(key=keys[rows, columns].view(np.int64))
 
-def _sliced(parts: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
-    """The columns of all parts, side by side as far as a slice allows."""
-    held, width = [], 0
-    for part in parts:
-        for start in range(0, part.shape[1], SLICE):
-            held.append(part[:, start:start + SLICE])
-            width += held[-1].shape[1]
-            if width >= SLICE:
-                yield np.concatenate(held, axis=1)
-                held, width = [], 0
-    if held:
-        yield np.concatenate(held, axis=1)
+    return words.mapInPandas(add, "word string, n long, key long")
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -120,9 +135,8 @@ def near_words(words: DataFrame) -> DataFrame:
     """
     known = words.select("word", "n").mapInPandas(_add_keys, "word string, n long, key long").select(
         "key", F.col("word").alias("other"), F.col("n").alias("other_n"))
-    around = words.select("word", "n").mapInPandas(_add_neighbours, "word string, n long, keys array<long>").select(
-        "word", "n", F.explode("keys").alias("key"))
-    return (around.join(sent_if_small(known, "other"), "key").where(F.levenshtein("word", "other", 1) == 1)
+    around = _around(words.select("word", "n"), known)
+    return (around.join(known, "key").where(F.levenshtein("word", "other", 1) == 1)
             .select("word", "n", "other", "other_n"))
 
 

@@ -87,11 +87,9 @@ def _plain_variants(counts: dict[str, int], ratio: int) -> dict[str, tuple]:
     return rows
 
 
-@pytest.mark.parametrize("broadcast", [True, False])
-def test_variants_equal_a_comparison_of_all_words(spark, monkeypatch, broadcast):
-    if not broadcast:
-        monkeypatch.setattr(spelling, "sent_if_small", lambda table, key: table.hint("merge"))
-        monkeypatch.setattr(spelling, "SLICE", 16)
+@pytest.mark.parametrize("map_bits", [10, 27])
+def test_variants_equal_a_comparison_of_all_words(spark, monkeypatch, map_bits):
+    monkeypatch.setattr(spelling, "MAP_BITS", map_bits)
     rng = random.Random(4)
     counts = {"".join(rng.choices("abcé", k=rng.randint(7, 9))): rng.choice([2, 3, 30, 400, 5000]) for _ in range(500)}
     for word in list(counts)[:300]:
