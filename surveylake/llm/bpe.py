@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import re
+import sys
 from array import array
 from collections.abc import Iterator
 from pathlib import Path
@@ -30,7 +31,9 @@ CHUNK = re.compile(f"[{_BLANK}]*[^{_BLANK}]+|[{_BLANK}]+")
 #: Characters outside these blocks may be letters in one Unicode version only; chunks with any of them
 #: are split by the library itself.
 UNSURE = re.compile("[^\u0000-՗‐-⁠　-〃一-龥\U0001F300-\U0001F64F]")
-CACHED = 3 << 16  # chunks a worker remembers before it forgets those not asked for since the last time
+#: Bytes of chunks and ids that a worker remembers before it forgets those not asked for since the last time.
+CACHED_BYTES = 32 << 20
+ENTRY_BYTES = 104  # what a dictionary needs for an entry besides its key and value
 LONGEST_CACHED = 64
 
 
@@ -47,6 +50,7 @@ class Encoder(dict):
     def __init__(self, vocabulary: str, lexicon: bytes | None = None):
         super().__init__()
         self.before: dict[str, bytes] = {}
+        self.held = 0
         self.model = Tokenizer.from_str(vocabulary).model
         self.lexicon = Lexicon(lexicon) if lexicon else None
         self.to_letters = dict(enumerate(_byte_letters()))
@@ -60,10 +64,12 @@ class Encoder(dict):
         if ids is None:
             ids = (self.lexicon.find(chunk.encode()) if self.lexicon else None) or self._merge_chunk(chunk)
         if len(chunk) <= LONGEST_CACHED:
-            if len(self) >= CACHED:
+            if self.held >= CACHED_BYTES:
                 self.before = self.copy()
                 self.clear()
+                self.held = 0
             self[chunk] = ids
+            self.held += sys.getsizeof(chunk) + sys.getsizeof(ids) + ENTRY_BYTES
         return ids
 
     def _merge_chunk(self, chunk: str) -> bytes:
@@ -97,24 +103,31 @@ def token_bytes(vocabulary: str) -> list[bytes]:
     return [pieces.get(number, b"") for number in range(max(pieces) + 1)]
 
 
-_held: dict[int, tuple[object, Encoder]] = {}
+def decode(ids: bytes | None, pieces: list[bytes]) -> str:
+    """The text of packed ids; null has none."""
+    return b"".join(map(pieces.__getitem__, array("I", ids or b""))).decode(errors="replace")
 
 
-def _worker_encoder(shared) -> Encoder:
-    """This worker's encoder, kept between the tasks of one job."""
+_held: dict[int, tuple[object, Encoder, list[bytes]]] = {}
+
+
+def _worker_codec(shared) -> tuple[Encoder, list[bytes]]:
+    """This worker's encoder and the bytes of all tokens, kept between the tasks of one job."""
     source = shared.value
     if id(source) not in _held:
         _held.clear()
-        _held[id(source)] = source, Encoder(*source)
-    return _held[id(source)][1]
+        _held[id(source)] = source, Encoder(*source), token_bytes(source[0])
+    return _held[id(source)][1:]
 
 
-def encode_texts(documents: DataFrame, vocabulary_file: str, text: str = "text", output: str = "ids") -> DataFrame:
+def encode_texts(documents: DataFrame, vocabulary_file: str, text: str = "text", output: str = "ids",
+                 decoded: str | None = None) -> DataFrame:
     """``documents`` with the token ids of each whole text, as the tokenizers library gives them.
 
     No begin or end tokens are added; the vocabulary's special strings inside a text become their own
-    tokens, as the library does by default. Null and empty texts have no ids. An existing column named
-    ``output`` is replaced.
+    tokens, as the library does by default. Null and empty texts have no ids. With ``decoded``, a column of that
+    name holds the text that the ids stand for, made by the same Python worker. Existing columns with the new names
+    are replaced.
     """
     vocabulary = Path(vocabulary_file).read_text(encoding="utf-8")
     _check(vocabulary)
@@ -125,11 +138,21 @@ def encode_texts(documents: DataFrame, vocabulary_file: str, text: str = "text",
 
     @F.pandas_udf("binary")
     def encode(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        own = _worker_encoder(shared)
+        own, _ = _worker_codec(shared)
         for batch in texts:
             yield batch.map(own.encode)
 
-    return documents.withColumn(output, encode(F.col(text)))
+    @F.pandas_udf("ids binary, decoded string")
+    def encode_and_decode(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        own, pieces = _worker_codec(shared)
+        for batch in texts:
+            ids = batch.map(own.encode)
+            yield pd.DataFrame({"ids": ids, "decoded": ids.map(lambda packed: decode(packed, pieces))})
+
+    if decoded is None:
+        return documents.withColumn(output, encode(F.col(text)))
+    coded = documents.select("*", encode_and_decode(F.col(text)).alias("_codec"))
+    return coded.withColumns({output: F.col("_codec.ids"), decoded: F.col("_codec.decoded")}).drop("_codec")
 
 
 def decode_ids(encoded: DataFrame, vocabulary_file: str, ids: str = "ids", output: str = "decoded") -> DataFrame:
@@ -139,12 +162,11 @@ def decode_ids(encoded: DataFrame, vocabulary_file: str, ids: str = "ids", outpu
     shared = encoded.sparkSession.sparkContext.broadcast(token_bytes(vocabulary))
 
     @F.pandas_udf("string")
-    def decode(packed: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        piece = shared.value.__getitem__
+    def decode_batches(packed: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in packed:
-            yield batch.map(lambda ids: b"".join(map(piece, array("I", ids or b""))).decode(errors="replace"))
+            yield batch.map(lambda ids: decode(ids, shared.value))
 
-    return encoded.withColumn(output, decode(F.col(ids)))
+    return encoded.withColumn(output, decode_batches(F.col(ids)))
 
 
 def _check(vocabulary: str) -> None:

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import struct
+from pathlib import Path
 
+import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
+from surveylake.llm import bpe
 from surveylake.llm.bpe import decode_ids, encode_texts
 from surveylake.llm.lexicon import Lexicon, compile_lexicon
 from surveylake.llm.token_counts import with_token_counts
@@ -19,16 +22,29 @@ def test_counts_equal_the_librarys(documents, texts, tokenizers_dir):
     assert counted == {number: len(model.encode(text or "")) for number, text in enumerate(texts)}
 
 
-def test_ids_equal_the_librarys_and_decode_to_the_text(documents, texts, tokenizers_dir):
+@pytest.mark.parametrize("together", [True, False])
+def test_ids_equal_the_librarys_and_decode_to_the_text(documents, texts, tokenizers_dir, together):
     file = f"{tokenizers_dir}/byte_bpe_50k.json"
     tokenizer = Tokenizer.from_file(file)
-    for row in decode_ids(encode_texts(documents, file), file).collect():
+    coded = encode_texts(documents, file, decoded="decoded") if together else decode_ids(encode_texts(documents, file), file)
+    assert coded.columns == [*documents.columns, "ids", "decoded"]
+    for row in coded.collect():
         text = texts[row["doc_id"]] or ""
         ids = tokenizer.encode(text, add_special_tokens=False).ids
         assert row["ids"] == struct.pack(f"<{len(ids)}I", *ids)
         assert row["decoded"] == tokenizer.decode(ids, skip_special_tokens=False) == text
 
 
+def test_encoders_forget_by_bytes(tokenizers_dir, monkeypatch):
+    monkeypatch.setattr(bpe, "CACHED_BYTES", 5_000)
+    encoder = bpe.Encoder(Path(f"{tokenizers_dir}/byte_bpe_50k.json").read_text(encoding="utf-8"))
+    first = encoder.encode("word0")
+    for number in range(500):
+        encoder.encode(f"word{number} 字{number}")
+        assert encoder.held < 5_400 and len(encoder) + len(encoder.before) < 100
+    assert encoder.encode("word0") == first
+
+
 def test_rare_letters_split_like_the_library(spark, tokenizers_dir):
     file = f"{tokenizers_dir}/byte_bpe_50k.json"
     tokenizer = Tokenizer.from_file(file)
