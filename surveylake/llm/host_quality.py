@@ -1,9 +1,9 @@
 """Quality rules for documents, and verdicts on the hosts that publish them.
 
-A document is rejected if it is too short or repeats itself too much. Weaker signs only count together, and
-only those that mean a poor text in any language, code and markup included: a
-host's share of documents that fail any rule is shrunk towards the corpus's by a beta prior fitted to all
-hosts, and a host whose shrunk share is above the limit loses all its documents.
+A document is rejected if it has too few words or repeats itself too much. Weaker signs only count together, and
+only those that mean a poor text in any language, code and markup included: a host's share of documents that
+show any sign is shrunk towards the corpus's by a beta prior fitted to all hosts, and a host whose shrunk share is
+above the limit loses all its documents.
 """
 
 from __future__ import annotations
@@ -77,22 +77,21 @@ def text_counts(text: Column) -> Column:
 
 
 def document_fails(counts: Column) -> Column:
-    """Under 10 words, or over 20% of the words in repeated windows.
-
-    In scripts without spaces, two letters count as a word.
-    """
-    return ((2 * counts["n_words"] + counts["n_unspaced"] < 20)
-            | (100 * counts["n_repeat_words"] > 20 * counts["n_words"]))
+    """Under 10 words, or over 20% of the words in repeated windows."""
+    return (counts["n_words"] < 10) | (100 * counts["n_repeat_words"] > 20 * counts["n_words"])
 
 
-def any_rule_fails(counts: Column) -> Column:
+def speaks_against_host(counts: Column) -> Column:
     """The document's own rules, or odd word lengths, or symbols strewn after every tenth word.
 
-    Word lengths say nothing about texts with a good part in scripts without spaces.
+    In scripts without spaces two letters count as a word here, and word lengths say nothing about texts with a
+    good part in such scripts, so a host doesn't fall by its language.
     """
     mean = counts["word_chars"] / F.greatest(counts["n_words"], F.lit(1))
     spaced = 4 * counts["n_unspaced"] <= counts["word_chars"]
-    return document_fails(counts) | (spaced & ~mean.between(2, 15)) | (10 * counts["n_strewn"] > counts["n_words"])
+    short = 2 * counts["n_words"] + counts["n_unspaced"] < 20
+    return (short | (100 * counts["n_repeat_words"] > 20 * counts["n_words"])
+            | (spaced & ~mean.between(2, 15)) | (10 * counts["n_strewn"] > counts["n_words"]))
 
 
 def host_rates(failures: DataFrame) -> DataFrame:
@@ -114,18 +113,18 @@ def host_rates(failures: DataFrame) -> DataFrame:
 
 
 def judge_documents(documents: DataFrame, most_failed: float = 0.5, host: str = "source", text: str = "text") -> DataFrame:
-    """``documents`` with ``counts``, ``base_failed`` and ``kept``.
+    """``document``, the whole row as a struct, with ``counts``, ``base_failed`` and ``kept``.
 
     ``kept`` is false if the document fails its own rules or its host's shrunk failure rate is above
     ``most_failed``. Null texts count as empty; documents without a host form a host of their own. Repeated
-    rows count as often as they occur. Existing columns with the three names are replaced.
+    rows count as often as they occur. Columns of any name stay as they are inside ``document``.
     """
-    counted = documents.withColumn("counts", text_counts(F.col(text)))
-    failures = (counted.groupBy(F.col(host).alias("_host"))
-                .agg(F.count("*").alias("documents"), F.count_if(any_rule_fails(F.col("counts"))).alias("failed"))
+    counted = documents.select(F.struct(*documents.columns).alias("document"), F.col(host).alias("host"),
+                               text_counts(F.col(text)).alias("counts"))
+    failures = (counted.groupBy("host")
+                .agg(F.count("*").alias("documents"), F.count_if(speaks_against_host(F.col("counts"))).alias("failed"))
                 .checkpoint())
-    bad = host_rates(failures).where(F.col("rate") > most_failed).select("_host", F.lit(True).alias("_bad"))
-    bad = sent_if_small(bad, "_host")
-    return (counted.withColumn("base_failed", document_fails(F.col("counts")))
-            .join(bad, F.col(host).eqNullSafe(F.col("_host")), "left")
-            .withColumn("kept", ~F.col("base_failed") & F.col("_bad").isNull()).drop("_host", "_bad"))
+    bad = host_rates(failures).where(F.col("rate") > most_failed).select(F.col("host").alias("bad"), F.lit(True).alias("is_bad"))
+    return (counted.join(sent_if_small(bad, "bad"), F.col("host").eqNullSafe(F.col("bad")), "left")
+            .select("document", "counts", document_fails(F.col("counts")).alias("base_failed"),
+                    (~document_fails(F.col("counts")) & F.col("is_bad").isNull()).alias("kept")))

@@ -49,15 +49,14 @@ def mix_documents(spark: SparkSession, root: str) -> DataFrame:
     """How many words of every document a mix by source weight takes, with at most three epochs of a source."""
     documents = read_table(spark, root, "documents")
     mixed = mixture.mix_sources(documents, source_weights(documents), mixture.word_count(F.col("text")))
-    return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("repeats")).alias("taken"))
+    return mixed.select("document.doc_id", "size", "source_size", "target", (F.col("size") * F.col("repeats")).alias("taken"))
 
 
 def encode_documents(spark: SparkSession, root: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     documents = read_table(spark, root, "documents").select("doc_id", "text")
-    vocabulary = tokenizer_file("byte_bpe_50k.json")
-    decoded = bpe.decode_ids(bpe.encode_texts(documents, vocabulary).select("doc_id", "ids"), vocabulary)
-    return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+    coded = bpe.encode_texts(documents, tokenizer_file("byte_bpe_50k.json"), decoded="decoded")
+    return coded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                           F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 
 
@@ -86,7 +85,7 @@ def extract_text(spark: SparkSession, root: str) -> DataFrame:
 def judge_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality counts of every document, and whether it and its host pass."""
     judged = host_quality.judge_documents(read_table(spark, root, "documents").select("doc_id", "source", "text"))
-    return judged.select("doc_id", *[f"counts.{name}" for name in host_quality.COUNTS], "base_failed", "kept")
+    return judged.select("document.doc_id", *[f"counts.{name}" for name in host_quality.COUNTS], "base_failed", "kept")
 
 
 def shard_corpus(spark: SparkSession, root: str) -> DataFrame:

@@ -45,15 +45,16 @@ def water_fill(sources: DataFrame, max_epochs: float) -> DataFrame:
 
 def mix_sources(documents: DataFrame, weights: DataFrame, size: Column, max_epochs: float = 3.0, seed: int = 7,
                 source: str = "source") -> DataFrame:
-    """``documents`` with ``size``, ``source_size``, ``target`` and ``repeats``: how often the mix takes each row.
+    """``document``, the whole row as a struct, with ``size``, ``source_size``, ``target`` and ``repeats``.
 
-    ``weights`` gives every source's ``weight`` (null is a source of its own; sources without a weight
-    are not taken). The choice depends only on the row's own values and the seed, so reruns agree and
-    equal rows are taken alike. Empty documents have size 0. Columns of ``documents`` named like one of
-    the four new ones are replaced.
+    ``repeats`` is how often the mix takes the row. ``weights`` gives every source's ``weight`` (null is a source of
+    its own; sources without a weight are not taken). The choice depends only on the row's own values and the seed, so
+    reruns agree and equal rows are taken alike. Empty documents have size 0. Columns of any name stay as they are
+    inside ``document``.
     """
-    sized = documents.withColumns({"size": size, "_draw": _draw(documents, seed)})
-    narrow = sized.select(F.col(source).alias("_source"), "size", "_draw").checkpoint()
+    sized = documents.select(F.struct(*documents.columns).alias("document"), F.col(source).alias("_own"),
+                             size.alias("size"), _draw(documents, seed).alias("_draw"))
+    narrow = sized.select(F.col("_own").alias("_source"), "size", "_draw").checkpoint()
     sizes = narrow.groupBy("_source").agg(F.sum("size").alias("size"))
     weighted = weights.select(F.col(source).alias("_source"), "weight")
     plan = water_fill(sizes.join(weighted, sizes["_source"].eqNullSafe(weighted["_source"]))
@@ -62,11 +63,9 @@ def mix_sources(documents: DataFrame, weights: DataFrame, size: Column, max_epoc
                        F.floor(F.col("target") / F.greatest("size", F.lit(1))).alias("_whole"),
                        (F.col("target") % F.greatest("size", F.lit(1))).alias("_rest"))
     plan = sent_if_small(_thresholds(narrow, plan).checkpoint(), "_source")
-    sized = sized.drop("source_size", "target", "repeats")
-    return (sized.join(plan, sized[source].eqNullSafe(plan["_source"]), "left")
-            .withColumn("repeats", F.coalesce(F.col("_whole") + (F.col("_draw") < F.col("_under")).cast("long"),
-                                              F.lit(0)))
-            .drop("_source", "_whole", "_under", "_draw"))
+    repeats = F.coalesce(F.col("_whole") + (F.col("_draw") < F.col("_under")).cast("long"), F.lit(0))
+    return (sized.join(plan, F.col("_own").eqNullSafe(F.col("_source")), "left")
+            .select("document", "size", "source_size", "target", repeats.alias("repeats")))
 
 
 def _draw(documents: DataFrame, seed: int) -> Column:

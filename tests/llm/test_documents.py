@@ -28,7 +28,7 @@ def test_mix_meets_its_targets_and_repeats_itself(spark):
     rows = [(number, "w " * rng.randint(0, 400), rng.choice(["big"] * 8 + ["mid", "small", None])) for number in range(3000)]
     table = spark.createDataFrame(rows, "doc_id long, text string, source string")
     mixed = mixture.mix_sources(table, jobs.source_weights(table), mixture.word_count(F.col("text")))
-    got = mixed.select("doc_id", "source", "size", "source_size", "target", "repeats").collect()
+    got = mixed.select("document.doc_id", "document.source", "size", "source_size", "target", "repeats").collect()
     assert len(got) == 3000 and max(row["repeats"] for row in got) <= 3
     taken, target, sizes = defaultdict(int), {}, Counter()
     for row in got:
@@ -37,7 +37,7 @@ def test_mix_meets_its_targets_and_repeats_itself(spark):
         sizes[row["source"]] += row["size"]
     assert all(abs(taken[source] - target[source]) <= 400 for source in target)
     assert sum(target.values()) == pytest.approx(sum(sizes.values()))
-    assert sorted(map(str, got)) == sorted(map(str, mixed.repartition(5).select(*got[0].__fields__).collect()))
+    assert sorted(map(str, got)) == sorted(map(str, mixed.repartition(5).select("document.doc_id", "document.source", *got[0].__fields__[2:]).collect()))
 
 
 def test_mix_takes_odd_rows(documents):
@@ -176,7 +176,7 @@ def test_bad_hosts_lose_their_documents_and_others_keep_them(spark):
     rows = [("good", good)] * 90 + [("good", bad)] * 10 + [("bad", bad)] * 95 + [("bad", good)] * 5 + [("tiny", bad), (None, good)]
     rows += [(f"h{k}", good) for k in range(40)]
     judged = host_quality.judge_documents(spark.createDataFrame(rows, "source string, text string"))
-    kept = {(row["source"], row["text"] == good): row["kept"] for row in judged.collect()}
+    kept = {(row["document"]["source"], row["document"]["text"] == good): row["kept"] for row in judged.collect()}
     assert kept[("good", True)] and not kept[("good", False)] and not kept[("bad", True)] and kept[(None, True)]
 
 
@@ -205,8 +205,25 @@ def test_hosts_do_not_fall_by_their_language_or_markup(spark):
     english = " ".join(f"word{k}" for k in range(30))
     rows = [(host, text) for host, own in hosts.items() for text in [*own, english]] + [(f"h{k}", english) for k in range(40)]
     judged = host_quality.judge_documents(spark.createDataFrame(rows, "source string, text string"))
-    dropped = Counter(row["source"] for row in judged.where("not kept").collect())
-    assert dropped == {"strewn": 61}
+    rows = judged.select("document.*", "counts.*", "base_failed", "kept").collect()
+    for row in rows:
+        assert row["base_failed"] == (row["n_words"] < 10 or 100 * row["n_repeat_words"] > 20 * row["n_words"])
+    # Texts in one piece have too few words themselves, but the English ones beside them stay.
+    assert {row["source"] for row in rows if row["base_failed"]} == {"piece"}
+    assert Counter(row["source"] for row in rows if not row["kept"]) == {"strewn": 61, "piece": 60}
+
+
+def test_host_rates_are_shrunk_by_how_much_hosts_differ(spark):
+    hosts = [("a", 100, 80), ("b", 100, 10), ("c", 2, 2), ("d", 50, 5), (None, 10, 0)]
+    rates = {row["host"]: row["rate"] for row in host_quality.host_rates(
+        spark.createDataFrame(hosts, "host string, documents long, failed long")).collect()}
+    total, failed = 262, 97
+    mean = failed / total
+    spread = sum(n * (f / n - mean) ** 2 for _, n, f in hosts) / (mean * (1 - mean))
+    within = (spread - 4) / (total - sum(n * n for _, n, _ in hosts) / total - 4)
+    strength = 1 / within - 1
+    assert rates == pytest.approx({host: (f + mean * strength) / (n + strength) for host, n, f in hosts})
+    assert 0.5 < rates["c"] < 1
 
 
 def test_quality_of_odd_rows(documents):

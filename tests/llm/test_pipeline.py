@@ -29,3 +29,12 @@ def test_stages_keep_clean_documents_and_drop_the_rest(spark, tmp_path, tokenize
     result = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert len(result) == mixed.count()
     assert all(row["n_tokens"] == len(tokenizer.encode(prose(row["doc_id"])).ids) for row in result if row["doc_id"] is not None)
+
+
+def test_stages_keep_columns_of_any_name(spark, tmp_path):
+    names = ["size", "target", "counts", "host", "kept", "_row", "_host", "_whole", "_copy", "row", "document", "copy", "_source", "repeats"]
+    docs = spark.createDataFrame([(k, " ".join(f"w{k}x{j}" for j in range(50)), "en", "s", 0, *names) for k in range(30)],
+                                 "doc_id long, text string, lang string, source string, n_chars long, " + ", ".join(f"{name} string" for name in names))
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        kept = stage(spark, docs, str(tmp_path))
+        assert kept.columns == docs.columns and set(map(tuple, kept.collect())) == set(map(tuple, docs.collect()))
