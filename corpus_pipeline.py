@@ -17,7 +17,7 @@ from surveylake.session import shared_work_dir
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules and whose host does."""
-    return host_quality.judge_documents(docs).where("kept").select(docs.columns)
+    return host_quality.judge_documents(docs).where("kept").select("document.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -26,18 +26,18 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Rows are told apart by their id and a hash of all they hold, so rows with a null or repeated id are not
     mistaken for one another; of rows that are equal throughout, one stays.
     """
-    marked = docs.withColumn("_row", F.struct("doc_id", F.xxhash64(*docs.columns).alias("hash")))
-    found = simhash.near_duplicates(marked, shingle=3, radius=3, key="_row")
-    first = found.select("component_id").distinct()
-    return (marked.join(first, marked["_row"] == first["component_id"], "left_semi")
-            .dropDuplicates(["_row"]).select(docs.columns))
+    marked = docs.select(F.struct(*docs.columns).alias("document"), "text",
+                         F.struct("doc_id", F.xxhash64(*docs.columns).alias("hash")).alias("row"))
+    first = simhash.near_duplicates(marked, shingle=3, radius=3, key="row").select("component_id").distinct()
+    return (marked.join(first, F.col("row") == F.col("component_id"), "left_semi")
+            .dropDuplicates(["row"]).select("document.*"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document as often as the mix takes it; repetitions are repeated rows."""
     mixed = mixture.mix_sources(docs, jobs.source_weights(docs), mixture.word_count(F.col("text")))
-    return (mixed.where("repeats > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "repeats")))
-            .select(docs.columns))
+    return (mixed.where("repeats > 0").select("document", F.explode(F.sequence(F.lit(1).cast("long"), "repeats")).alias("copy"))
+            .select("document.*"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
