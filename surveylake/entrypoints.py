@@ -334,9 +334,9 @@ def land_bronze(spark: SparkSession, root: str) -> DataFrame:
     m = _model(spark, root)
     wh = fresh_warehouse(spark)
     run = wh.new_run()
-    paths, _ = sv.land_bronze(m, wh, run)
-    wh.commit(run, paths)
-    counts = sv.bronze_rows(wh, wh.current_paths(sv.BRONZE + "/"))
+    path, _ = sv.land_bronze(m, wh, run)
+    wh.commit(run, {sv.BRONZE: path})
+    counts = sv.bronze_rows(wh)
     widths = ck.header_widths(m.inputs.columns)
     out = (m.declared.select("survey_id", "wave_id", "wave_label")
            .join(counts, "wave_id", "left").join(widths, "wave_id", "left"))
@@ -518,16 +518,24 @@ def refresh_one_wave(spark: SparkSession, root: str, wave_id: int | None = None)
     return rf.refresh_wave(inputs, wh, wave_id)
 
 
-def stream_land_bronze(spark: SparkSession, root: str) -> DataFrame:
-    """Land the submissions as a stream (restartable), then report what was landed per wave."""
+def _streamed(spark: SparkSession, root: str, harmonise: bool) -> Warehouse:
+    """Stream the submissions into a new warehouse; the second start finds nothing left to do."""
     m = _model(spark, root)
     wh = fresh_warehouse(spark)
-    sink, checkpoint = f"{wh.root}/stream/bronze", f"{wh.root}/stream/_checkpoints/bronze"
-    for _ in range(2):  # the second start resumes from the checkpoint and lands nothing twice
-        q = st.start_bronze_stream(m, st.submission_stream(spark, f"{root.rstrip('/')}/submissions*.parquet"),
-                                   sink, checkpoint)
-        q.awaitTermination()
-    return st.landed_bronze_figures(spark, sink)
+    for _ in range(2):
+        stream = st.submission_stream(spark, f"{root.rstrip('/')}/submissions*.parquet")
+        st.start_landing_stream(m, stream, wh, f"{wh.root}/_checkpoints/landing", harmonise).awaitTermination()
+    return wh
+
+
+def stream_land_bronze(spark: SparkSession, root: str) -> DataFrame:
+    """Land the submissions as a stream (restartable), then report what was landed per wave."""
+    return st.landed_bronze_figures(_streamed(spark, root, harmonise=False))
+
+
+def stream_silver(spark: SparkSession, root: str) -> DataFrame:
+    """Keep the harmonised tables current from a submissions stream (restartable); return their long-form answers."""
+    return sv.silver_long_answers(_streamed(spark, root, harmonise=True))
 
 
 def stream_llm_adoption(spark: SparkSession, root: str) -> DataFrame:

@@ -1,9 +1,8 @@
 """The mart job: harmonised tables -> the eight marts, a run summary and their commit.
 
-The job reads every survey's stored harmonised table in one scan with an
-explicit read schema that names only the columns the marts use; Parquet returns
-NULL for a column a survey's files lack, so the scan is column-pruned however
-many questions the surveys have.  Which surveys each mart covers is decided from
+The job reads the harmonised rows of all surveys from one store, in which the
+questions of the marts have columns of their own, so the scan is column-pruned
+however many surveys and questions there are.  Which surveys each mart covers is decided from
 the harmonised schema (metadata), not from the data.  Every skip is recorded in
 the summary; a mart that no survey can compute is stored empty with its schema.
 """
@@ -16,9 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from surveylake.operators import marts as mt
-from surveylake.operators.aliases import WAVE_COLUMN
 from surveylake.operators.model import SurveyModel
-from surveylake.plans.silver import SILVER, RunStopped
+from surveylake.plans.silver import RunStopped, read_store
 from surveylake.sources.tables import SurveyInputs
 from surveylake.sources.warehouse import Warehouse
 
@@ -34,20 +32,9 @@ def gold_table(mart: str) -> str:
 
 
 def silver_view(warehouse: Warehouse, surveys: list[int] | None = None) -> DataFrame:
-    """The stored harmonised tables of all surveys as one respondent view with the mart columns."""
-    paths = warehouse.current_paths(SILVER + "/")
-    if surveys is not None:
-        keep = {f"{SILVER}/survey={s}" for s in surveys}
-        paths = {t: p for t, p in paths.items() if t in keep}
-    fields = [f"`{col}` string" for col in mt.VIEW_COLUMNS.values()]
-    schema = ", ".join(fields + [f"{WAVE_COLUMN} string", "survey_id bigint", "wave_id bigint"])
-    spark = warehouse.spark
-    if not paths:
-        df = spark.createDataFrame([], schema)
-    else:
-        df = spark.read.schema(schema).parquet(*sorted(paths.values()))
-    return df.select("survey_id", "wave_id", F.col(WAVE_COLUMN).alias("wave_label"),
-                     *[F.col(f"`{col}`").alias(name) for name, col in mt.VIEW_COLUMNS.items()])
+    """The stored harmonised rows of all (or the given) surveys with the columns that marts read."""
+    rows = read_store(warehouse, list(mt.VIEW_COLUMNS))
+    return rows if surveys is None else rows.where(F.col("survey_id").isin(surveys))
 
 
 def compute_marts(model: SurveyModel, view: DataFrame) -> dict[str, DataFrame]:
@@ -76,11 +63,13 @@ def build_gold(inputs: SurveyInputs, warehouse: Warehouse, stop_at: str | None =
     """Compute, store and commit all marts and the summary; return the run id.
 
     With ``replace_surveys`` only those surveys' rows are recomputed; every other
-    survey's rows are carried over from the current marts.  ``stop_at`` (``marts``
-    or ``summary``) stops the run after that step, before its commit.
+    survey's rows are carried over from the current marts, and ``CommitConflict`` is raised
+    if those changed meanwhile.  ``stop_at`` (``marts`` or ``summary``) stops the run after
+    that step, before its commit.
     """
     model = SurveyModel(inputs, cache=True)
     try:
+        since = warehouse.version()
         run_id = warehouse.new_run()
         view = silver_view(warehouse, replace_surveys)
         marts = compute_marts(model, view)
@@ -114,7 +103,7 @@ def build_gold(inputs: SurveyInputs, warehouse: Warehouse, stop_at: str | None =
             summary_text(spark.read.parquet(written[GOLD_SUMMARY])).coalesce(1),
             GOLD_SUMMARY_TEXT, run_id, fmt="text")
         _stop(stop_at, "summary")
-        warehouse.commit(run_id, written)
+        warehouse.commit(run_id, written, None if replace_surveys is None else since, tuple(written))
         return run_id
     finally:
         model.unpersist()

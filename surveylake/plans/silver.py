@@ -1,50 +1,49 @@
 """The harmonisation job: raw submission rows -> bronze, column catalog, harmonised tables, summary.
 
-Plan of a run (each step is a Spark job; only metadata reaches the driver):
+The number of Spark jobs, the size of their plans and the driver's memory don't grow with the surveys:
 
 1. validate the alias table; any problem stops the run before it writes;
-2. land bronze in one pass over the submissions: every wave's rows under
-   positional columns ``c0..c(N-1)`` (N = the wave's header count; cells beyond
-   it dropped, empty strings stored as NULL), partitioned by wave;
-3. store the column catalog (bronze column -> original header);
-4. store one wide harmonised table per survey, read from the survey's bronze
-   partitions only (partition pruning), columns in harmonised-schema order;
+2. land bronze: every wave's rows under positional columns ``c0..c(N-1)`` (N = the wave's header count; cells beyond it
+   dropped, empty strings stored as NULL). Waves with equal header counts are written by one job, partitioned by wave,
+   so that each wave's files have exactly its own columns;
+3. store the column catalog (bronze column -> original header) and the columns of the harmonised tables;
+4. harmonise all surveys in one job, from bronze, into one store partitioned by survey;
 5. store the run summary, then commit every table of the run at once.
 
-Because tables only become current at the commit, a run that stops part-way
-leaves no partial table that reads as complete, and rerunning replaces every
-output.  Per-survey tables are written by concurrent jobs so that many small
-surveys do not run one after another.
+In the harmonised store a question that the marts read has a column of its own name, so that marts read no others;
+any other question is kept by its place in its survey's table (``q1``, ``q2``, ...). ``read_silver_table`` gives a
+survey's table with its own column names. Because tables only become current at the commit, a run that stops part-way
+leaves no partial table that reads as complete, and rerunning replaces every output.
 """
 
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
-from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from surveylake.operators import checks as ck
 from surveylake.operators import crosswalk as cw
 from surveylake.operators.aliases import WAVE_COLUMN
-from surveylake.operators.harmonize import wide_columns
+from surveylake.operators.harmonize import cell_at
+from surveylake.operators.marts import VIEW_COLUMNS
 from surveylake.operators.model import SurveyModel
-from surveylake.operators.sizing import broadcast_bounded
+from surveylake.operators.sizing import broadcast_bounded, broadcast_measured
 from surveylake.sources.tables import SurveyInputs
 from surveylake.sources.warehouse import Warehouse
 
 BRONZE = "bronze"
 CATALOG = "column_catalog"
 SILVER = "silver"
+SILVER_COLUMNS = "silver_columns"
 SILVER_SUMMARY = "silver_summary"
 SILVER_SUMMARY_TEXT = "silver_summary_report"
-LINEAGE = ("submission_id", "source_file", "row_no", "received_at")
-SUMMARY_SCHEMA = ("stage string, survey_id bigint, wave_id bigint, rows bigint, columns int, "
-                  "complete_keys bigint, safe_keys bigint")
-# Concurrent Spark jobs used to write per-survey tables.
+LINEAGE = "submission_id bigint, source_file string, row_no bigint"
+LINEAGE_NAMES = ("submission_id", "source_file", "row_no")
+# Concurrent Spark jobs, one for each header count.
 WRITE_THREADS = 8
 # Bronze rows per output file: a wave's rows are spread over ceil(rows / this) tasks.
 BRONZE_ROWS_PER_FILE = 200_000
@@ -59,11 +58,11 @@ class RunStopped(RuntimeError):
 
 
 def bronze_table(wave_id: int) -> str:
-    return f"{BRONZE}/wave={wave_id}"
+    return f"{BRONZE}/wave_id={wave_id}"
 
 
 def silver_table(survey_id: int) -> str:
-    return f"{SILVER}/survey={survey_id}"
+    return f"{SILVER}/survey_id={survey_id}"
 
 
 @dataclass
@@ -72,24 +71,7 @@ class SilverResult:
     tables: dict[str, str] = field(default_factory=dict)
 
 
-def bronze_frame(submissions: DataFrame, widths: DataFrame, max_width: int, wave_bound: int) -> DataFrame:
-    """Submission rows under positional columns c0..c(max_width-1); cells at or beyond the wave's width are NULL."""
-    joined = submissions.join(broadcast_bounded(widths, wave_bound), "wave_id")
-    cells = [F.when(F.lit(i) < F.col("width"),
-                    F.nullif(F.try_element_at("cells", F.lit(i + 1)), F.lit(""))).alias(f"c{i}")
-             for i in range(max_width)]
-    return joined.select("wave_id", *LINEAGE, *cells)
-
-
-def read_bronze_wave(warehouse: Warehouse, wave_id: int, width: int) -> DataFrame:
-    """A wave's bronze table with exactly its ``width`` positional columns."""
-    path = warehouse.current_paths(bronze_table(wave_id)).get(bronze_table(wave_id))
-    if path is None:
-        raise KeyError(f"no bronze table for wave {wave_id}")
-    df = warehouse.spark.read.parquet(path)
-    return df.select(F.lit(wave_id).cast("bigint").alias("wave_id"), *LINEAGE,
-                     *[f"c{i}" for i in range(width)])
-
+# --- bronze ----------------------------------------------------------------------------------------
 
 def salted_by_wave(frame: DataFrame, wave_rows: DataFrame, wave_bound: int,
                    rows_per_file: int = BRONZE_ROWS_PER_FILE) -> DataFrame:
@@ -108,61 +90,130 @@ def salted_by_wave(frame: DataFrame, wave_rows: DataFrame, wave_bound: int,
     return keyed.repartition(n_tasks, "wave_id", "_bucket").drop("_bucket", "buckets")
 
 
-def land_bronze(model: SurveyModel, warehouse: Warehouse, run_id: str,
-                waves: list[int] | None = None) -> tuple[dict[str, str], DataFrame]:
-    """Write the bronze tables of all (or the given) waves in one job.
+def land_bronze(model: SurveyModel, warehouse: Warehouse, run_id: str, submissions: DataFrame | None = None,
+                waves: list[int] | None = None, table: str = BRONZE) -> tuple[str, DataFrame]:
+    """Write the given (or all) submission rows as bronze, one job for each header count of the given (or all) waves.
 
-    Returns ``{table: path}`` for the landed waves and the rows landed per wave.
+    Rows are first set down by header count as they are, so that no job reads or moves the others' rows. Returns the
+    path of the bronze table and the rows landed per wave.
     """
-    inputs = model.inputs
-    widths = ck.header_widths(inputs.columns)
-    subs = inputs.submissions
+    widths = ck.header_widths(model.inputs.columns)
+    rows = model.inputs.submissions if submissions is None else submissions
     if waves is not None:
-        subs = subs.where(F.col("wave_id").isin(waves))
-        widths = widths.where(F.col("wave_id").isin(waves))
-    wave_rows = ck.rows_per_wave(subs).persist(StorageLevel.MEMORY_AND_DISK)
-    landed = [r["wave_id"] for r in wave_rows.select("wave_id").collect()]
-    max_width = widths.agg(F.max("width")).first()[0] or 0
-    frame = salted_by_wave(bronze_frame(subs, widths, max_width, model.wave_bound), wave_rows, model.wave_bound)
-    path = warehouse.write(frame, BRONZE, run_id, partition_by=["wave_id"])
-    return {bronze_table(w): f"{path}/wave_id={w}" for w in landed}, wave_rows
-
-
-def _survey_layouts(model: SurveyModel, surveys: list[int] | None) -> dict[int, dict]:
-    """Collected metadata per survey: output columns and each wave's positions (small)."""
-    schema = model.schema if surveys is None else model.schema.where(F.col("survey_id").isin(surveys))
-    layouts: dict[int, dict] = {}
-    for r in schema.collect():
-        layouts.setdefault(r["survey_id"], {"schema": [], "waves": {}})["schema"].append(r)
-    plans = model.plans if surveys is None else model.plans.where(F.col("survey_id").isin(surveys))
-    widths = {r["wave_id"]: r["width"] for r in ck.header_widths(model.inputs.columns).collect()}
-    for r in plans.collect():
-        entry = layouts.setdefault(r["survey_id"], {"schema": [], "waves": {}})
-        entry["waves"][r["wave_id"]] = {"label": r["wave_label"], "width": widths.get(r["wave_id"], 0),
-                                        "plan": r["plan"]}
-    return layouts
-
-
-def silver_frame(warehouse: Warehouse, survey_id: int, layout: dict, landed: set[str]) -> DataFrame:
-    """One survey's wide harmonised table built from its waves' bronze tables."""
-    names = [c for c in wide_columns(layout["schema"]) if c != WAVE_COLUMN]
-    parts = []
-    for wave_id, w in sorted(layout["waves"].items()):
-        if bronze_table(wave_id) not in landed:
-            continue
-        bronze = read_bronze_wave(warehouse, wave_id, w["width"])
-        pos = {p["column_name"]: p["position"] for p in w["plan"]}
-        cols = [(F.col(f"c{pos[n]}") if pos.get(n) is not None else F.lit(None).cast("string")).alias(n)
-                for n in names]
-        parts.append(bronze.select(*cols, F.lit(w["label"]).alias(WAVE_COLUMN),
-                                   F.lit(survey_id).cast("bigint").alias("survey_id"), "wave_id",
-                                   "submission_id", "source_file", "row_no"))
-    if not parts:
-        schema = ", ".join([f"`{n}` string" for n in names] + [
-            f"{WAVE_COLUMN} string, survey_id bigint, wave_id bigint, submission_id bigint, "
-            "source_file string, row_no bigint"])
-        return warehouse.spark.createDataFrame([], schema)
-    return reduce(DataFrame.unionByName, parts)
+        rows, widths = rows.where(F.col("wave_id").isin(waves)), widths.where(F.col("wave_id").isin(waves))
+    rows = rows.select("wave_id", *LINEAGE_NAMES, "received_at", "cells")
+    wave_rows = ck.rows_per_wave(rows).persist(StorageLevel.MEMORY_AND_DISK)
+    by_width = rows.join(broadcast_bounded(widths, model.wave_bound), "wave_id")
+    staged = warehouse.write(salted_by_wave(by_width, wave_rows, model.wave_bound), f"{table}_landing", run_id, partition_by=["width"])
+
+    def write_width(width: int) -> str:
+        cells = [F.nullif(F.try_element_at("cells", F.lit(i + 1)), F.lit("")).alias(f"c{i}") for i in range(width)]
+        own = (warehouse.spark.read.schema(f"wave_id bigint, {LINEAGE}, received_at timestamp, cells array<string>, width int")
+               .parquet(staged).where(F.col("width") == width))
+        return warehouse.write(own.select("wave_id", *LINEAGE_NAMES, "received_at", *cells), table, run_id,
+                               partition_by=["wave_id"], folder=f"columns={width}")
+
+    counts = [row["width"] for row in widths.select("width").distinct().collect()]
+    with ThreadPoolExecutor(max_workers=WRITE_THREADS) as pool:
+        list(pool.map(write_width, counts))
+    warehouse.discard(staged)
+    return warehouse.path(table, run_id), wave_rows
+
+
+def bronze_schema(width: int) -> str:
+    """How bronze is read: up to ``width`` cells; ``columns`` tells how many a wave has."""
+    return "".join([f"{LINEAGE}, received_at timestamp, ", *(f"c{i} string, " for i in range(width)), "columns int, wave_id bigint"])
+
+
+def read_bronze_wave(warehouse: Warehouse, wave_id: int) -> DataFrame:
+    """A wave's bronze table with exactly its positional columns, also if it has no rows."""
+    width = warehouse.read(CATALOG).where(F.col("wave_id") == wave_id).count()
+    return (warehouse.read_parts(BRONZE, bronze_schema(width)).where(F.col("wave_id") == wave_id)
+            .select("wave_id", *LINEAGE_NAMES, "received_at", *[f"c{i}" for i in range(width)]))
+
+
+def bronze_rows(warehouse: Warehouse, pending: dict[str, str | None] | None = None) -> DataFrame:
+    """Rows per wave of the bronze table (row-group counts; no data columns read)."""
+    return warehouse.read_parts(BRONZE, bronze_schema(0), pending).groupBy("wave_id").agg(F.count(F.lit(1)).alias("rows"))
+
+
+# --- the harmonised store ----------------------------------------------------------------------------
+
+def store_columns(questions: int) -> list[str]:
+    """The answer columns of the store: those of the marts' questions, then one for each place in a survey's table."""
+    return [*VIEW_COLUMNS, *(f"q{ordinal}" for ordinal in range(1, questions + 1))]
+
+
+def _slot(column_name: Column, ordinal: Column) -> Column:
+    """The place of a question in ``store_columns``, from 0."""
+    named = F.array_position(F.array(*[F.lit(name) for name in VIEW_COLUMNS.values()]), column_name)
+    return F.when(named > 0, named - 1).otherwise(ordinal + (len(VIEW_COLUMNS) - 1)).cast("int")
+
+
+def silver_columns(model: SurveyModel) -> DataFrame:
+    """The harmonised schema with the store's ``slot`` of each column; the wave's label has none."""
+    return model.schema.withColumn("slot", F.when(F.col("source") != "wave", _slot(F.col("column_name"), F.col("ordinal"))))
+
+
+def write_columns(model: SurveyModel, warehouse: Warehouse, run_id: str) -> dict[str, str]:
+    """Write the column catalog and the columns of the harmonised tables."""
+    return {CATALOG: warehouse.write(ck.column_catalog(model.crosswalk), CATALOG, run_id),
+            SILVER_COLUMNS: warehouse.write(silver_columns(model), SILVER_COLUMNS, run_id)}
+
+
+def silver_frame(model: SurveyModel, bronze: DataFrame, width: int) -> DataFrame:
+    """Harmonised rows of the store, from bronze rows with up to ``width`` cells."""
+    names = store_columns(model.schema.agg(F.max("ordinal")).first()[0] or 0)
+    placed = F.map_from_entries(F.transform("plan", lambda p: F.struct(_slot(p["column_name"], p["ordinal"]), p["position"])))
+    plans = model.plans.select("wave_id", "survey_id", "wave_label", placed.alias("placed")).select(
+        "wave_id", "survey_id", "wave_label",
+        F.transform(F.sequence(F.lit(0), F.lit(len(names) - 1)), lambda slot: F.try_element_at("placed", slot)).alias("at"))
+    cells = bronze.select("wave_id", *LINEAGE_NAMES, F.array(*[f"c{i}" for i in range(width)]).cast("array<string>").alias("cells"))
+    return cells.join(broadcast_measured(plans), "wave_id").select(
+        "survey_id", "wave_id", "wave_label", *LINEAGE_NAMES,
+        *[cell_at(F.col("cells"), F.get("at", F.lit(slot))).alias(name) for slot, name in enumerate(names)])
+
+
+def read_store(warehouse: Warehouse, names: list[str]) -> DataFrame:
+    """The harmonised rows of all surveys with the given answer columns."""
+    schema = f"wave_id bigint, wave_label string, {LINEAGE}, " + "".join(f"{name} string, " for name in names) + "survey_id bigint"
+    return warehouse.read_parts(SILVER, schema)
+
+
+def read_silver_table(warehouse: Warehouse, survey_id: int, lineage: bool = False) -> DataFrame:
+    """One survey's harmonised table under its own column names, with ``lineage`` also where each row comes from."""
+    columns = sorted(warehouse.read(SILVER_COLUMNS).where(F.col("survey_id") == survey_id).collect(), key=lambda row: row["ordinal"])
+    stored = store_columns(len(columns))
+    named = [F.col("wave_label" if row["slot"] is None else stored[row["slot"]]).alias(row["column_name"]) for row in columns]
+    rows = read_store(warehouse, stored).where(F.col("survey_id") == survey_id)
+    return rows.select(*named, *(("survey_id", "wave_id", *LINEAGE_NAMES) if lineage else ()))
+
+
+def _answers(warehouse: Warehouse, surveys: list[int] | None) -> DataFrame:
+    """Harmonised rows with ``answers``: all columns of their survey in order, each with its answer."""
+    columns = warehouse.read(SILVER_COLUMNS)
+    names = store_columns(columns.agg(F.max("ordinal")).first()[0] or 0)
+    rows = read_store(warehouse, names)
+    if surveys is not None:
+        rows, columns = rows.where(F.col("survey_id").isin(surveys)), columns.where(F.col("survey_id").isin(surveys))
+    layouts = columns.groupBy("survey_id").agg(F.array_sort(F.collect_list(
+        F.when(F.col("slot").isNotNull(), F.struct("ordinal", "column_name", "slot")))).alias("layout"))
+    values = F.array(*names)
+    return rows.join(broadcast_measured(layouts), "survey_id").select(
+        "survey_id", "wave_id", "wave_label", *LINEAGE_NAMES, F.transform("layout", lambda column: F.struct(
+            column["column_name"].alias("column_name"), F.get(values, column["slot"]).alias("answer"))).alias("answers"))
+
+
+def silver_long_answers(warehouse: Warehouse, surveys: list[int] | None = None) -> DataFrame:
+    """The stored harmonised tables as long-form answers (one row per non-NULL answer)."""
+    return (_answers(warehouse, surveys).select("survey_id", "wave_id", "wave_label", *LINEAGE_NAMES, F.inline("answers"))
+            .where(F.col("answer").isNotNull()))
+
+
+def silver_records(warehouse: Warehouse) -> DataFrame:
+    """The stored harmonised tables as one row per exported row, its answers listed in column order."""
+    return _answers(warehouse, None).select("survey_id", "wave_id", "wave_label",
+                                            F.filter("answers", lambda a: a["answer"].isNotNull()).alias("answers"))
 
 
 def silver_summary(model: SurveyModel, bronze_rows: DataFrame, surveys: list[int] | None = None) -> DataFrame:
@@ -199,50 +250,38 @@ def summary_text(summary: DataFrame) -> DataFrame:
 
 def build_silver(inputs: SurveyInputs, warehouse: Warehouse, stop_at: str | None = None,
                  waves: list[int] | None = None, surveys: list[int] | None = None) -> SilverResult:
-    """Run the harmonisation job; with ``waves``/``surveys`` only re-land and rebuild those.
+    """Run the harmonisation job; with ``waves`` and ``surveys`` only re-land and rebuild those.
 
-    ``stop_at`` names a step (``bronze``, ``catalog``, ``silver``, ``summary``)
-    after which the run raises ``RunStopped`` without committing.
+    ``stop_at`` names a step (``bronze``, ``catalog``, ``silver``, ``summary``) after which the run raises ``RunStopped``
+    without committing. A partial run raises ``CommitConflict`` if its surveys changed meanwhile.
     """
     model = SurveyModel(inputs, cache=True)
     try:
+        since = warehouse.version()
         problems = model.alias_problems.limit(20).collect()
         if problems:
             raise AliasProblems(f"invalid aliases: {[r.asDict() for r in problems]}")
         run_id = warehouse.new_run()
         written: dict[str, str] = {}
 
-        landed_paths, landed_rows = land_bronze(model, warehouse, run_id, waves)
-        written.update(landed_paths)
+        landed, landed_rows = land_bronze(model, warehouse, run_id, waves=waves)
+        written.update({BRONZE: landed} if waves is None else {bronze_table(wave): landed for wave in waves})
         _maybe_stop(stop_at, "bronze")
 
-        written[CATALOG], _ = warehouse.write_counted(ck.column_catalog(model.crosswalk), CATALOG, run_id)
+        written.update(write_columns(model, warehouse, run_id))
         _maybe_stop(stop_at, "catalog")
 
-        # A full run builds on its own tables alone; a refresh keeps those of the waves it doesn't land.
-        refreshed = {bronze_table(wave) for wave in waves or []}
-        kept_paths = {} if waves is None else {
-            table: path for table, path in warehouse.current_paths(BRONZE + "/").items() if table not in refreshed}
-        current = {**kept_paths, **written}
-        landed = {t for t in current if t.startswith(BRONZE + "/")}
-        layouts = _survey_layouts(model, surveys)
-        view = _OverlayWarehouse(warehouse, current)
-
-        def write_survey(item):
-            survey_id, layout = item
-            table = silver_table(survey_id)
-            return table, warehouse.write(silver_frame(view, survey_id, layout, landed), table, run_id)
-
-        with ThreadPoolExecutor(max_workers=WRITE_THREADS) as pool:
-            written.update(dict(pool.map(write_survey, sorted(layouts.items()))))
+        width = ck.header_widths(inputs.columns).agg(F.max("width")).first()[0] or 0
+        bronze = warehouse.read_parts(BRONZE, bronze_schema(width), written)
+        if surveys is not None:
+            own = model.declared.where(F.col("survey_id").isin(surveys)).select("wave_id").collect()
+            bronze = bronze.where(F.col("wave_id").isin([row["wave_id"] for row in own]))
+        stored = warehouse.write(silver_frame(model, bronze, width), SILVER, run_id, partition_by=["survey_id"])
+        written.update({SILVER: stored} if surveys is None else {silver_table(survey): stored for survey in surveys})
         _maybe_stop(stop_at, "silver")
 
-        if waves is None:
-            rows_by_wave = landed_rows
-        else:
-            kept = bronze_rows(warehouse, {t: p for t, p in current.items() if t not in landed_paths})
-            rows_by_wave = kept.unionByName(landed_rows)
-        summary = silver_summary(model, rows_by_wave).persist(StorageLevel.MEMORY_AND_DISK)
+        summary = silver_summary(model, landed_rows if waves is None else bronze_rows(warehouse, written)).persist(
+            StorageLevel.MEMORY_AND_DISK)
         written[SILVER_SUMMARY] = warehouse.write(summary.coalesce(1), SILVER_SUMMARY, run_id)
         written[SILVER_SUMMARY_TEXT] = warehouse.write(
             summary_text(summary).coalesce(1), SILVER_SUMMARY_TEXT, run_id, fmt="text")
@@ -250,40 +289,13 @@ def build_silver(inputs: SurveyInputs, warehouse: Warehouse, stop_at: str | None
         landed_rows.unpersist()
         _maybe_stop(stop_at, "summary")
 
-        # A refreshed wave without rows has no bronze table any more.
-        emptied = dict.fromkeys(refreshed - landed_paths.keys())
-        warehouse.commit(run_id, {**written, **emptied})
+        # A partial run carries over the other surveys' summary rows, so nobody else may have changed those.
+        warehouse.commit(run_id, written, None if waves is None else since, tuple(written))
         return SilverResult(run_id, written)
     finally:
         model.unpersist()
 
 
-def bronze_rows(warehouse: Warehouse, current: dict[str, str]) -> DataFrame:
-    """Rows per wave of the bronze tables in ``current`` (row-group counts; no data columns read)."""
-    spark = warehouse.spark
-    paths = {int(t.split("=", 1)[1]): p for t, p in current.items() if t.startswith(BRONZE + "/")}
-    if not paths:
-        return spark.createDataFrame([], "wave_id bigint, rows bigint")
-    by_root: dict[str, list[int]] = {}
-    for wave_id, p in paths.items():
-        by_root.setdefault(p.rsplit("/", 1)[0], []).append(wave_id)
-    parts = [spark.read.parquet(root_path).where(F.col("wave_id").isin(ids))
-             .groupBy(F.col("wave_id").cast("bigint").alias("wave_id")).agg(F.count(F.lit(1)).alias("rows"))
-             for root_path, ids in by_root.items()]
-    return reduce(DataFrame.unionByName, parts)
-
-
-class _OverlayWarehouse(Warehouse):
-    """A warehouse view in which this run's uncommitted tables shadow the committed ones."""
-
-    def __init__(self, base: Warehouse, paths: dict[str, str]):
-        super().__init__(base.spark, base.root)
-        self._paths = paths
-
-    def current_paths(self, prefix: str = "") -> dict[str, str]:
-        return {t: p for t, p in self._paths.items() if t.startswith(prefix)}
-
-
 def _maybe_stop(stop_at: str | None, step: str) -> None:
     if stop_at == step:
         raise RunStopped(f"run stopped after step {step!r}")
@@ -293,63 +305,9 @@ def read_silver_summary(warehouse: Warehouse) -> DataFrame:
     return warehouse.read(SILVER_SUMMARY)
 
 
-def read_silver_table(warehouse: Warehouse, survey_id: int) -> DataFrame:
-    """One survey's current harmonised table."""
-    return warehouse.read(silver_table(survey_id))
-
-
-def silver_long_answers(warehouse: Warehouse, surveys: list[int] | None = None) -> DataFrame:
-    """The stored harmonised tables as long-form answers (one row per non-NULL answer)."""
-    paths = warehouse.current_paths(SILVER + "/")
-    if surveys is not None:
-        paths = {t: p for t, p in paths.items() if t in {silver_table(s) for s in surveys}}
-    spark = warehouse.spark
-    ids = ["survey_id", "wave_id", WAVE_COLUMN, "submission_id", "source_file", "row_no"]
-    parts = []
-    for table, path in sorted(paths.items()):
-        df = spark.read.parquet(path)
-        values = [c for c in df.columns if c not in ids]
-        if not values:
-            continue
-        long = df.unpivot(ids, values, "column_name", "answer").where(F.col("answer").isNotNull())
-        parts.append(long)
-    schema = ("survey_id bigint, wave_id bigint, wave_label string, submission_id bigint, "
-              "source_file string, row_no bigint, column_name string, answer string")
-    if not parts:
-        return spark.createDataFrame([], schema)
-    out = reduce(DataFrame.unionByName, parts)
-    return out.select("survey_id", "wave_id", F.col(WAVE_COLUMN).alias("wave_label"), "submission_id",
-                      "source_file", "row_no", "column_name", "answer")
-
-
-def silver_records(warehouse: Warehouse) -> DataFrame:
-    """The stored harmonised tables as one row per exported row, its answers listed in column order."""
-    parts = []
-    for _, path in sorted(warehouse.current_paths(SILVER + "/").items()):
-        df = warehouse.spark.read.parquet(path)
-        values = [c for c in df.columns if c not in (*SILVER_LINEAGE, WAVE_COLUMN)]
-        answers = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").alias("answer")) for c in values])
-        parts.append(df.select(
-            "survey_id", "wave_id", F.col(WAVE_COLUMN).alias("wave_label"),
-            F.filter(answers.cast(ANSWER_LIST), lambda a: a["answer"].isNotNull()).alias("answers")))
-    if not parts:
-        return warehouse.spark.createDataFrame(
-            [], f"survey_id bigint, wave_id bigint, wave_label string, answers {ANSWER_LIST}")
-    return reduce(DataFrame.unionByName, parts)
-
-
-ANSWER_LIST = "array<struct<column_name:string,answer:string>>"
-SILVER_LINEAGE = ("survey_id", "wave_id", "submission_id", "source_file", "row_no")
-
-
 def silver_rows_per_wave(warehouse: Warehouse) -> DataFrame:
     """Rows per wave of all current harmonised tables (reads only ``wave_id``)."""
-    paths = sorted(warehouse.current_paths(SILVER + "/").values())
-    spark = warehouse.spark
-    if not paths:
-        return spark.createDataFrame([], "wave_id bigint, silver_rows bigint")
-    return (spark.read.schema("wave_id bigint").parquet(*paths)
-            .groupBy("wave_id").agg(F.count(F.lit(1)).alias("silver_rows")))
+    return read_store(warehouse, []).groupBy("wave_id").agg(F.count(F.lit(1)).alias("silver_rows"))
 
 
 def silver_row_check(model: SurveyModel, warehouse: Warehouse) -> DataFrame:
@@ -364,16 +322,9 @@ def silver_row_check(model: SurveyModel, warehouse: Warehouse) -> DataFrame:
 
 
 def wide_table_listing(warehouse: Warehouse) -> DataFrame:
-    """Per stored harmonised table: survey, path, rows and harmonised columns (``survey_wave`` included)."""
-    spark = warehouse.spark
-    parts = []
-    for table, path in sorted(warehouse.current_paths(SILVER + "/").items()):
-        df = spark.read.parquet(path)
-        n_cols = len([c for c in df.columns if c not in SILVER_LINEAGE])
-        survey_id = int(table.split("=", 1)[1])
-        parts.append(df.agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(survey_id).cast("bigint").alias("survey_id"), F.lit(path).alias("table_path"),
-            "rows", F.lit(n_cols).cast("int").alias("columns")))
-    if not parts:
-        return spark.createDataFrame([], "survey_id bigint, table_path string, rows bigint, columns int")
-    return reduce(DataFrame.unionByName, parts)
+    """Per stored harmonised table: survey, name, rows and harmonised columns (``survey_wave`` included)."""
+    columns = warehouse.read(SILVER_COLUMNS).groupBy("survey_id").agg(F.count(F.lit(1)).cast("int").alias("columns"))
+    rows = read_store(warehouse, []).groupBy("survey_id").agg(F.count(F.lit(1)).alias("rows"))
+    return columns.join(rows, "survey_id", "left").select(
+        "survey_id", F.concat(F.lit(f"{SILVER}/survey_id="), F.col("survey_id").cast("string")).alias("table_name"),
+        F.coalesce("rows", F.lit(0)).cast("long").alias("rows"), "columns")

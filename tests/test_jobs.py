@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import os
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from surveylake.operators.marts import MART_NAMES
 from surveylake.operators.model import SurveyModel
 from surveylake.plans import catalog as cat
 from surveylake.plans import gold as gd
@@ -17,7 +19,7 @@ from surveylake.plans import reports as rp
 from surveylake.plans import silver as sv
 from surveylake.session import shared_work_dir
 from surveylake.sources.tables import load_inputs
-from surveylake.sources.warehouse import Warehouse
+from surveylake.sources.warehouse import CommitConflict, Warehouse
 from surveylake.streaming import jobs as st
 
 
@@ -48,7 +50,7 @@ def test_silver_tables_follow_the_schema_and_keep_every_row(spark, built):
     for survey_id, cols in schema.items():
         table = sv.read_silver_table(wh, survey_id)
         expected = [c for _, c in sorted(cols)]
-        assert table.columns[:len(expected)] == expected
+        assert table.columns == expected and {kind for _, kind in table.dtypes} == {"string"}
     check = sv.silver_row_check(model, wh)
     assert check.where(~F.col("matches")).count() == 0
 
@@ -122,6 +124,69 @@ def test_catalog_and_reports(spark, built):
     assert top.groupBy("survey_id").count().where("count > 5").count() == 0
 
 
+def test_publishing_leaves_other_tables_alone(spark, built):
+    _, wh = built
+    db = f"marts_{uuid.uuid4().hex[:8]}"
+    cat.publish_marts(spark, wh, db)
+    spark.range(3).write.saveAsTable(f"{db}.own_notes")
+    spark.sql(f"CREATE VIEW {db}.own_view AS SELECT 1 AS one")
+    cat.publish_marts(spark, wh, db)
+    assert spark.table(f"{db}.own_notes").count() == 3 and spark.table(f"{db}.own_view").count() == 1
+    spark.sql(f"DROP TABLE {db}.llm_adoption")
+    spark.range(4).write.saveAsTable(f"{db}.llm_adoption")
+    with pytest.raises(cat.NameTaken):
+        cat.publish_marts(spark, wh, db)
+    assert spark.table(f"{db}.llm_adoption").count() == 4
+
+
+def test_bronze_tables_have_exactly_their_own_columns(built):
+    inputs, wh = built
+    widths = {row["wave_id"]: row["width"] for row in inputs.columns.groupBy("wave_id").agg(F.count("*").alias("width")).collect()}
+    root = wh.current_paths()[sv.BRONZE]
+    landed = {row["wave_id"] for row in inputs.submissions.select("wave_id").distinct().collect()}
+    for wave in sorted(landed)[:6]:
+        folder = f"{root}/columns={widths[wave]}/wave_id={wave}".removeprefix("file:")
+        assert [name for name in pq.ParquetDataset(folder).schema.names if name[1:].isdigit()] == [f"c{k}" for k in range(widths[wave])]
+        assert sv.read_bronze_wave(wh, wave).columns[-1] == f"c{widths[wave] - 1}"
+
+
+def test_overlapping_refreshes_of_two_surveys_keep_both(spark, sf0001):
+    """Both start from the same tables; the slower one finds the marts changed and merges again."""
+    inputs = load_inputs(spark, sf0001)
+    wh = _warehouse(spark)
+    sv.build_silver(inputs, wh)
+    gd.build_gold(inputs, wh)
+    other = inputs.waves.where("survey_id <> 1001").agg(F.min("wave_id"), F.min_by("survey_id", "wave_id")).first()
+    changed = inputs.replace(submissions=inputs.submissions.where(F.expr(f"wave_id NOT IN (100101, {other[0]}) OR row_no % 2 = 0")))
+    with ThreadPoolExecutor(2) as pool:
+        list(pool.map(lambda wave: rf.refresh_wave(changed, wh, wave).count(), [100101, other[0]]))
+    clean = _warehouse(spark)
+    sv.build_silver(changed, clean)
+    gd.build_gold(changed, clean)
+    for name in MART_NAMES:
+        assert _rows(gd.read_mart(wh, name)) == _rows(gd.read_mart(clean, name)), name
+    assert _rows(sv.silver_long_answers(wh)) == _rows(sv.silver_long_answers(clean))
+    assert _rows(sv.read_silver_summary(wh)) == _rows(sv.read_silver_summary(clean))
+
+
+def test_commits_conflict_only_over_what_they_were_built_on(spark):
+    wh = _warehouse(spark)
+    wh.commit("a", {"t": "x/t"})
+    since = wh.version()
+    wh.commit("b", {"t/survey_id=1": "x/1"})
+    wh.commit("c", {"t/survey_id=2": "x/2"}, since, ("t/survey_id=2",))
+    for built_on in (("t/survey_id=1",), ("t/survey_id=2",)):
+        with pytest.raises(CommitConflict):
+            wh.commit("d", {"u": "x/u"}, since, built_on)
+    wh.commit("e", {"t": "x/new"})
+    with pytest.raises(CommitConflict):
+        wh.commit("f", {"t/survey_id=3": "x/3"}, since, ("t/survey_id=3",))
+    assert wh.current_paths() == {"t": "x/new"}
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(lambda k: wh.commit(f"r{k}", {f"n{k}": f"x/{k}"}), range(8)))
+    assert len(wh.current_paths("n")) == 8 and wh.version() == 12
+
+
 def test_backquoted_names_with_spaces(spark):
     # A made-up column whose name has a space; a double-quoted name would be a string literal.
     spark.createDataFrame([("1",), (None,)], "`a b` string").createOrReplaceTempView("spaced")
@@ -136,9 +201,8 @@ def test_refresh_rebuilds_only_the_waves_survey(spark, sf0001):
     before = wh.current_paths()
     answers = rf.refresh_wave(inputs, wh, 100101)
     after = wh.current_paths()
-    changed = {t for t in after if after[t] != before.get(t)}
-    assert "silver/survey=1001" in changed and "bronze/wave=100101" in changed
-    assert not any(t.startswith("silver/survey=2") or t.startswith("bronze/wave=2") for t in changed)
+    changed = {t for t in after if after[t] != before.get(t) and t.startswith((sv.BRONZE, "silver/"))}
+    assert changed == {sv.silver_table(1001), sv.bronze_table(100101)}
     full = SurveyModel(inputs).answers().where("survey_id = 1001")
     assert _rows(answers) == _rows(full)
     gender = gd.read_mart(wh, "gender_by_seniority")
@@ -151,7 +215,8 @@ def test_refresh_with_changed_and_empty_deliveries_equals_a_clean_run(spark, sf0
     sv.build_silver(inputs, wh)
     emptied = inputs.replace(submissions=inputs.submissions.where("wave_id <> 100101"))
     sv.build_silver(emptied, wh, waves=[100101], surveys=[1001])
-    assert sv.bronze_table(100101) not in wh.current_paths()
+    empty = sv.read_bronze_wave(wh, 100101)
+    assert empty.count() == 0 and empty.columns[-1] == f"c{inputs.columns.where('wave_id = 100101').count() - 1}"
     # A later refresh of another wave of the survey must not bring the old rows back.
     changed = emptied.replace(submissions=emptied.submissions.where("wave_id <> 100102 OR row_no % 2 = 0"))
     sv.build_silver(changed, wh, waves=[100102], surveys=[1001])
@@ -159,28 +224,36 @@ def test_refresh_with_changed_and_empty_deliveries_equals_a_clean_run(spark, sf0
     assert _rows(stored) == _rows(SurveyModel(changed).answers().where("survey_id = 1001"))
 
 
-def test_stream_landing_resumes_without_duplicates(spark, sf0001):
-    inputs = load_inputs(spark, sf0001)
+@pytest.mark.parametrize("files", [(0, 1, 2), (2, 0, 1)])
+def test_streamed_tables_equal_batch_ones_for_any_order_and_a_restart(spark, sf0001, built, files):
+    inputs, clean = built
     model = SurveyModel(inputs)
     incoming = f"{shared_work_dir(spark)}/incoming-{uuid.uuid4().hex}"
     os.makedirs(incoming)
     table = pq.read_table(f"{sf0001}/submissions.parquet")
-    waves = table.column("wave_id").to_pylist()
-    parts = [[i for i, w in enumerate(waves) if w % 3 == k] for k in range(3)]
-    for k in range(2):
-        pq.write_table(table.take(parts[k]), f"{incoming}/submissions-{k}.parquet")
     wh = _warehouse(spark)
-    sink, ckpt = f"{wh.root}/bronze", f"{wh.root}/_ckpt"
-    stream = st.submission_stream(spark, f"{incoming}/submissions*.parquet", max_files_per_trigger=1)
-    st.start_bronze_stream(model, stream, sink, ckpt).awaitTermination()
-    pq.write_table(table.take(parts[2]), f"{incoming}/submissions-2.parquet")
-    stream = st.submission_stream(spark, f"{incoming}/submissions*.parquet", max_files_per_trigger=1)
-    st.start_bronze_stream(model, stream, sink, ckpt).awaitTermination()
-    got = _rows(st.landed_bronze_figures(spark, sink))
+
+    def arrive(number: int, step: int) -> None:
+        rows = [i for i in range(len(table)) if i % 3 == number]
+        pq.write_table(table.take(rows), f"{incoming}/submissions-{step}.parquet")
+
+    def run() -> None:
+        stream = st.submission_stream(spark, f"{incoming}/submissions*.parquet", max_files_per_trigger=1)
+        st.start_landing_stream(model, stream, wh, f"{wh.root}/_ckpt").awaitTermination()
+
+    arrive(files[0], 0)
+    arrive(files[1], 1)
+    run()
+    # The stop comes after a batch's tables were committed and before the stream noted it: the batch is tried again.
+    last = max(os.listdir(f"{wh.root}/_ckpt/commits"), key=lambda name: (name.isdigit(), name))
+    for name in (last, f".{last}.crc"):
+        os.remove(f"{wh.root}/_ckpt/commits/{name}")
+    arrive(files[2], 2)
+    run()
+    assert _rows(sv.silver_long_answers(wh)) == _rows(sv.silver_long_answers(clean))
     subs = inputs.submissions
-    expected = _rows(subs.groupBy("wave_id").agg(
+    assert _rows(st.landed_bronze_figures(wh)) == _rows(subs.groupBy("wave_id").agg(
         F.count(F.lit(1)), F.count_distinct("submission_id"), F.min("received_at"), F.max("received_at")))
-    assert got == expected
 
 
 def test_stream_llm_adoption_equals_batch(spark, sf0001):
