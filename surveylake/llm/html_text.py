@@ -1,9 +1,9 @@
 """Main text of web pages: the region of a page that scores highest.
 
-A page is read as a sequence of words and tags. Words score positive and tags negative, with weights learnt
-from the pages that mark their article themselves. One linear scan finds the contiguous region with the
-highest sum. The region is then widened to the container it lies in, at most the body, and parts that are never article
-text (menus, adverts, forms, reader comments and the like) are left out.
+A page is read as a sequence of words and tags. Words score positive and tags, links and words outside an article
+that the page marks negative, with weights learnt from the pages that mark their article themselves. One linear scan
+finds the contiguous region with the highest sum, and its blocks are the text. Parts that are never article text
+(menus, adverts, forms, reader comments and the like) neither score nor appear, so they don't cut an article in two.
 """
 
 from __future__ import annotations
@@ -19,14 +19,16 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: A comment, a raw-text element with its content, a tag, or text.
+#: A comment, a raw-text element with its content, a tag, or text. A tag without an end takes in all that follows, as in
+#: browsers, so no part of a page is read twice.
+_INSIDE = r"(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+"
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|iframe|svg)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>|([^<]+|<)", re.S | re.I)
+    rf"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|iframe|svg)\b{_INSIDE}>.*?(?:</\1\s*>|\Z)"
+    rf"|<(/?)([a-zA-Z][^\s/>]*+)({_INSIDE})(?:>|\Z|[\"'][^>]*+(?:>|\Z))|<[!?/][^>]*+(?:>|\Z)|([^<]+|<)", re.S | re.I)
 _ATTRIBUTE = re.compile(r"(?<![^\s\"'])(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _NAME = re.compile("[a-z]{2,}")
 
-#: Elements without content, elements that flow within a line, and elements that can hold an article.
+#: Elements without content, and elements that flow within a line.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i img ins kbd mark q s samp small span strong sub "
                    "sup time tt u var wbr".split())
@@ -38,7 +40,6 @@ TAGS = frozenset("a abbr acronym address applet area article aside audio b base
                  "nobr noframes object ol optgroup option output p param picture pre progress q rp rt ruby s samp search "
                  "section select slot small source span strike strong sub summary sup table tbody td tfoot th thead time tr "
                  "track tt u ul var video wbr".split())
-HOLDERS = frozenset("article main section div td".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 ARTICLES = frozenset(["article", "main"])
 #: Elements that don't hold article text, and words of which a class, id or role is made that says the same.
@@ -59,13 +60,13 @@ TITLED = frozenset("article blog content entry page post section story".split())
 WRAPPERS = frozenset("banner form header menu modal nav navbar overlay popup search sidebar".split())
 READERS = frozenset("comment comments reply replies disqus respond".split())
 #: Weights for corpora in which no page marks its article.
-DEFAULT_WEIGHTS = {"word": 1.0, "linked word": -1.0, "tag": -2.0}
+DEFAULT_WEIGHTS = {"word": 1.0, "linked word": -1.0, "tag": -0.2}
 #: Added to the share of a kind inside and outside articles: kinds rarer than this on both sides say little.
 LEAST_SHARE = 0.01
 
 
 class Element(NamedTuple):
-    """An element that can hold others; ``mark`` is why it may be an aside: names, or its tag."""
+    """An article or a possible aside; ``mark`` is why it may be one: names, or its tag."""
 
     name: str
     outer: int
@@ -79,10 +80,11 @@ class Page:
         self.kinds: list[str] = []  # "word", "linked word", a tag's name or "tag"
         self.counts: list[int] = []
         self.texts: list[str | None] = []  # None for tags
-        places: list[int] = []  # the innermost element of each item
+        places: list[int] = []  # the innermost such element of each item
         self.elements = [Element("", -1, frozenset())]
         self.in_article = [False]
         stack: list[tuple[str, int, bool]] = []  # name, outer element, inside a link
+        unclosed: Counter = Counter()  # names in the stack
         inner, linked = 0, False
         for match in _TOKEN.finditer(html):
             raw, closing, name, attributes, text = match.groups()
@@ -94,16 +96,16 @@ class Page:
                 continue
             name = name.lower()
             if closing:
-                for depth in range(len(stack) - 1, -1, -1):
-                    if stack[depth][0] == name:
-                        inner, linked = stack[depth][1:]
-                        del stack[depth:]
-                        break
+                last = "" if unclosed[name] else name
+                while last != name:
+                    last, inner, linked = stack.pop()
+                    unclosed[last] -= 1
             elif name not in VOID and not attributes.endswith("/"):
                 stack.append((name, inner, linked))
+                unclosed[name] += 1
                 linked = linked or name == "a"
                 mark = self._mark(name, attributes, self.in_article[inner])
-                if mark or name in HOLDERS:
+                if mark or name in ARTICLES:
                     self.elements.append(Element(name, inner, mark))
                     self.in_article.append(self.in_article[inner] or name in ARTICLES)
                     inner = len(self.elements) - 1
@@ -111,10 +113,8 @@ class Page:
             places.append(inner)
         asides = self._asides(places)
         self.aside = [asides[place] for place in places]
-        self.holders = [0] * len(self.elements)  # the innermost holder of each element
-        for place, element in enumerate(self.elements):
-            self.holders[place] = place if element.name in HOLDERS else self.holders[element.outer] if place else 0
-        self.places = [self.holders[place] for place in places]
+        marked = any(inside and not aside for inside, aside in zip(self.in_article, asides, strict=True))
+        self.outside = [marked and not self.in_article[place] for place in places]
 
     def _add(self, kind: str, count: int, text: str | None) -> None:
         self.kinds.append(kind)
@@ -186,87 +186,58 @@ class Page:
 
     def label_counts(self) -> Counter:
         """How often each kind of item stands inside and outside the marked article; empty without one."""
-        marked = self.in_article
         counts: Counter = Counter()
-        if any(marked):
-            for kind, count, place, aside in zip(self.kinds, self.counts, self.places, self.aside, strict=True):
-                counts[kind, marked[place] and not aside] += count
+        if any(self.in_article):
+            for kind, count, outside, aside in zip(self.kinds, self.counts, self.outside, self.aside, strict=True):
+                counts[kind, not outside and not aside] += count
         return counts
 
-    def best_region(self, weights: dict[str, float]) -> tuple[int, int]:
-        """Start and end of the contiguous items with the highest sum; the first of equals."""
-        best, region, total, start = 0.0, (0, 0), 0.0, 0
+    def scores(self, weights: dict[str, float]) -> list[float]:
+        """What each item adds to a region; words outside the marked article count as linked ones."""
         other = weights["tag"]
-        for place, (kind, count, aside) in enumerate(zip(self.kinds, self.counts, self.aside, strict=True)):
-            if total <= 0:
-                total, start = 0.0, place
-            total += count * (weights["linked word"] if aside and count and self.texts[place] is not None
-                              else weights.get(kind, other))
-            if total > best:
-                best, region = total, (start, place + 1)
-        return region
+        return [0.0 if aside else count * (weights["linked word"] if outside and kind == "word" else weights.get(kind, other))
+                for kind, count, outside, aside in zip(self.kinds, self.counts, self.outside, self.aside, strict=True)]
 
     def main_text(self, weights: dict[str, float]) -> str:
-        """The text of the best region, widened to the container that holds all of it."""
-        start, end = self.best_region(weights)
+        """The text of all blocks that the best region touches."""
+        start, end = best_region(self.scores(weights))
         if start == end:
             return ""
-        chains = []
-        for place in {self.places[item] for item in range(start, end) if self.texts[item] and self.counts[item]}:
-            chain = [place]
-            while chain[-1] > 0:
-                chain.append(self.holders[self.elements[chain[-1]].outer])
-            chains.append(chain[::-1])
-        common = 0
-        for level in zip(*chains):
-            if len(set(level)) > 1:
-                break
-            common = level[0]
-        while self.in_article[common] and self.elements[common].name not in ARTICLES:
-            common = self.elements[common].outer
-        inside = self._below(common) if common else self._of_body(start, end)
+        while start > 0 and self._within_block(start - 1):
+            start -= 1
+        while end < len(self.kinds) and self._within_block(end):
+            end += 1
         parts = []
-        for item, place in enumerate(self.places):
-            if not inside[place]:
-                continue
-            if self.texts[item] is None:
-                if self.kinds[item] not in INLINE:
+        for text, kind, aside in zip(self.texts[start:end], self.kinds[start:end], self.aside[start:end], strict=True):
+            if text is None:
+                if kind not in INLINE:
                     parts.append(" ")
-            elif not self.aside[item]:
-                parts.append(unescape(self.texts[item]))
+            elif not aside:
+                parts.append(unescape(text))
         return " ".join("".join(parts).split())
 
-    def _below(self, common: int) -> list[bool]:
-        inside = [False] * len(self.elements)
-        for place, element in enumerate(self.elements):
-            inside[place] = place == common or element.outer >= 0 and inside[element.outer]
-        return inside
+    def _within_block(self, item: int) -> bool:
+        return not self.outside[item] and (self.texts[item] is not None or self.kinds[item] in INLINE)
 
-    def _of_body(self, start: int, end: int) -> list[bool]:
-        """The places that belong to an article which no holder holds.
 
-        These are all marked articles if the region has no other text, and else the whole body except for
-        holders outside the region that have mostly links.
-        """
-        if all(self.in_article[self.places[item]] for item in range(start, end)
-               if self.texts[item] and self.counts[item] and not self.aside[item]):
-            return self.in_article
-        tops = [0] * len(self.elements)
-        for place, element in enumerate(self.elements[1:], 1):
-            tops[place] = tops[element.outer] or (place if element.name in HOLDERS else 0)
-        links: Counter = Counter()
-        for kind, count, place, aside in zip(self.kinds, self.counts, self.places, self.aside, strict=True):
-            if not aside and kind in ("word", "linked word"):
-                links[tops[place]] += count if kind == "linked word" else -count
-        kept = {0, *(tops[place] for place in self.places[start:end])}
-        return [top in kept or links[top] <= 0 for top in tops]
+def best_region(scores: list[float]) -> tuple[int, int]:
+    """Start and end of the contiguous items with the highest sum, in one pass; the first of equals, (0, 0) if none is above 0."""
+    best, region, total, start = 0.0, (0, 0), 0.0, 0
+    for place, score in enumerate(scores):
+        if total < 0:
+            total, start = 0.0, place
+        total += score
+        if total > best:
+            best, region = total, (start, place + 1)
+    return region
 
 
 def learn_weights(pages: DataFrame, html: str = "html") -> dict[str, float]:
     """Weights from all pages that mark their article: log-odds of a kind inside against outside it.
 
     The odds compare shares, each raised by the same small share, so that they don't grow with the corpus.
-    Words keep a positive weight and tags a negative one, whatever the counts say. Only sums by kind leave
+    Words keep a positive weight and tags a negative one, whatever the counts say, but a tag costs at most a fifth of a word:
+    lists belong to few articles and many menus, yet their words count. Only sums by kind leave
     the tasks; tags other than the hundred or so of HTML are summed as one.
     """
 
@@ -289,7 +260,7 @@ def learn_weights(pages: DataFrame, html: str = "html") -> dict[str, float]:
     for row in counted:
         odds = math.log2((row["inside"] / inside + LEAST_SHARE) / ((row["times"] - row["inside"]) / outside + LEAST_SHARE))
         weights[row["kind"]] = max(odds, 0.1) if row["kind"] == "word" else min(odds, -0.1)
-    return weights
+    return {kind: weight if "word" in kind else max(weight, -weights["word"] / 5) for kind, weight in weights.items()}
 
 
 def extract_main_text(pages: DataFrame, weights: dict[str, float], html: str = "html", output: str = "text") -> DataFrame:
