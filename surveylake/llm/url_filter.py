@@ -49,16 +49,8 @@ def _labels(host: str) -> Column:
     return F.length(host) - F.length(F.replace(host, F.lit("."))) + 1
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", keep: tuple[str, ...] = ("page_id",),
-               unlisted: str = "allow") -> DataFrame:
-    """``keep`` columns with host, path, the longest fitting rule and its verdict, one row per page row.
-
-    ``rules`` has ``rule`` (``host/path``, canonical: lower-case host) and ``verdict``. Of equally long
-    fitting rules the one with the longer host wins; of repeated rules, ``block`` wins over ``allow``.
-    Rules that are null or without ``/`` fit nothing. URLs that are null or lack ``://`` have an empty
-    host and path and get the ``unlisted`` verdict, as every URL without a fitting rule does. Repeated
-    page rows stay repeated; an empty table gives an empty result.
-    """
+def candidates(pages: DataFrame, rules: DataFrame, url: str = "url", keep: tuple[str, ...] = ("page_id",)) -> tuple[DataFrame, DataFrame]:
+    """The prefixes of each page's URL that may be listed (``_key``; null if none), and the distinct rules."""
     listed = (rules.where(F.col("rule").contains("/"))
               .groupBy("rule").agg(F.max("verdict").alias("verdict"))
               .withColumn("rule_host", F.substring_index("rule", "/", 1))
@@ -84,7 +76,26 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", keep: tuple
                 .join(F.broadcast(filled), F.col("_at") == F.col("_block"), "left")
                 .withColumn("_key", F.when(F.col("_word").bitwiseAND(_bits("_prefix")) == _bits("_prefix"), F.col("_prefix")))
                 .where(F.col("_key").isNotNull() | (F.coalesce("_place", F.lit(0)) == 0)))
-    joined = possible.join(listed, F.col("_key") == F.col("rule"), "left")
+    return possible, listed
+
+
+def join_rules(possible: DataFrame, listed: DataFrame) -> DataFrame:
+    """Candidates with their rule, if they are listed. Those without a key are spread by row, not sent to one task."""
+    key = F.coalesce("_key", F.concat(F.lit("\0"), F.col("_row").cast("string")))
+    return possible.join(listed, key == F.col("rule"), "left")
+
+
+def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", keep: tuple[str, ...] = ("page_id",),
+               unlisted: str = "allow") -> DataFrame:
+    """``keep`` columns with host, path, the longest fitting rule and its verdict, one row per page row.
+
+    ``rules`` has ``rule`` (``host/path``, canonical: lower-case host) and ``verdict``. Of equally long
+    fitting rules the one with the longer host wins; of repeated rules, ``block`` wins over ``allow``.
+    Rules that are null or without ``/`` fit nothing. URLs that are null or lack ``://`` have an empty
+    host and path and get the ``unlisted`` verdict, as every URL without a fitting rule does. Repeated
+    page rows stay repeated; an empty table gives an empty result.
+    """
+    joined = join_rules(*candidates(pages, rules, url, keep))
     best = F.max(F.when(F.col("rule").isNotNull(),
                         F.struct(F.length("rule"), F.length("rule_host"), "rule", "verdict"))).alias("_best")
     return (joined.groupBy("_row")

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import random
+import time
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from surveylake.llm import chat, html_text
 from surveylake.llm.jobs import URL_RULES
-from surveylake.llm.url_filter import judge_urls
+from surveylake.llm.url_filter import candidates, join_rules, judge_urls
 
 
 def _judge(url: str | None) -> tuple[str, str, str | None, str]:
@@ -45,6 +47,22 @@ def test_many_rules_and_repeated_rows(spark):
     assert judged.count() == 10000 and judged.where("verdict = 'block'").count() == 5000
 
 
+def test_pages_without_a_possible_hit_are_spread(spark):
+    """With a join by key, no task gets all the pages that no rule can fit."""
+    rules = spark.range(500).selectExpr("concat('h', id, '.net/') rule", "'block' verdict")
+    pages = spark.range(8000).selectExpr("id page_id", "concat('http://other', id, '.org/') url")
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        keyed = join_rules(*candidates(pages, rules)).groupBy(F.spark_partition_id()).count()
+        assert keyed.agg(F.max("count")).first()[0] < 2000
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 PAGE = """<!DOCTYPE html><html><head><title>Not this</title><style>p{{}}</style><script>var t="</p>";</script></head><body>
 <header>Site name</header><nav><ul><li><a href="/a">Menu one</a></li><li><a href="/b">two</a></li></ul></nav><!-- ad -->
 <div class="ad">Buy now</div><{holder}><h1>A   title</h1><p><b>Bo</b>ld &amp; plain&nbsp;text with enough words to matter here.<br>Next
@@ -85,6 +103,33 @@ def test_wrappers_are_not_taken_for_asides(page):
     assert html_text.Page(page.format(STORY)).main_text(html_text.DEFAULT_WEIGHTS) == STORY_TEXT
 
 
+def test_the_region_is_the_best_of_all():
+    rng = random.Random(3)
+    for _ in range(300):
+        scores = [rng.choice([-3.0, -1.0, -0.5, 0.0, 1.0, 2.0]) for _ in range(rng.randint(0, 12))]
+        sums = {(start, end): sum(scores[start:end]) for start in range(len(scores)) for end in range(start + 1, len(scores) + 1)}
+        start, end = html_text.best_region(scores)
+        assert sum(scores[start:end]) == max([0.0, *sums.values()])
+
+
+def test_the_scan_decides_what_is_text():
+    """Made-up page without marks: links and single words in many tags around the story."""
+    links = "".join(f"<div><a>go {k}</a></div>" for k in range(9))
+    odd = "<div><span></span><i></i><p></p><div></div>x</div>" * 5
+    page = f"<body>{odd}{links}{STORY}<p>Read <a>on and on and on</a>{odd}{links}</body>"
+    assert html_text.Page(page).main_text(html_text.DEFAULT_WEIGHTS) == STORY_TEXT + " Read on and on and on"
+
+
+@pytest.mark.parametrize("page", ["<a " * 350_000, "<a \"" * 250_000, "<p>" * 30_000 + "</b>" * 200_000, "<script " * 120_000, "<!" * 500_000,
+                                  "<a '\">" * 150_000 + "x", "<div class='ad'>" * 60_000 + "x"])
+def test_broken_pages_take_time_in_proportion(page):
+    start = time.process_time()
+    html_text.Page(page[:len(page) // 8]).main_text(html_text.DEFAULT_WEIGHTS)
+    part = time.process_time()
+    html_text.Page(page).main_text(html_text.DEFAULT_WEIGHTS)
+    assert time.process_time() - part < 25 * (part - start) + 0.5
+
+
 def test_names_that_only_hold_a_word_for_asides():
     page = """<article><div class="article-header"><h1>Title</h1></div><div class="header"><p>By me</p></div><h2 id="related-work">Related work</h2>
     <p data-id="ad">Some words</p><h2 id="comments">Comments</h2><p>on it.</p><div class="post-comments">No!</div></article>"""
