@@ -19,12 +19,14 @@ from surveylake.operators import crosswalk as cw
 from surveylake.operators import harmonize as hz
 from surveylake.operators import marts as mt
 from surveylake.operators.model import SurveyModel
+from surveylake.operators.weights import wave_weights as weights_by_wave
 from surveylake.plans import catalog as cat
 from surveylake.plans import gold as gd
 from surveylake.plans import refresh as rf
 from surveylake.plans import reports as rp
 from surveylake.plans import review as rv
 from surveylake.plans import silver as sv
+from surveylake.plans.storage import layer_rows
 from surveylake.session import shared_work_dir
 from surveylake.sources.tables import load_inputs, metadata_fingerprint
 from surveylake.sources.warehouse import Warehouse
@@ -327,6 +329,11 @@ def alias_candidates(spark: SparkSession, root: str) -> DataFrame:
     return cp.alias_candidates(_model(spark, root))
 
 
+def wave_weights(spark: SparkSession, root: str) -> DataFrame:
+    """Weights that give every wave its survey's mix of gender, seniority and home region."""
+    return weights_by_wave(_model(spark, root))
+
+
 # --- stored layers: bronze, silver, gold, catalog -----------------------------------------
 
 def land_bronze(spark: SparkSession, root: str) -> DataFrame:
@@ -478,6 +485,17 @@ def report_technology_rank(spark: SparkSession, root: str) -> DataFrame:
     return _report_over_registered_mart(spark, root, "report_technology_rank")
 
 
+def remove_replaced_data(spark: SparkSession, root: str, runs: int = 3) -> DataFrame:
+    """Run all stored jobs several times, delete what was replaced but for one older version, and count what is stored."""
+    inputs = load_inputs(spark, root)
+    wh = fresh_warehouse(spark)
+    for _ in range(runs):
+        sv.build_silver(inputs, wh)
+        gd.build_gold(inputs, wh)
+    wh.discard_replaced(keep=1)
+    return layer_rows(wh)
+
+
 # --- restarts, refreshes and streams ---------------------------------------------------------
 
 def resume_silver_after_stop(spark: SparkSession, root: str) -> DataFrame:
