@@ -34,14 +34,15 @@ def _lower_median(entries: Column, n_valid: Column) -> Column:
 
 
 def median_summary(df: DataFrame, keys: list[str], value: str, count_rows: bool = False,
-                   with_mean: bool = True) -> DataFrame:
+                   with_mean: bool = True, rows: str | None = None) -> DataFrame:
     """Exact lower median, mean and count of ``value`` per group.
 
     ``n`` counts non-NULL values, or every row of the group when ``count_rows``.
     Median and mean are NULL for a group without values.  ``value`` must take few
-    distinct values per group (here: band midpoints).
+    distinct values per group (here: band midpoints).  ``rows`` names a column that says
+    how many rows each row of ``df`` stands for.
     """
-    counts = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("c"))
+    counts = df.groupBy(*keys, value).agg((F.sum(rows) if rows else F.count(F.lit(1))).alias("c"))
     grouped = counts.groupBy(*keys).agg(
         F.array_sort(F.collect_list(F.when(F.col(value).isNotNull(),
                                            F.struct(F.col(value).alias("v"), F.col("c").alias("c"))))

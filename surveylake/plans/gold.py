@@ -2,7 +2,8 @@
 
 The job reads the harmonised rows of all surveys from one store, in which the
 questions of the marts have columns of their own, so the scan is column-pruned
-however many surveys and questions there are.  Which surveys each mart covers is decided from
+however many surveys and questions there are.  One pass counts the answers of every
+wave; the counts are stored and the marts add up from them.  Which surveys each mart covers is decided from
 the harmonised schema (metadata), not from the data.  Every skip is recorded in
 the summary; a mart that no survey can compute is stored empty with its schema.
 """
@@ -10,17 +11,20 @@ the summary; a mart that no survey can compute is stored empty with its schema.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from surveylake.operators import marts as mt
+from surveylake.operators.mart_counts import COUNT_SCHEMA, count_answers, marts_from_counts
 from surveylake.operators.model import SurveyModel
 from surveylake.plans.silver import RunStopped, read_store
 from surveylake.sources.tables import SurveyInputs
 from surveylake.sources.warehouse import Warehouse
 
 GOLD = "gold"
+COUNTS = "mart_counts"
 GOLD_SUMMARY = "gold_summary"
 GOLD_SUMMARY_TEXT = "gold_summary_report"
 SUMMARY_SCHEMA = "survey_id bigint, mart string, status string, rows bigint, missing array<string>"
@@ -31,17 +35,12 @@ def gold_table(mart: str) -> str:
     return f"{GOLD}/{mart}"
 
 
-def silver_view(warehouse: Warehouse, surveys: list[int] | None = None) -> DataFrame:
+def silver_view(warehouse: Warehouse, surveys: list[int] | None = None, pending: dict[str, str] | None = None) -> DataFrame:
     """The stored harmonised rows of all (or the given) surveys with the columns that marts read."""
-    rows = read_store(warehouse, list(mt.VIEW_COLUMNS))
+    rows = read_store(warehouse, list(mt.VIEW_COLUMNS), pending)
     return rows if surveys is None else rows.where(F.col("survey_id").isin(surveys))
 
 
-def compute_marts(model: SurveyModel, view: DataFrame) -> dict[str, DataFrame]:
-    """The eight marts over a respondent view (unexecuted plans)."""
-    return {name: builder(model, source=view) for name, builder in mt.MART_BUILDERS.items()}
-
-
 def gold_summary(model: SurveyModel, mart_rows: DataFrame) -> DataFrame:
     """Per (survey with declared waves, mart): status, stored rows (0 when skipped), missing columns."""
     avail = mt.available_marts(model.schema)
@@ -59,20 +58,27 @@ def summary_text(summary: DataFrame) -> DataFrame:
 
 
 def build_gold(inputs: SurveyInputs, warehouse: Warehouse, stop_at: str | None = None,
-               replace_surveys: list[int] | None = None) -> str:
+               replace_surveys: list[int] | None = None, counted: bool = False) -> str:
     """Compute, store and commit all marts and the summary; return the run id.
 
     With ``replace_surveys`` only those surveys' rows are recomputed; every other
     survey's rows are carried over from the current marts, and ``CommitConflict`` is raised
-    if those changed meanwhile.  ``stop_at`` (``marts`` or ``summary``) stops the run after
+    if those changed meanwhile.  With ``counted`` the stored answer counts are taken as they are.
+    ``stop_at`` (``marts`` or ``summary``) stops the run after
     that step, before its commit.
     """
     model = SurveyModel(inputs, cache=True)
     try:
         since = warehouse.version()
         run_id = warehouse.new_run()
-        view = silver_view(warehouse, replace_surveys)
-        marts = compute_marts(model, view)
+        written: dict[str, str] = {}
+        if not counted:
+            path = warehouse.write(count_answers(model, silver_view(warehouse, replace_surveys)), COUNTS, run_id)
+            written.update({COUNTS: path} if replace_surveys is None else {f"{COUNTS}/survey_id={survey}": path for survey in replace_surveys})
+        counts = warehouse.read_parts(COUNTS, COUNT_SCHEMA, written)
+        if replace_surveys is not None:
+            counts = counts.where(F.col("survey_id").isin(replace_surveys))
+        marts = marts_from_counts(model, counts)
         if replace_surveys is not None:
             current = warehouse.current_paths(GOLD + "/")
             for name, df in list(marts.items()):
@@ -81,7 +87,6 @@ def build_gold(inputs: SurveyInputs, warehouse: Warehouse, stop_at: str | None =
                     kept = (warehouse.spark.read.parquet(current[table])
                             .where(~F.col("survey_id").isin(replace_surveys)))
                     marts[name] = kept.unionByName(df)
-        written: dict[str, str] = {}
 
         def write_mart(name: str):
             return gold_table(name), warehouse.write(marts[name], gold_table(name), run_id)
@@ -120,3 +125,26 @@ def read_gold_summary(warehouse: Warehouse) -> DataFrame:
 
 def read_mart(warehouse: Warehouse, mart: str) -> DataFrame:
     return warehouse.read(gold_table(mart))
+
+
+def stored_figures(warehouse: Warehouse) -> DataFrame:
+    """Every row of the eight stored marts in one form.
+
+    ``labels`` are the mart's keys besides survey and wave, ``n`` its respondents (those who answered, for adoption);
+    measures that a mart lacks are NULL.
+    """
+    keys = {"gender_by_seniority": ("seniority", "gender"), "salary_by_seniority": ("seniority",), "llm_adoption": (),
+            "technology_adoption": ("technology",), "region_by_seniority": ("region", "seniority"), "salary_by_job": ("job_title",),
+            "salary_by_education": ("education",), "work_model_by_wave": ("work_model",)}
+    measures = {"selected": "double", "pct": "double", "median": "int", "mean": "double"}
+    parts = []
+    for mart, labels in keys.items():
+        rows = read_mart(warehouse, mart)
+
+        def column(name: str, kind: str, own: DataFrame = rows):
+            return (F.col(name) if name in own.columns else F.lit(None)).cast(kind).alias(name)
+
+        parts.append(rows.select(
+            "survey_id", F.lit(mart).alias("mart"), column("wave_id", "bigint"), F.array(*labels).cast("array<string>").alias("labels"),
+            F.col("n" if "n" in rows.columns else "answered").cast("long").alias("n"), *[column(*measure) for measure in measures.items()]))
+    return reduce(DataFrame.unionByName, parts)

@@ -174,10 +174,10 @@ def silver_frame(model: SurveyModel, bronze: DataFrame, width: int) -> DataFrame
         *[cell_at(F.col("cells"), F.get("at", F.lit(slot))).alias(name) for slot, name in enumerate(names)])
 
 
-def read_store(warehouse: Warehouse, names: list[str]) -> DataFrame:
+def read_store(warehouse: Warehouse, names: list[str], pending: dict[str, str] | None = None) -> DataFrame:
     """The harmonised rows of all surveys with the given answer columns."""
     schema = f"wave_id bigint, wave_label string, {LINEAGE}, " + "".join(f"{name} string, " for name in names) + "survey_id bigint"
-    return warehouse.read_parts(SILVER, schema)
+    return warehouse.read_parts(SILVER, schema, pending)
 
 
 def read_silver_table(warehouse: Warehouse, survey_id: int, lineage: bool = False) -> DataFrame:

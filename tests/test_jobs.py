@@ -10,9 +10,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from surveylake.operators.marts import MART_NAMES
+from surveylake.operators.marts import MART_BUILDERS, MART_NAMES
 from surveylake.operators.model import SurveyModel
 from surveylake.plans import catalog as cat
+from surveylake.plans import delivery as dl
 from surveylake.plans import gold as gd
 from surveylake.plans import refresh as rf
 from surveylake.plans import reports as rp
@@ -169,6 +170,30 @@ def test_overlapping_refreshes_of_two_surveys_keep_both(spark, sf0001):
     assert _rows(sv.read_silver_summary(wh)) == _rows(sv.read_silver_summary(clean))
 
 
+def test_marts_from_stored_counts_equal_those_from_the_submissions(built):
+    inputs, wh = built
+    model = SurveyModel(inputs, cache=True)
+    for name in MART_NAMES:
+        direct, stored = MART_BUILDERS[name](model), gd.read_mart(wh, name)
+        assert direct.dtypes == stored.dtypes and _rows(direct) == _rows(stored), name
+
+
+def test_overlapping_deliveries_equal_a_clean_build(spark, built):
+    """Two waves of one survey and one of another arrive at once, one of them for the second time."""
+    inputs, clean = built
+    waves = sorted(row["wave_id"] for row in inputs.submissions.select("wave_id").distinct().collect())
+    late, again = [100103, waves[-1]], 100102
+    first = inputs.replace(submissions=inputs.submissions.where(~F.col("wave_id").isin(late) & ((F.col("wave_id") != again) | (F.col("row_no") % 3 == 0))))
+    wh = _warehouse(spark)
+    sv.build_silver(first, wh)
+    gd.build_gold(first, wh)
+    with ThreadPoolExecutor(2) as pool:
+        list(pool.map(lambda own: dl.deliver_waves(inputs.replace(submissions=inputs.submissions.where(F.col("wave_id").isin(own))), wh, own),
+                      [late, [again]]))
+    assert _rows(gd.stored_figures(wh)) == _rows(gd.stored_figures(clean))
+    assert _rows(sv.silver_long_answers(wh)) == _rows(sv.silver_long_answers(clean))
+
+
 def test_commits_conflict_only_over_what_they_were_built_on(spark):
     wh = _warehouse(spark)
     wh.commit("a", {"t": "x/t"})
