@@ -742,6 +742,7 @@ REFERENCE_SQL = {
     "column_catalog": COLUMN_CATALOG_SQL,
     "silver_row_check": SILVER_ROW_CHECK_SQL,
     "build_silver": BUILD_SILVER_SQL,
+    "stream_silver": BUILD_SILVER_SQL,
     "refresh_one_wave": REFRESH_ONE_WAVE_SQL,
     "late_rows_by_wave": LATE_ROWS_BY_WAVE_SQL,
     "duplicate_deliveries": DUPLICATE_DELIVERIES_SQL,
