@@ -107,8 +107,3 @@ def category_drift(answers: DataFrame, declared: DataFrame) -> DataFrame:
         "survey_id", "column_name", "answer", F.col("n").cast("long").alias("n"),
         F.array_sort(F.transform(seen, lambda w: w["wave_label"])).alias("waves_present"),
         F.array_sort(F.transform(unseen, lambda w: w["wave_label"])).alias("waves_missing"))
-
-
-def wide_columns(schema_rows: list) -> list[str]:
-    """Output column names of one survey's harmonised table, in schema order (from collected metadata)."""
-    return [r["column_name"] for r in sorted(schema_rows, key=lambda r: r["ordinal"])]
