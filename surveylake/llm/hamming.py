@@ -41,10 +41,10 @@ class Forest:
             order = np.argsort(place)
             self.place, self.nodes = place[order], nodes[order]
 
-    def links(self, searching: np.ndarray, radius: int):
-        """Arrays of searching codes and their partners, a bounded number of searches at a time."""
+    def links(self, radius: int):
+        """Arrays of codes and their partners, a bounded number of searches at a time."""
         sizes = np.bincount(self.tree)
-        searching = searching[sizes[self.tree[searching]] > 1]
+        searching = np.flatnonzero(sizes[self.tree] > 1)
         if not len(searching):
             return
         rounds = np.cumsum(sizes[self.tree[searching]]) // ROUND
@@ -62,10 +62,10 @@ class Forest:
                 node = self.nodes[start + np.arange(len(start))]
 
 
-def spanning_links(keys: np.ndarray, codes: np.ndarray, searching: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of codes that connect whatever the searches link: at most one pair for each code."""
+def spanning_links(keys: np.ndarray, codes: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of codes that connect all codes of a tree within the radius: at most one pair for each code."""
     root = np.arange(len(codes))
-    for a, b in Forest(keys, codes).links(np.flatnonzero(searching), radius):
+    for a, b in Forest(keys, codes).links(radius):
         while True:
             high, low = np.maximum(root[a], root[b]), np.minimum(root[a], root[b])
             if (high == low).all():

@@ -1,14 +1,15 @@
 """Near-duplicates by SimHash: 64-bit fingerprints of word shingles that differ in a few bits.
 
 Fingerprints within ``radius`` bits agree on at least two of ``radius + 2`` bit blocks, so every pair of
-blocks deals the distinct fingerprints into shards where partners meet. Each shard is searched with
-BK-trees (``hamming``). A shard key with very many fingerprints is copied to several tasks, each of which
-searches for a slice of them in the whole tree. Shards return spanning links, never all pairs.
+blocks deals the distinct fingerprints into groups where partners meet. A group with very many fingerprints is
+dealt again by further bits, so no tree grows with the data. Shards of whole groups are searched with BK-trees
+(``hamming``) and return spanning links, never all pairs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -22,7 +23,7 @@ from surveylake.llm.hamming import spanning_links
 
 SEED = 42
 SHARD_ROWS = 100_000  # about as many rows go to one task's trees
-SLICE_ROWS = 20_000  # a key with more fingerprints is searched in slices
+GROUP_CODES = 20_000  # a group with more fingerprints is dealt again
 HASHES = 1 << 16  # shingles summed at a time, so that long texts need no more memory
 
 
@@ -56,28 +57,49 @@ def fingerprint(text: Column, shingle: int) -> Column:
     return of_batch(text.cast("binary"))
 
 
+def _signed(mask: int) -> int:
+    return mask - (1 << 64) if mask >> 63 else mask
+
+
+def _wider_masks(mask: int, radius: int) -> list[int]:
+    """The bits of ``mask`` and two of ``radius + 2`` even blocks of all other bits, for each pair of blocks."""
+    free, blocks = [bit for bit in range(64) if not mask >> bit & 1], radius + 2
+    edges = [len(free) * k // blocks for k in range(blocks + 1)]
+    return [mask | sum(1 << bit for k in pair for bit in free[edges[k]:edges[k + 1]]) for pair in combinations(range(blocks), 2)]
+
+
+def shard_groups(codes: DataFrame, radius: int) -> list[DataFrame]:
+    """Groups (``key``) of at most ``GROUP_CODES`` distinct codes; codes within the radius share at least one group.
+
+    Codes of a group agree on the bits of a mask. They can differ only in the others, so a larger group is dealt again by blocks of
+    those. Each step fixes two fifths or so of the free bits, and few free bits leave few distinct codes: the steps end.
+    """
+    spark, parts, masks = codes.sparkSession, [], [0]
+    large = codes.select("code", F.lit(0).cast("long").alias("key"), F.lit(0).cast("long").alias("mask"))
+    while masks:
+        wider = spark.createDataFrame([(_signed(mask), place, _signed(own)) for mask in masks
+                                       for place, own in enumerate(_wider_masks(mask, radius))], "mask long, place int, wider long")
+        dealt = large.join(F.broadcast(wider), "mask").select(
+            "code", F.xxhash64("key", "place", F.col("code").bitwiseAND(F.col("wider"))).alias("key"), F.col("wider").alias("mask"))
+        hot = dealt.groupBy("key", "mask").count().where(F.col("count") > GROUP_CODES).select("key", "mask").checkpoint()
+        # A step has ten times the masks of the one before, whatever the number of codes.
+        masks = [row["mask"] % (1 << 64) for row in hot.select("mask").distinct().collect()]
+        if masks:
+            large = dealt.join(hot, ["key", "mask"], "left_semi").checkpoint()
+            dealt = dealt.join(hot, ["key", "mask"], "left_anti")
+        parts.append(dealt.select("code", "key"))
+    return parts
+
+
 def near_links(codes: DataFrame, radius: int) -> DataFrame:
     """Links ``a``, ``b`` that connect all distinct ``code`` values within ``radius`` bits of each other."""
-    blocks = radius + 2
-    edges = [64 * k // blocks for k in range(blocks + 1)]
-    masks = [sum(1 << bit for k in pair for bit in range(edges[k], edges[k + 1])) for pair in combinations(range(blocks), 2)]
-    signed = [mask - (1 << 64) if mask >> 63 else mask for mask in masks]
-    keyed = codes.select("code", F.explode(F.array(*[
-        F.xxhash64(F.lit(k), F.col("code").bitwiseAND(F.lit(mask).cast("long"))) for k, mask in enumerate(signed)])).alias("key"))
-    hot = keyed.groupBy("key").count().where(F.col("count") > SLICE_ROWS).select(
-        "key", F.ceil(F.col("count") / SLICE_ROWS).alias("slices"))
-    sliced = (keyed.join(hot, "key", "left").withColumn("slices", F.coalesce("slices", F.lit(1).cast("long")))
-              .select("code", "key", "slices", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1)).alias("slice"))
-              .select("code", F.xxhash64("key", "slice").alias("key"),
-                      (F.pmod(F.xxhash64("code"), F.col("slices")) == F.col("slice")).alias("searching")))
-    shards = codes.count() * len(masks) // SHARD_ROWS + 1
-
     def search(shard: pd.DataFrame) -> pd.DataFrame:
-        a, b = spanning_links(shard["key"].to_numpy(), shard["code"].to_numpy().view(np.uint64),
-                              shard["searching"].to_numpy(), radius)
+        a, b = spanning_links(shard["key"].to_numpy(), shard["code"].to_numpy().view(np.uint64), radius)
         return pd.DataFrame({"a": a.view(np.int64), "b": b.view(np.int64)})
 
-    return sliced.groupBy(F.pmod("key", F.lit(shards)).alias("shard")).applyInPandas(search, "a long, b long")
+    grouped = reduce(DataFrame.union, shard_groups(codes, radius))
+    shards = grouped.count() // SHARD_ROWS + 1
+    return grouped.groupBy(F.pmod("key", F.lit(shards)).alias("shard")).applyInPandas(search, "a long, b long")
 
 
 def near_duplicates(documents: DataFrame, shingle: int = 3, radius: int = 3, key: str = "doc_id", text: str = "text") -> DataFrame:

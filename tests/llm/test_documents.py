@@ -88,22 +88,24 @@ def test_near_duplicates_equal_a_comparison_of_all_pairs(spark, texts):
     assert simhash.near_duplicates(rows.limit(0)).count() == 0
 
 
-def test_hot_shards_are_searched_in_slices(spark, monkeypatch):
-    monkeypatch.setattr(simhash, "SLICE_ROWS", 50)
+def test_hot_groups_are_dealt_again_until_they_are_small(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "GROUP_CODES", 50)
     rng = random.Random(4)
-    codes = {rng.getrandbits(64) & 0xFFFFF00000000000 | sum(1 << rng.randrange(44) for _ in range(2)) for _ in range(600)}
-    codes = {code % 2**63 for code in codes}
+    # Slightly different fingerprints of one template: most agree on most blocks of bits.
+    codes = {0x5A5A5A5A00000000 | sum(1 << rng.randrange(44) for _ in range(rng.randrange(9))) for _ in range(900)}
     table = spark.createDataFrame([(code,) for code in codes], "code long")
+    steps = simhash.shard_groups(table, 3)
+    assert len(steps) > 2
+    assert all(max((row["count"] for row in step.groupBy("key").count().collect()), default=0) <= 50 for step in steps)
     parts = {row["node"]: row["component"] for row in connected_components(simhash.near_links(table, 3)).collect()}
-    expected = _groups({code: code for code in codes}, 3)
-    assert {code: parts.get(code, code) for code in codes} == expected
+    assert {code: parts.get(code, code) for code in codes} == _groups({code: code for code in codes}, 3)
 
 
 def test_trees_connect_what_lies_within_the_radius():
     rng = np.random.default_rng(3)
     codes = np.unique(rng.integers(0, 2**12, 900).astype("uint64"))
     keys = rng.integers(0, 3, len(codes))
-    a, b = spanning_links(keys, codes, np.ones(len(codes), bool), 1)
+    a, b = spanning_links(keys, codes, 1)
     assert len(a) < len(codes)
     assert all((int(x) ^ int(y)) >= 0 for x, y in zip(a, b, strict=True))
     for key in range(3):
