@@ -17,7 +17,10 @@ from surveylake.operators import checks as ck
 from surveylake.operators import comparisons as cp
 from surveylake.operators import crosswalk as cw
 from surveylake.operators import harmonize as hz
+from surveylake.operators import mart_counts as mc
 from surveylake.operators import marts as mt
+from surveylake.operators import microdata as md
+from surveylake.operators import table_book as tb
 from surveylake.operators.model import SurveyModel
 from surveylake.operators.weights import wave_weights as weights_by_wave
 from surveylake.plans import catalog as cat
@@ -334,6 +337,21 @@ def wave_weights(spark: SparkSession, root: str) -> DataFrame:
     return weights_by_wave(_model(spark, root))
 
 
+def table_book(spark: SparkSession, root: str) -> DataFrame:
+    """Every harmonised question by wave, gender, seniority and home region, with notable differences marked."""
+    return tb.table_book(_model(spark, root))
+
+
+def public_microdata(spark: SparkSession, root: str) -> DataFrame:
+    """Single responses that can be published: no ids, no rare answers, no rare combinations of traits."""
+    return md.public_microdata(_model(spark, root))
+
+
+def mart_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """Figures of the marts that late rows changed, as at the close of fieldwork and now."""
+    return mc.mart_revisions(_model(spark, root))
+
+
 # --- stored layers: bronze, silver, gold, catalog -----------------------------------------
 
 def land_bronze(spark: SparkSession, root: str) -> DataFrame:

@@ -23,6 +23,11 @@ def cell_at(cells: Column, position: Column) -> Column:
     return F.nullif(F.try_element_at(cells, position + F.lit(1)), F.lit(""))
 
 
+def planned_position(plan: Column, column_name: Column) -> Column:
+    """The 0-based position of a column in a wave plan; NULL when the wave or the survey lacks it."""
+    return F.get(F.filter(plan, lambda p: p["column_name"] == column_name), F.lit(0))["position"]
+
+
 def column_positions(crosswalk: DataFrame, safe: DataFrame, resolved: DataFrame,
                      schema: DataFrame, declared: DataFrame) -> DataFrame:
     """Per (survey, declared wave, output column): the column's 0-based position, NULL when absent."""

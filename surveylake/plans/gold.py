@@ -11,13 +11,12 @@ the summary; a mart that no survey can compute is stored empty with its schema.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from surveylake.operators import marts as mt
-from surveylake.operators.mart_counts import COUNT_SCHEMA, count_answers, marts_from_counts
+from surveylake.operators.mart_counts import COUNT_SCHEMA, count_answers, mart_figures, marts_from_counts
 from surveylake.operators.model import SurveyModel
 from surveylake.plans.silver import RunStopped, read_store
 from surveylake.sources.tables import SurveyInputs
@@ -128,23 +127,5 @@ def read_mart(warehouse: Warehouse, mart: str) -> DataFrame:
 
 
 def stored_figures(warehouse: Warehouse) -> DataFrame:
-    """Every row of the eight stored marts in one form.
-
-    ``labels`` are the mart's keys besides survey and wave, ``n`` its respondents (those who answered, for adoption);
-    measures that a mart lacks are NULL.
-    """
-    keys = {"gender_by_seniority": ("seniority", "gender"), "salary_by_seniority": ("seniority",), "llm_adoption": (),
-            "technology_adoption": ("technology",), "region_by_seniority": ("region", "seniority"), "salary_by_job": ("job_title",),
-            "salary_by_education": ("education",), "work_model_by_wave": ("work_model",)}
-    measures = {"selected": "double", "pct": "double", "median": "int", "mean": "double"}
-    parts = []
-    for mart, labels in keys.items():
-        rows = read_mart(warehouse, mart)
-
-        def column(name: str, kind: str, own: DataFrame = rows):
-            return (F.col(name) if name in own.columns else F.lit(None)).cast(kind).alias(name)
-
-        parts.append(rows.select(
-            "survey_id", F.lit(mart).alias("mart"), column("wave_id", "bigint"), F.array(*labels).cast("array<string>").alias("labels"),
-            F.col("n" if "n" in rows.columns else "answered").cast("long").alias("n"), *[column(*measure) for measure in measures.items()]))
-    return reduce(DataFrame.unionByName, parts)
+    """Every row of the eight stored marts in one form (``mart_figures``)."""
+    return mart_figures({mart: read_mart(warehouse, mart) for mart in mt.MART_NAMES})

@@ -708,6 +708,28 @@ SELECT p.survey_id, p.key, p.wave_id AS missing_wave_id, p.column_id, p.raw_head
 FROM pairs p LEFT JOIN matches m ON m.survey_id = p.survey_id AND m.key = p.key AND m.column_id = p.column_id""")
 
 
+TABLE_BOOK_SQL = _with("""
+, sub AS MATERIALIZED (SELECT row_number() OVER () AS rid, wave_id, cells FROM submissions),
+long AS MATERIALIZED (
+  SELECT s.rid, p.survey_id, p.column_name, nullif(s.cells[p.position + 1], '') AS answer
+  FROM sub s JOIN positions p USING (wave_id) WHERE nullif(s.cells[p.position + 1], '') IS NOT NULL),
+heads AS (
+  SELECT rid, column_name AS banner, answer AS banner_answer FROM long WHERE column_name IN ('gender', 'seniority', 'home region')
+  UNION ALL SELECT rid, 'survey_wave', wave_label FROM sub JOIN waves_d USING (wave_id) WHERE wave_label IS NOT NULL),
+crossed AS (
+  SELECT survey_id, column_name, answer, banner, banner_answer, count(*) AS n
+  FROM long JOIN heads USING (rid) WHERE banner <> column_name GROUP BY ALL),
+based AS (
+  SELECT *, sum(n) OVER (PARTITION BY survey_id, column_name, banner, banner_answer) AS base,
+         sum(n) OVER (PARTITION BY survey_id, column_name, banner, answer) - n AS other_n,
+         sum(n) OVER (PARTITION BY survey_id, column_name, banner) AS everyone FROM crossed),
+tested AS (
+  SELECT *, everyone - base AS other_base, CAST(n + other_n AS DOUBLE) / everyone AS pooled FROM based)
+SELECT survey_id, column_name, answer, banner, banner_answer, n, CAST(base AS BIGINT) AS base, round(100 * n / base, 1) AS pct,
+       CASE WHEN other_base = 0 OR n + other_n = everyone THEN false
+            ELSE abs(n / base - other_n / other_base) > 1.96 * sqrt(pooled * (1 - pooled) * (1.0 / base + 1.0 / other_base)) END AS differs
+FROM tested""")
+
 REFERENCE_SQL = {
     "parse_headers": PARSE_HEADERS_SQL,
     "normalize_header_labels": NORMALIZE_HEADER_LABELS_SQL,
@@ -779,4 +801,5 @@ REFERENCE_SQL = {
     "gender_pay_ratio": GENDER_PAY_RATIO_SQL,
     "new_wave_impact": NEW_WAVE_IMPACT_SQL,
     "alias_candidates": ALIAS_CANDIDATES_SQL,
+    "table_book": TABLE_BOOK_SQL,
 }
