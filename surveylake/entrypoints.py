@@ -21,12 +21,15 @@ from surveylake.operators import mart_counts as mc
 from surveylake.operators import marts as mt
 from surveylake.operators import microdata as md
 from surveylake.operators import table_book as tb
+from surveylake.operators.associations import question_associations as associations_by_survey
 from surveylake.operators.model import SurveyModel
+from surveylake.operators.salary_model import salary_model as pay_effects
 from surveylake.operators.weights import wave_weights as weights_by_wave
 from surveylake.plans import catalog as cat
 from surveylake.plans import gold as gd
 from surveylake.plans import refresh as rf
 from surveylake.plans import reports as rp
+from surveylake.plans import respondents as rs
 from surveylake.plans import review as rv
 from surveylake.plans import silver as sv
 from surveylake.plans.storage import layer_rows
@@ -342,6 +345,16 @@ def table_book(spark: SparkSession, root: str) -> DataFrame:
     return tb.table_book(_model(spark, root))
 
 
+def question_associations(spark: SparkSession, root: str) -> DataFrame:
+    """How closely the answers to every pair of harmonised questions go together."""
+    return associations_by_survey(_model(spark, root))
+
+
+def salary_model(spark: SparkSession, root: str) -> DataFrame:
+    """What wave, gender, seniority, region, role and education each add to pay when all the others are equal."""
+    return pay_effects(_model(spark, root))
+
+
 def public_microdata(spark: SparkSession, root: str) -> DataFrame:
     """Single responses that can be published: no ids, no rare answers, no rare combinations of traits."""
     return md.public_microdata(_model(spark, root))
@@ -386,6 +399,13 @@ def build_silver(spark: SparkSession, root: str) -> DataFrame:
     return sv.silver_long_answers(_silver_run(spark, root))
 
 
+def build_respondents(spark: SparkSession, root: str) -> DataFrame:
+    """Harmonise, then store every respondent once with cleaned answers; return the stored answers in long form."""
+    wh = _silver_run(spark, root)
+    rs.build_respondents(wh, load_inputs(spark, root).bands)
+    return rs.respondent_answers(wh)
+
+
 def silver_run_summary(spark: SparkSession, root: str) -> DataFrame:
     """Run the harmonisation job; return its stored summary."""
     return sv.read_silver_summary(_silver_run(spark, root))

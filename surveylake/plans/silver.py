@@ -174,26 +174,29 @@ def silver_frame(model: SurveyModel, bronze: DataFrame, width: int) -> DataFrame
         *[cell_at(F.col("cells"), F.get("at", F.lit(slot))).alias(name) for slot, name in enumerate(names)])
 
 
-def read_store(warehouse: Warehouse, names: list[str], pending: dict[str, str] | None = None) -> DataFrame:
-    """The harmonised rows of all surveys with the given answer columns."""
-    schema = f"wave_id bigint, wave_label string, {LINEAGE}, " + "".join(f"{name} string, " for name in names) + "survey_id bigint"
-    return warehouse.read_parts(SILVER, schema, pending)
+def read_store(warehouse: Warehouse, names: list[str], pending: dict[str, str] | None = None,
+               table: str = SILVER, kind: str = "string") -> DataFrame:
+    """The harmonised rows of all surveys with the given answer columns; ``table`` may be another one of this layout."""
+    schema = f"wave_id bigint, wave_label string, {LINEAGE}, " + "".join(f"{name} {kind}, " for name in names) + "survey_id bigint"
+    return warehouse.read_parts(table, schema, pending)
 
 
-def read_silver_table(warehouse: Warehouse, survey_id: int, lineage: bool = False) -> DataFrame:
+def read_silver_table(warehouse: Warehouse, survey_id: int, lineage: bool = False,
+                      table: str = SILVER, kind: str = "string") -> DataFrame:
     """One survey's harmonised table under its own column names, with ``lineage`` also where each row comes from."""
     columns = sorted(warehouse.read(SILVER_COLUMNS).where(F.col("survey_id") == survey_id).collect(), key=lambda row: row["ordinal"])
     stored = store_columns(len(columns))
     named = [F.col("wave_label" if row["slot"] is None else stored[row["slot"]]).alias(row["column_name"]) for row in columns]
-    rows = read_store(warehouse, stored).where(F.col("survey_id") == survey_id)
+    rows = read_store(warehouse, stored, table=table, kind=kind).where(F.col("survey_id") == survey_id)
     return rows.select(*named, *(("survey_id", "wave_id", *LINEAGE_NAMES) if lineage else ()))
 
 
-def _answers(warehouse: Warehouse, surveys: list[int] | None) -> DataFrame:
+def answered_rows(warehouse: Warehouse, surveys: list[int] | None = None,
+                  table: str = SILVER, kind: str = "string") -> DataFrame:
     """Harmonised rows with ``answers``: all columns of their survey in order, each with its answer."""
     columns = warehouse.read(SILVER_COLUMNS)
     names = store_columns(columns.agg(F.max("ordinal")).first()[0] or 0)
-    rows = read_store(warehouse, names)
+    rows = read_store(warehouse, names, table=table, kind=kind)
     if surveys is not None:
         rows, columns = rows.where(F.col("survey_id").isin(surveys)), columns.where(F.col("survey_id").isin(surveys))
     layouts = columns.groupBy("survey_id").agg(F.array_sort(F.collect_list(
@@ -206,13 +209,13 @@ def _answers(warehouse: Warehouse, surveys: list[int] | None) -> DataFrame:
 
 def silver_long_answers(warehouse: Warehouse, surveys: list[int] | None = None) -> DataFrame:
     """The stored harmonised tables as long-form answers (one row per non-NULL answer)."""
-    return (_answers(warehouse, surveys).select("survey_id", "wave_id", "wave_label", *LINEAGE_NAMES, F.inline("answers"))
+    return (answered_rows(warehouse, surveys).select("survey_id", "wave_id", "wave_label", *LINEAGE_NAMES, F.inline("answers"))
             .where(F.col("answer").isNotNull()))
 
 
 def silver_records(warehouse: Warehouse) -> DataFrame:
     """The stored harmonised tables as one row per exported row, its answers listed in column order."""
-    return _answers(warehouse, None).select("survey_id", "wave_id", "wave_label",
+    return answered_rows(warehouse).select("survey_id", "wave_id", "wave_label",
                                             F.filter("answers", lambda a: a["answer"].isNotNull()).alias("answers"))
 
 

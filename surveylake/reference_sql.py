@@ -730,6 +730,45 @@ SELECT survey_id, column_name, answer, banner, banner_answer, n, CAST(base AS BI
             ELSE abs(n / base - other_n / other_base) > 1.96 * sqrt(pooled * (1 - pooled) * (1.0 / base + 1.0 / other_base)) END AS differs
 FROM tested""")
 
+QUESTION_ASSOCIATIONS_SQL = _with("""
+, numbered AS (SELECT row_number() OVER () AS r, wave_id, cells FROM submissions),
+cell AS (
+  SELECT n.r, p.survey_id, p.column_name, nullif(n.cells[p.position + 1], '') AS answer
+  FROM numbered n JOIN positions p USING (wave_id)),
+pairs AS (
+  SELECT x.survey_id, x.column_name AS column_a, y.column_name AS column_b, x.answer AS answer_a, y.answer AS answer_b, count(*) AS c
+  FROM cell x JOIN cell y ON x.r = y.r AND x.column_name < y.column_name
+  WHERE x.answer IS NOT NULL AND y.answer IS NOT NULL GROUP BY ALL),
+chance AS (
+  SELECT *, sum(c) OVER (PARTITION BY survey_id, column_a, column_b, answer_a)
+            * sum(c) OVER (PARTITION BY survey_id, column_a, column_b, answer_b)
+            / sum(c) OVER (PARTITION BY survey_id, column_a, column_b) AS e
+  FROM pairs),
+-- Cells without anyone add their expected count to chi-square: all that the others don't have.
+sums AS (
+  SELECT survey_id, column_a, column_b, CAST(sum(c) AS BIGINT) AS n, count(DISTINCT answer_a) AS a, count(DISTINCT answer_b) AS b,
+         (sum((c - e) ** 2 / e) + sum(c) - sum(e)) / sum(c) AS x
+  FROM chance GROUP BY ALL),
+grid AS (
+  SELECT x.survey_id, x.column_name AS column_a, y.column_name AS column_b
+  FROM schema_c x JOIN schema_c y ON x.survey_id = y.survey_id AND x.column_name < y.column_name
+  WHERE x.source <> 'wave' AND y.source <> 'wave')
+SELECT survey_id, column_a, column_b, coalesce(n, 0) AS n, coalesce(a, 0) AS a, coalesce(b, 0) AS b,
+       CASE WHEN a > 1 AND b > 1 AND a < n AND b < n THEN round(sqrt(greatest(0, x - (a - 1) * (b - 1) / (n - 1))
+         / least((a - 1) - (a - 1) ** 2 / (n - 1), (b - 1) - (b - 1) ** 2 / (n - 1))), 4) END AS association
+FROM grid LEFT JOIN sums USING (survey_id, column_a, column_b)""")
+
+BUILD_RESPONDENTS_SQL = f"""
+WITH spellings AS ({ANSWER_VALUE_MAPPING_SQL}),
+stored AS ({BUILD_SILVER_SQL}),
+firsts AS (SELECT submission_id, min((source_file, row_no)) AS first FROM submissions GROUP BY submission_id),
+cleaned AS (
+  SELECT DISTINCT a.survey_id, a.wave_id, a.wave_label, a.submission_id, a.column_name, coalesce(s.suggested, a.answer) AS answer
+  FROM stored a JOIN firsts f ON f.submission_id = a.submission_id AND f.first = (a.source_file, a.row_no)
+  LEFT JOIN spellings s ON s.survey_id = a.survey_id AND s.column_name = a.column_name AND s.answer = a.answer)
+SELECT c.*, CASE WHEN column_name = 'monthly salary band' THEN CAST(b.midpoint AS DOUBLE) ELSE {_flag("c.answer")} END AS value
+FROM cleaned c LEFT JOIN salary_bands b ON b.band_label = c.answer"""
+
 REFERENCE_SQL = {
     "parse_headers": PARSE_HEADERS_SQL,
     "normalize_header_labels": NORMALIZE_HEADER_LABELS_SQL,
@@ -802,4 +841,6 @@ REFERENCE_SQL = {
     "new_wave_impact": NEW_WAVE_IMPACT_SQL,
     "alias_candidates": ALIAS_CANDIDATES_SQL,
     "table_book": TABLE_BOOK_SQL,
+    "question_associations": QUESTION_ASSOCIATIONS_SQL,
+    "build_respondents": BUILD_RESPONDENTS_SQL,
 }

@@ -11,7 +11,7 @@ from tests.compare import diff, duck_connection
 # Jobs that store tables run the full harmonisation; they are checked on the smallest folder only.
 HEAVY = {"build_silver", "silver_run_summary", "silver_row_check", "build_gold", "gold_run_summary",
          "resume_silver_after_stop", "resume_gold_after_stop", "crosswalk_review", "land_bronze",
-         "refresh_one_wave", "publish_marts", "stream_silver"}
+         "refresh_one_wave", "publish_marts", "stream_silver", "build_respondents"}
 NAMES = sorted(n for n in REFERENCE_SQL if hasattr(ep, n))
 
 
