@@ -10,7 +10,7 @@ from surveylake import entrypoints as ep
 from surveylake.operators.associations import NO_ANSWER, count_pairs
 from surveylake.plans import respondents as rs
 from surveylake.plans import silver as sv
-from surveylake.reference_sql import SALARY_ESTIMATES_SQL
+from surveylake.reference_sql import BUILD_SILVER_SQL
 from surveylake.sources.tables import load_inputs
 from tests.compare import duck_connection
 
@@ -28,7 +28,7 @@ def _plain_effects(people: pd.DataFrame) -> dict:
 
 def test_pay_effects_equal_plain_least_squares(spark, sf0001, odd_dir):
     for folder in (sf0001, odd_dir):
-        common = SALARY_ESTIMATES_SQL.rsplit("SELECT", 1)[0]
+        common = BUILD_SILVER_SQL.rsplit("SELECT", 1)[0]
         people = duck_connection(folder).execute(common + """
             SELECT survey_id, wave_label AS survey_wave, gender, seniority, region AS "home region", job_title AS "current role",
                    education AS "education level", midpoint AS estimate
