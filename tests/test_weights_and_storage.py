@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -61,3 +62,13 @@ def test_replaced_layers_are_removed_but_for_one_version(spark, sf0001):
     layers = {row["layer"]: (row["rows"], row["stored_rows"]) for row in ep.remove_replaced_data(spark, sf0001).collect()}
     assert set(layers) == {"bronze", "catalog", "silver", "gold"}
     assert all(stored == 2 * rows > 0 for rows, stored in layers.values())
+
+
+def test_runs_that_commit_at_once_lose_nothing(spark):
+    warehouse = Warehouse(spark, f"{shared_work_dir(spark)}/{uuid.uuid4().hex}")
+    warehouse.commit("first", {"table-0": "path-0"})
+    with ThreadPoolExecutor(8) as pool:
+        list(pool.map(lambda i: warehouse.commit(f"run-{i}", {f"table-{i}": f"path-{i}"}), range(1, 25)))
+    entries = warehouse.entries()
+    assert sorted(entry.version for entry in entries) == list(range(1, 26))
+    assert {entry.name for entry in entries} == {f"table-{i}" for i in range(25)}
