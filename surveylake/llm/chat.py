@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from tokenizers import AddedToken, Tokenizer
 
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
+#: Tokens that a task gathers before it hands them on, so that its memory doesn't grow with the conversations in a batch.
+PIECE_TOKENS = 200_000
 _TURNS = re.compile(r"<\|turn\|>(.*?)<\|text\|>(.*?)<\|end\|>", re.S)
 
 
@@ -72,6 +74,24 @@ def load_tokenizer(vocabulary: str) -> Tokenizer:
     return tokenizer
 
 
+def encode_turns(batches: Iterator[pd.DataFrame], tokenizer: Tokenizer, learn_from: str = "assistant",
+                 piece: int = PIECE_TOKENS) -> Iterator[pd.DataFrame]:
+    """``_key`` and ``turns`` of conversations, encoded, in pieces that end with the conversation that reaches ``piece`` tokens."""
+    for batch in batches:
+        keys, rows, tokens = batch["_key"], [], 0
+        for past, own in enumerate(batch["turns"], 1):
+            formatted, spans = render([(each["role"], each["text"]) for each in own], learn_from)
+            encoded = tokenizer.encode(formatted, add_special_tokens=False)
+            offsets = np.array(encoded.offsets, "int64").reshape(-1, 2)
+            rows.append((formatted, np.array(encoded.ids, "int32"), offsets[:, 0], offsets[:, 1], mask_tokens(offsets, spans)))
+            tokens += len(offsets)
+            if tokens >= piece or past == len(batch):
+                out = pd.DataFrame(rows, columns=["formatted", "ids", "starts", "ends", "loss_mask"])
+                out.insert(0, "_key", keys.iloc[past - len(rows):past].array)
+                yield out
+                rows, tokens = [], 0
+
+
 def format_conversations(turns: DataFrame, vocabulary_file: str, conversation: str = "conv_id", turn: str = "turn",
                          role: str = "role", text: str = "text", learn_from: str = "assistant") -> DataFrame:
     """One row per conversation: ``formatted``, ``ids``, ``starts`` and ``ends`` of tokens, and ``loss_mask``.
@@ -86,17 +106,7 @@ def format_conversations(turns: DataFrame, vocabulary_file: str, conversation: s
         F.col(turn).alias("turn"), F.col(role).alias("role"), F.col(text).alias("text")))).alias("turns"))
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = load_tokenizer(vocabulary.value)
-        for batch in batches:
-            rows = []
-            for own in batch["turns"]:
-                formatted, spans = render([(each["role"], each["text"]) for each in own], learn_from)
-                encoded = tokenizer.encode(formatted, add_special_tokens=False)
-                offsets = np.array(encoded.offsets, "int64").reshape(-1, 2)
-                rows.append((formatted, encoded.ids, offsets[:, 0], offsets[:, 1], mask_tokens(offsets, spans)))
-            out = pd.DataFrame(rows, columns=["formatted", "ids", "starts", "ends", "loss_mask"])
-            out.insert(0, "_key", batch["_key"])
-            yield out
+        return encode_turns(batches, load_tokenizer(vocabulary.value), learn_from)
 
     return gathered.mapInPandas(encode, f"_key {kind}, formatted string, ids array<int>, starts array<long>, "
                                         "ends array<long>, loss_mask array<boolean>").withColumnRenamed("_key", conversation)

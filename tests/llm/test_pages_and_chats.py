@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import random
 import time
+from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -175,3 +177,18 @@ def test_masks_cover_exactly_what_the_assistant_said(spark, texts, tokenizers_di
         assert [role for role, _ in chat.read_turns(row["formatted"])] == [role for role, _ in expected]
         learnt = chat.masked_texts(row["formatted"], np.array(row["starts"]), np.array(row["ends"]), np.array(row["loss_mask"]))
         assert learnt == [text for role, text in chat.read_turns(row["formatted"]) if role == "assistant" and text]
+
+
+def test_conversations_are_handed_on_in_bounded_pieces(tokenizers_dir):
+    """Made-up conversations, all in one batch."""
+    vocabulary = Path(f"{tokenizers_dir}/byte_bpe_50k.json").read_text(encoding="utf-8")
+    tokenizer = chat.load_tokenizer(vocabulary)
+    batch = pd.DataFrame({"_key": range(300), "turns": [
+        [{"role": "user", "text": f"question {k}"}, {"role": "assistant", "text": "word " * (k % 40)}] for k in range(300)]})
+    whole = pd.concat(chat.encode_turns(iter([batch]), tokenizer, piece=10**9), ignore_index=True)
+    pieces = list(chat.encode_turns(iter([batch]), tokenizer, piece=500))
+    longest = whole["ids"].map(len).max()
+    assert len(pieces) > 10 and all(piece["ids"].map(len).sum() < 500 + longest for piece in pieces)
+    joined = pd.concat(pieces, ignore_index=True)
+    assert joined["_key"].tolist() == list(range(300)) and joined["formatted"].equals(whole["formatted"])
+    assert all(np.array_equal(a, b) for name in ("ids", "starts", "ends", "loss_mask") for a, b in zip(joined[name], whole[name]))
