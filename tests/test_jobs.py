@@ -313,3 +313,9 @@ def test_counted_write_reports_rows_and_stays_invisible_until_commit(spark):
     assert wh.current_paths() == {}
     wh.commit(run, {"numbers": path})
     assert wh.read("numbers").count() == 37
+
+
+def test_answers_are_read_without_building_a_row_again_for_each_column(spark, built):
+    _, wh = built
+    plan = sv.answered_rows(wh)._jdf.queryExecution().optimizedPlan().toString()
+    assert "transform(" in plan and "get(array(" not in plan, plan[:2000]
