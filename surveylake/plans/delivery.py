@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from surveylake.operators import checks as ck
 from surveylake.operators.mart_counts import count_answers
 from surveylake.operators.model import SurveyModel
 from surveylake.plans import gold as gd
@@ -27,14 +26,12 @@ def deliver_waves(inputs: SurveyInputs, warehouse: Warehouse, waves: list[int])
     model = SurveyModel(inputs, cache=True)
     try:
         run = warehouse.new_run()
-        landed, counts = sv.land_bronze(model, warehouse, run, waves=waves)
-        counts.unpersist()
-        width = ck.header_widths(inputs.columns).agg(F.max("width")).first()[0] or 0
-        bronze = warehouse.read_parts(sv.BRONZE, sv.bronze_schema(width), {sv.BRONZE: landed})
-        stored = warehouse.write(sv.silver_frame(model, bronze, width), sv.SILVER, run, partition_by=["survey_id"])
+        landed = sv.land_bronze(model, warehouse, run, waves=waves)
+        stored = warehouse.write(sv.silver_frame(model, landed.rows), sv.SILVER, run)
+        landed.discard()
         counted = warehouse.write(count_answers(model, gd.silver_view(warehouse, pending={sv.SILVER: stored})), gd.COUNTS, run)
         warehouse.commit(run, {f"{table}/wave_id={wave}": path for wave in waves
-                               for table, path in ((sv.BRONZE, landed), (sv.SILVER, stored), (gd.COUNTS, counted))})
+                               for table, path in ((sv.BRONZE, landed.path), (sv.SILVER, stored), (gd.COUNTS, counted))})
         surveys = [row["survey_id"] for row in inputs.waves.where(F.col("wave_id").isin(waves)).select("survey_id").distinct().collect()]
     finally:
         model.unpersist()

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import os
+import uuid
+
 import numpy as np
 import pytest
 
 from surveylake.operators.associations import count_codes
 from surveylake.plans import silver as sv
+from surveylake.session import shared_work_dir
+from surveylake.sources.tables import load_inputs
+from surveylake.sources.warehouse import Warehouse
 
 
 def _plan(frame) -> str:
@@ -27,3 +33,17 @@ def test_codes_are_counted_alike_with_and_without_sorting(bound):
     values, counts = np.unique(codes, return_counts=True)
     found, times = count_codes(codes, bound)
     assert found.tolist() == values.tolist() and times.tolist() == counts.tolist()
+
+
+def _warehouse(spark) -> Warehouse:
+    return Warehouse(spark, f"{shared_work_dir(spark)}/wh-{uuid.uuid4().hex}")
+
+
+
+
+def test_stored_files_do_not_grow_with_waves_and_surveys(spark, sf0001):
+    wh = _warehouse(spark)
+    sv.build_silver(load_inputs(spark, sf0001), wh)
+    for table in (sv.BRONZE, sv.SILVER):
+        folders = {name for path, names, _ in os.walk(f"{wh.root}/tables/{table}") for name in names}
+        assert not [name for name in folders if name.startswith(("wave_id=", "survey_id="))]
