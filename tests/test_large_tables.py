@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import os
+import re
 import uuid
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from surveylake.operators.associations import count_codes
 from surveylake.plans import silver as sv
 from surveylake.session import shared_work_dir
 from surveylake.sources.tables import load_inputs
 from surveylake.sources.warehouse import Warehouse
+from surveylake.streaming.jobs import landed_bronze_figures
 
 
 def _plan(frame) -> str:
@@ -40,6 +43,16 @@ def _warehouse(spark) -> Warehouse:
 
 
 
+def test_ids_of_one_wave_are_counted_in_many_tasks(spark):
+    wh = _warehouse(spark)
+    rows = spark.createDataFrame([(1, 7, 10), (1, 7, 20), (1, 8, 30), (1, None, 40)], "wave_id long, submission_id long, at long")
+    wh.commit("a", {sv.BRONZE: wh.write(rows.select("wave_id", "submission_id", F.timestamp_seconds("at").alias("received_at")), sv.BRONZE, "a",
+                                        folder="columns=1")})
+    figures = landed_bronze_figures(wh)
+    assert re.search(r"hashpartitioning\(wave_id#\d+L, submission_id#\d+L", _plan(figures))
+    found = figures.select("rows", "distinct_ids", F.unix_seconds("first_received"), F.unix_seconds("last_received")).collect()
+    assert list(map(tuple, found)) == [(4, 2, 10, 40)]
+
 
 def test_stored_files_do_not_grow_with_waves_and_surveys(spark, sf0001):
     wh = _warehouse(spark)
