@@ -42,6 +42,17 @@ def _warehouse(spark) -> Warehouse:
     return Warehouse(spark, f"{shared_work_dir(spark)}/wh-{uuid.uuid4().hex}")
 
 
+def test_waves_of_a_delivery_are_read_together(spark):
+    wh = _warehouse(spark)
+    rows = "wave_id long, n int"
+    first = wh.write(spark.createDataFrame([(1, 1), (2, 1), (3, 1)], rows), "t", "a")
+    later = wh.write(spark.createDataFrame([(1, 2), (2, 2), (2, 3)], rows), "t", "b")
+    wh.commit("a", {"t": first})
+    wh.commit("b", {"t/wave_id=1": later, "t/wave_id=2": later})
+    current = wh.read_parts("t", rows)
+    assert _plan(current).count("FileScan") == 2
+    assert sorted(map(tuple, current.collect())) == [(1, 2), (2, 2), (2, 3), (3, 1)]
+
 
 def test_ids_of_one_wave_are_counted_in_many_tasks(spark):
     wh = _warehouse(spark)
