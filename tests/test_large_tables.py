@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from surveylake.operators.associations import count_codes
+from surveylake.operators.model import SurveyModel
 from surveylake.plans import silver as sv
 from surveylake.session import shared_work_dir
 from surveylake.sources.tables import load_inputs
@@ -70,3 +71,12 @@ def test_harmonised_files_do_not_grow_with_surveys(spark, sf0001):
     sv.build_silver(load_inputs(spark, sf0001), wh)
     folders = {name for _, names, _ in os.walk(f"{wh.root}/tables/{sv.SILVER}") for name in names}
     assert folders and not [name for name in folders if name.startswith("survey_id=")]
+
+
+def test_places_of_answers_are_found_once_a_wave(spark, sf0001):
+    """Made again for every column, they kept one task busy for longer with every wave."""
+    rows = spark.createDataFrame([(100101, 1, "f.csv", 1, ["a", None])],
+                                 "wave_id long, submission_id long, source_file string, row_no long, cells array<string>")
+    harmonised = sv.silver_frame(SurveyModel(load_inputs(spark, sf0001), cache=True), rows)
+    assert "map_from_entries" not in _plan(harmonised)
+    assert harmonised.count() == 1
