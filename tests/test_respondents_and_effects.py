@@ -65,3 +65,21 @@ def test_respondents_are_stored_once_beside_the_harmonised_tables(spark, sf0001)
     paid = people.where("`monthly salary band`.value IS NOT NULL").select("monthly salary band.*").distinct().collect()
     midpoints = {row["band_label"]: row["midpoint"] for row in inputs.bands.collect()}
     assert paid and all(midpoints[row["answer"]] == row["value"] for row in paid)
+
+
+def test_only_copies_are_brought_together_for_respondents(spark):
+    """Made-up rows: one respondent delivered twice and two rows without an id, which count as one respondent."""
+    rows = spark.createDataFrame([(1, "b", 1, 9, 90, "w", "late", None), (1, "a", 2, 9, 90, "w", "first", "x"), (2, "a", 3, 9, 90, "w", None, "y"),
+                                  (None, "a", 5, 9, 90, "w", "p", None), (None, "a", 4, 9, 90, "w", "q", None)],
+                                 "submission_id long, source_file string, row_no long, survey_id long, wave_id long, wave_label string, q1 string, q2 string")
+    found = rs.one_row_each(rows, ["q1", "q2"]).select("submission_id", "row_no", "texts").collect()
+    assert {row["submission_id"]: (row["row_no"], row["texts"]) for row in found} == {1: (2, ["first", "x"]), 2: (3, [None, "y"]), None: (4, ["q", None])}
+    assert len(found) == 3
+
+
+@pytest.mark.parametrize("buckets", [1, 7])
+def test_every_spelling_is_in_its_survey_table(spark, buckets):
+    spellings = spark.createDataFrame([(1, 0, "NO", "no"), (1, 3, "NO", "No"), (2, 0, " a", "a")], "survey_id long, slot int, answer string, suggested string")
+    tables = rs.spelling_tables(spellings, buckets).collect()
+    assert all(len(row["spellings"]) == buckets for row in tables)
+    assert sorted((row["survey_id"], *entry) for row in tables for place in row["spellings"] for entry in place or []) == sorted(map(tuple, spellings.collect()))
